@@ -89,6 +89,14 @@ def _cuts(groups: DataFrame, part: list[str], order: str, need: Column) -> list[
     return [r.asDict() for r in cut.select(*part, order, (F.col("need") - F.col("before")).alias("take")).collect()]
 
 
+def _by_stratum(values: dict[int, object], default) -> Column:
+    """A per-stratum constant, looked up by position so that the row's own
+    columns appear once in the expression."""
+    k = max(values) if values else 0
+    arr = F.array(*[F.lit(values.get(i, default)) for i in range(1, k + 1)])
+    return F.element_at(arr, F.col("stratum"))
+
+
 def stratified_sample(df: DataFrame, key: Column, salt: str, p, ws: Workspace,
                       rating: str = "rating", name: str = "sample") -> DataFrame:
     """``df`` plus ``stratum`` (int) and ``sampled`` (boolean).
@@ -98,50 +106,37 @@ def stratified_sample(df: DataFrame, key: Column, salt: str, p, ws: Workspace,
     """
     p = as_fraction(p)
     d = PREFIX_DIGITS
-    rows = (df.withColumn("_k", key)
-            .withColumn("_h", F.md5(F.concat(F.lit(salt), F.col("_k"))))
-            .withColumn("_p1", F.substring("_h", 1, d))
-            .withColumn("_p2", F.substring("_h", d + 1, d)))
+    digest = F.md5(F.concat(F.lit(salt), key))
+    rows = df.withColumn("_pre", F.substring(digest, 1, 2 * d))
 
     # One pass: rows per (rating, first prefix). It yields both the value
     # counts behind the strata and the level-one prefix counts.
-    summary = ws.table(f"{name}_summary",
-                       rows.groupBy(rating, "_p1").agg(F.count("*").alias("c")))
+    summary = ws.table(f"{name}_summary", rows.groupBy(rating, F.substring("_pre", 1, d).alias("_p1"))
+                       .agg(F.count("*").alias("c")))
     breaks = strata_breaks(summary.groupBy(rating).agg(F.sum("c").alias("n")), rating)
     rows = rows.withColumn("stratum", stratum_of(F.col(rating), breaks))
 
     level1 = (summary.withColumn("stratum", stratum_of(F.col(rating), breaks))
               .groupBy("stratum", "_p1").agg(F.sum("c").alias("c"))
               .withColumn("m", F.sum("c").over(Window.partitionBy("stratum"))))
-    cuts1 = _cuts(level1, ["stratum"], "_p1", quota(F.col("m"), p))
+    cuts1 = {c["stratum"]: c for c in _cuts(level1, ["stratum"], "_p1", quota(F.col("m"), p))}
 
     # Level two, only inside each stratum's straddling first prefix.
-    in_cut1 = F.lit(False)
-    for c in cuts1:
-        in_cut1 = in_cut1 | ((F.col("stratum") == c["stratum"]) & (F.col("_p1") == c["_p1"]))
-    level2 = rows.where(in_cut1).groupBy("stratum", "_p2").agg(F.count("*").alias("c"))
-    need1 = F.lit(0)
-    for c in cuts1:
-        need1 = F.when(F.col("stratum") == c["stratum"], F.lit(c["take"])).otherwise(need1)
-    cuts2 = _cuts(level2, ["stratum"], "_p2", need1)
-    cut1 = {c["stratum"]: c for c in cuts1}
-
-    below = F.lit(False)
-    partial = F.lit(False)
-    for c in cuts2:
-        s = c["stratum"]
-        p1 = cut1[s]["_p1"]
-        in_s = F.col("stratum") == s
-        below = below | (in_s & ((F.col("_p1") < p1) | ((F.col("_p1") == p1) & (F.col("_p2") < c["_p2"]))))
-        partial = partial | (in_s & (F.col("_p1") == p1) & (F.col("_p2") == c["_p2"]))
-
-    take = F.lit(0)
-    for c in cuts2:
-        take = F.when(F.col("stratum") == c["stratum"], F.lit(c["take"])).otherwise(take)
+    first = _by_stratum({s: c["_p1"] for s, c in cuts1.items()}, "")
+    level2 = (rows.where(F.substring("_pre", 1, d) == first)
+              .groupBy("stratum", F.substring("_pre", d + 1, d).alias("_p2")).agg(F.count("*").alias("c")))
+    need1 = _by_stratum({s: c["take"] for s, c in cuts1.items()}, 0)
+    cuts2 = {c["stratum"]: c for c in _cuts(level2, ["stratum"], "_p2", need1)}
+
+    # Rows below the straddling six-digit prefix are sampled, rows above it
+    # are not; only the rows of that one prefix per stratum are ranked.
+    cut = _by_stratum({s: cuts1[s]["_p1"] + c["_p2"] for s, c in cuts2.items()}, "")
+    take = _by_stratum({s: c["take"] for s, c in cuts2.items()}, 0)
     rank = F.row_number().over(Window.partitionBy("stratum").orderBy("_h", "_k"))
-    exact = rows.where(partial).withColumn("sampled", rank <= take)
-    decided = rows.where(~partial).withColumn("sampled", below)
-    return exact.unionByName(decided).drop("_k", "_h", "_p1", "_p2")
+    exact = (rows.where(F.col("_pre") == cut).withColumn("_k", key).withColumn("_h", digest)
+             .withColumn("sampled", rank <= take).drop("_k", "_h"))
+    decided = rows.where(F.col("_pre") != cut).withColumn("sampled", F.col("_pre") < cut)
+    return exact.unionByName(decided).drop("_pre")
 
 
 def warm_holdout(df: DataFrame, keys=("user_id", "item_id"), flag: str = "sampled") -> DataFrame:

@@ -192,3 +192,10 @@ ITEM_RATING_STATS_SQL = with_ctes(CURRENT_SQL + "," + PARSED_TITLES_SQL, """
 SELECT s.item_id, p.clean_title AS title, p.release_year, s.n, s.mean_rating
 FROM (SELECT item_id, count(*) AS n, avg(rating) AS mean_rating FROM current_ratings GROUP BY item_id) s
 LEFT JOIN parsed_titles p ON s.item_id = p.item_id""")
+
+
+APPROX_TOP_ITEMS_SQL = with_ctes(CURRENT_SQL, """
+SELECT item_id, share FROM (
+  SELECT item_id, count(*) / (SELECT count(*) FROM current_ratings) AS share
+  FROM current_ratings GROUP BY item_id)
+WHERE share >= 0.01""")
