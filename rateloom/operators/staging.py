@@ -8,6 +8,8 @@ tables the job is meant to produce in a shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ class Workspace:
         self.spark = spark
         self.root = root or new_run_folder(spark, job)
 
+    @staticmethod
+    def unique(name: str) -> str:
+        """A table name no other call of the same run uses."""
+        return f"{name}-{uuid.uuid4().hex[:8]}"
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

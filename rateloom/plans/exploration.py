@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.operators import profiling as prof
-from rateloom.plans.preparation import CLEANED_SQL, SPLIT_SQL, Preparation, with_ctes
+from rateloom.plans.preparation import CLEANED_SQL, SPLIT_SQL, Preparation, prepared, with_ctes
 
 DEV_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 
@@ -21,7 +21,7 @@ dev AS (SELECT user_id, item_id, rating, ts, title, genres FROM holdout WHERE sp
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and columns of the dev set before cleaning."""
-    return prof.table_shape(Preparation(spark, base_dir).dev.select(*DEV_COLUMNS), DEV_COLUMNS)
+    return prof.table_shape(prepared(spark, base_dir).dev.select(*DEV_COLUMNS), DEV_COLUMNS)
 
 
 TABLE_SHAPE_SQL = with_ctes(_DEV_SQL, "SELECT count(*) AS rows, 6 AS columns FROM dev")
@@ -29,7 +29,7 @@ TABLE_SHAPE_SQL = with_ctes(_DEV_SQL, "SELECT count(*) AS rows, 6 AS columns FRO
 
 def missing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per dev column (NULL, or NaN for the rating)."""
-    return prof.missing_counts(Preparation(spark, base_dir).dev, DEV_COLUMNS)
+    return prof.missing_counts(prepared(spark, base_dir).dev, DEV_COLUMNS)
 
 
 MISSING_COUNTS_SQL = with_ctes(_DEV_SQL, """
@@ -43,7 +43,7 @@ SELECT 'genres', count(*) FILTER (WHERE genres IS NULL) FROM dev""")
 
 def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact numbers of distinct users and items in dev."""
-    return prof.distinct_counts(Preparation(spark, base_dir).dev, {"users": "user_id", "items": "item_id"})
+    return prof.distinct_counts(prepared(spark, base_dir).dev, {"users": "user_id", "items": "item_id"})
 
 
 DISTINCT_COUNTS_SQL = with_ctes(_DEV_SQL, """
@@ -54,7 +54,7 @@ FROM dev""")
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twelve dev rows with the smallest (user_id, item_id)."""
-    dev = Preparation(spark, base_dir).dev.select(*DEV_COLUMNS)
+    dev = prepared(spark, base_dir).dev.select(*DEV_COLUMNS)
     out = prof.top_k(dev, 12, [F.col("user_id"), F.col("item_id")], name="rn")
     return out.select(F.col("rn").cast("int"), *DEV_COLUMNS)
 
@@ -65,7 +65,7 @@ FROM dev ORDER BY user_id, item_id LIMIT 12""")
 
 
 def _cleaned_dev(spark, base_dir) -> DataFrame:
-    return Preparation(spark, base_dir).cleaned_dev
+    return prepared(spark, base_dir).cleaned_dev
 
 
 def rating_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:

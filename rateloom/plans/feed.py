@@ -11,7 +11,7 @@ from rateloom.operators import feed
 from rateloom.operators.catalogue import parse_titles
 from rateloom.operators.joins import lookup
 from rateloom.operators.profiling import merge_counts
-from rateloom.plans.preparation import CURRENT_SQL, PARSED_TITLES_SQL, VALID_SQL, Preparation, with_ctes
+from rateloom.plans.preparation import CURRENT_SQL, PARSED_TITLES_SQL, VALID_SQL, Preparation, prepared, with_ctes
 from rateloom.sources.tables import read_table
 
 _REASON_SQL = """
@@ -26,8 +26,8 @@ def validate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feed row with the first rule it breaks; invalid rows are also
     written to a quarantine table."""
     rows = feed.validate_ratings(read_table(spark, base_dir, "ratings"))
-    prep = Preparation(spark, base_dir)
-    prep.ws.write("quarantine", rows.where(F.col("reason").isNotNull()))
+    prep = prepared(spark, base_dir)
+    prep.ws.write(prep.ws.unique("quarantine"), rows.where(F.col("reason").isNotNull()))
     return rows
 
 
@@ -38,7 +38,7 @@ QUALITY_CHECKS = ["rows", "valid", "missing", "rating", "ts", "repeated", "rerat
 
 def rating_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows per data quality problem, as (check, n)."""
-    prep = Preparation(spark, base_dir)
+    prep = prepared(spark, base_dir)
     rows = feed.validate_ratings(prep.ratings)
     reason = F.col("reason")
     by_reason = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(reason.isNull()).alias("valid"),
@@ -73,8 +73,8 @@ SELECT unnest(['rows', 'valid', 'missing', 'rating', 'ts', 'repeated', 'rerated'
 def dedupe_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct valid rating event with its first arrival time,
     written as the deduplicated table."""
-    prep = Preparation(spark, base_dir)
-    return prep.ws.table("deduplicated", feed.dedupe_ratings(prep.valid))
+    prep = prepared(spark, base_dir)
+    return prep.ws.table(prep.ws.unique("deduplicated"), feed.dedupe_ratings(prep.valid))
 
 
 DEDUPE_RATINGS_SQL = with_ctes(VALID_SQL, """
@@ -84,7 +84,7 @@ FROM valid GROUP BY user_id, item_id, rating, ts""")
 
 def latest_rating_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current ratings: each user's latest rating of each item."""
-    return Preparation(spark, base_dir).current
+    return prepared(spark, base_dir).current
 
 
 LATEST_RATING_PER_PAIR_SQL = with_ctes(CURRENT_SQL, "SELECT user_id, item_id, rating, ts FROM current_ratings")
@@ -93,7 +93,7 @@ LATEST_RATING_PER_PAIR_SQL = with_ctes(CURRENT_SQL, "SELECT user_id, item_id, ra
 def unknown_item_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items that current ratings name but the catalogue lacks, with counts.
     Counting comes first, so the anti-join sees one row per item."""
-    prep = Preparation(spark, base_dir)
+    prep = prepared(spark, base_dir)
     counts = prep.current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(prep.movies.select("item_id"), "item_id", "left_anti")
 
@@ -108,7 +108,7 @@ LAG_BUCKETS = [("0-1h", 0), ("1h-1d", 3600), ("1d-30d", 86400), (">=30d", 259200
 
 def arrival_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid rows per bucket of lag between rating time and arrival time."""
-    valid = Preparation(spark, base_dir).valid
+    valid = prepared(spark, base_dir).valid
     lag = epoch_seconds(F.col("received_at")) - F.col("ts")
     bucket = F.when(lag < 0, "<0")
     for i, (label, low) in enumerate(LAG_BUCKETS):
@@ -132,7 +132,7 @@ DISTINCT_RSD = 0.005
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog++ estimates of distinct users and items of the valid feed."""
-    valid = Preparation(spark, base_dir).valid
+    valid = prepared(spark, base_dir).valid
     return valid.agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users"),
                      F.approx_count_distinct("item_id", DISTINCT_RSD).cast("double").alias("items"))
 
@@ -144,7 +144,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_user_activity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of current ratings per user (rank error 0.01%)."""
-    counts = Preparation(spark, base_dir).current.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = prepared(spark, base_dir).current.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
     qs = F.array(*[F.lit(q) for q in ACTIVITY_QUANTILES])
     est = counts.agg(F.percentile_approx("c", ACTIVITY_QUANTILES, QUANTILE_ACCURACY).alias("v"))
     return est.select(F.posexplode("v").alias("i", "value")).select(
@@ -161,7 +161,7 @@ def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     Per-item counts are combined map-side before one shuffle, so exact
     shares cost no more than a sketch would and need no error margin.
     """
-    counts = Preparation(spark, base_dir).current.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = prepared(spark, base_dir).current.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
     total = counts.agg(F.sum("c")).first()[0] or 0
     share = F.col("c") / F.lit(float(max(total, 1)))
     return counts.where(share >= HEAVY_HITTER_SHARE).select("item_id", share.alias("share"))
@@ -169,7 +169,7 @@ def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: number and mean of current ratings, first and last rating time."""
-    return Preparation(spark, base_dir).current.groupBy("user_id").agg(
+    return prepared(spark, base_dir).current.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
@@ -182,7 +182,7 @@ FROM current_ratings GROUP BY user_id""")
 def item_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rated item: cleaned title, release year, number and mean of current
     ratings. Aggregated before the catalogue join, so it joins one row per item."""
-    prep = Preparation(spark, base_dir)
+    prep = prepared(spark, base_dir)
     stats = prep.current.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
     out = lookup(stats, parse_titles(prep.movies), ["item_id"], "left")
     return out.select("item_id", "title", "release_year", "n", "mean_rating")

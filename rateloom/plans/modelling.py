@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rateloom.operators import effects as fx
 from rateloom.operators.catalogue import explode_genres
 from rateloom.operators.joins import lookup
-from rateloom.plans.preparation import INNER_SQL, CLEANED_SQL, Preparation, with_ctes
+from rateloom.plans.preparation import INNER_SQL, CLEANED_SQL, Preparation, prepared, with_ctes
 
 MODEL_KEYS = ["item_id", "user_id", "genre", "rating_year"]
 REGULARIZED_KEYS = MODEL_KEYS[:3]
@@ -35,7 +35,7 @@ class Modelling:
     """Fitted grid and scores for one input folder, computed once."""
 
     def __init__(self, spark: SparkSession, base_dir: str, prep: Preparation | None = None):
-        self.prep = prep or Preparation(spark, base_dir)
+        self.prep = prep or prepared(spark, base_dir)
         self.ws = self.prep.ws
 
     @cached_property
@@ -67,7 +67,12 @@ class Modelling:
 
 
 def _model(spark, base_dir) -> Modelling:
-    return Modelling(spark, base_dir)
+    """The fitted model of the session's preparation of ``base_dir``."""
+    prep = prepared(spark, base_dir)
+    model = getattr(prep, "modelling", None)
+    if model is None:
+        model = prep.modelling = Modelling(spark, base_dir, prep)
+    return model
 
 
 def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,8 +170,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     val = s.where(F.col("role") == "validation").select(
         F.lit(7).alias("step"), F.lit("validation").alias("method"), F.col(f"reg{k}").alias("rmse"))
     out = test.unionByName(val).select(F.col("step").cast("int"), "method", "rmse")
-    m.ws.write("results", out)
-    return m.ws.read("results")
+    return m.ws.table(m.ws.unique("results"), out)
 
 
 def score_ratings(m: Modelling, ratings: DataFrame, movies: DataFrame, lam: float = FINAL_LAMBDA) -> DataFrame:

@@ -11,6 +11,7 @@ Steps, each written once to the run's folder and read back:
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,41 @@ from rateloom.operators.staging import Workspace
 from rateloom.sources.tables import read_table
 
 
+# Whether jobs of one session share the staged preparation tables of an
+# input folder whose files have not changed since they were staged.
+REUSE_PREPARED = True
+_PREPARED: dict[tuple, "Preparation"] = {}
+
+
+def _fingerprint(base_dir: str, names=("ratings", "movies")) -> tuple | None:
+    """Sizes and modification times of the input tables when they are local
+    files; None (no reuse) for other file systems."""
+    root = base_dir[len("file:"):] if base_dir.startswith("file:") else base_dir
+    if "://" in root or not os.path.isdir(root):
+        return None
+    out = []
+    for name in names:
+        path = os.path.join(root, f"{name}.parquet")
+        if not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else [
+            os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs]
+        out.append(tuple(sorted((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)))
+    return tuple(out)
+
+
+def prepared(spark: SparkSession, base_dir: str) -> "Preparation":
+    """The session's preparation of ``base_dir``, staged once and shared by
+    later jobs while the input files stay unchanged."""
+    fp = _fingerprint(base_dir) if REUSE_PREPARED else None
+    if fp is None:
+        return Preparation(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, fp)
+    if key not in _PREPARED:
+        _PREPARED[key] = Preparation(spark, base_dir)
+    return _PREPARED[key]
+
+
 class Preparation:
     """Lazily staged tables of the preparation job for one input folder."""
 

@@ -15,7 +15,7 @@ from rateloom.operators.profiling import merge_counts
 from rateloom.operators.sampling import rating_quartiles as quartiles_of
 from rateloom.operators.splits import CLEANED_COLUMNS
 from rateloom.plans.preparation import (
-    CLEANED_SQL, ENRICHED_SQL, INNER_SQL, PAIR_KEY_SQL, SPLIT_SQL, Preparation, sample_sql, warm_sql,
+    CLEANED_SQL, ENRICHED_SQL, INNER_SQL, PAIR_KEY_SQL, SPLIT_SQL, Preparation, prepared, sample_sql, warm_sql,
     with_ctes)
 
 HOLDOUT_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
@@ -24,7 +24,7 @@ HOLDOUT_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 def enrich_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current ratings with their item's title and genres (NULL when the
     catalogue lacks the item)."""
-    return Preparation(spark, base_dir).enriched.select(*cat.ENRICHED_COLUMNS)
+    return prepared(spark, base_dir).enriched.select(*cat.ENRICHED_COLUMNS)
 
 
 ENRICH_RATINGS_SQL = with_ctes(ENRICHED_SQL, "SELECT user_id, item_id, rating, ts, title, genres FROM enriched")
@@ -32,7 +32,7 @@ ENRICH_RATINGS_SQL = with_ctes(ENRICHED_SQL, "SELECT user_id, item_id, rating, t
 
 def rating_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minimum, quartiles and maximum of the enriched ratings: the strata cuts."""
-    return quartiles_of(Preparation(spark, base_dir).enriched)
+    return quartiles_of(prepared(spark, base_dir).enriched)
 
 
 RATING_QUARTILES_SQL = with_ctes(ENRICHED_SQL, """
@@ -43,7 +43,7 @@ FROM enriched""")
 
 def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10% rating-stratified sample of enriched ratings, before repair."""
-    p = Preparation(spark, base_dir)
+    p = prepared(spark, base_dir)
     p.split  # runs the sample
     return p.ws.read("outer_sample").select("user_id", "item_id", "rating", "stratum", "sampled")
 
@@ -55,7 +55,7 @@ STRATIFIED_SAMPLE_SQL = with_ctes(
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every enriched rating with ``split``: 'dev' or 'validation'."""
-    return Preparation(spark, base_dir).split.select(*HOLDOUT_COLUMNS, "split")
+    return prepared(spark, base_dir).split.select(*HOLDOUT_COLUMNS, "split")
 
 
 HOLDOUT_SPLIT_SQL = with_ctes(SPLIT_SQL, "SELECT user_id, item_id, rating, ts, title, genres, split FROM holdout")
@@ -63,7 +63,7 @@ HOLDOUT_SPLIT_SQL = with_ctes(SPLIT_SQL, "SELECT user_id, item_id, rating, ts, t
 
 def holdout_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation rows whose user or item never occurs in dev (0 when sound)."""
-    split = Preparation(spark, base_dir).split
+    split = prepared(spark, base_dir).split
     dev = split.where(F.col("split") == "dev")
     val = split.where(F.col("split") == "validation")
     users = dev.select("user_id").distinct().withColumn("_u", F.lit(True))
@@ -87,7 +87,7 @@ FROM holdout WHERE split = 'validation'""")
 def clean_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dev and validation rows at genre grain with rating year, trimmed title
     and release year."""
-    return Preparation(spark, base_dir).cleaned.select("split", *CLEANED_COLUMNS)
+    return prepared(spark, base_dir).cleaned.select("split", *CLEANED_COLUMNS)
 
 
 CLEAN_RATINGS_SQL = with_ctes(CLEANED_SQL, """
@@ -96,7 +96,7 @@ SELECT split, user_id, item_id, rating, rating_year, title, release_year, genre
 
 def inner_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned dev rows with ``role``: 'train' or 'test' (25%, stratified, warm)."""
-    return Preparation(spark, base_dir).inner.select(*CLEANED_COLUMNS, "role")
+    return prepared(spark, base_dir).inner.select(*CLEANED_COLUMNS, "role")
 
 
 INNER_SPLIT_SQL = with_ctes(INNER_SQL, """
@@ -105,7 +105,7 @@ SELECT user_id, item_id, rating, rating_year, title, release_year, genre, role F
 
 def leak_free_inner_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train/test roles drawn on whole ratings before the genre explode."""
-    return Preparation(spark, base_dir).leak_free_inner.select(*CLEANED_COLUMNS, "role")
+    return prepared(spark, base_dir).leak_free_inner.select(*CLEANED_COLUMNS, "role")
 
 
 LEAK_FREE_INNER_SPLIT_SQL = with_ctes(
@@ -123,7 +123,7 @@ FROM leak_free""")
 
 def split_leakage_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test rows of the genre-grain split whose rating also has a train row."""
-    inner = Preparation(spark, base_dir).inner
+    inner = prepared(spark, base_dir).inner
     train_pairs = (inner.where(F.col("role") == "train").select("user_id", "item_id").distinct()
                    .withColumn("_shared", F.lit(True)))
     test = inner.where(F.col("role") == "test").join(train_pairs, ["user_id", "item_id"], "left")
