@@ -1,0 +1,47 @@
+"""Relational helpers with the NULL rules the analysis relies on.
+
+Joins here match a NULL key to a NULL key, as the original analysis's
+joins do, and never multiply rows of the left side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rateloom.operators.joins import null_safe_condition
+
+
+def semi_join_known(df: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur in ``known`` (NULL matches NULL);
+    each row at most once."""
+    right = known.select(*keys).distinct()
+    return df.join(right, null_safe_condition(df, right, keys), "left_semi")
+
+
+def anti_join_natural(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows of ``df`` matching no row of ``other`` on all shared columns,
+    NULL matching NULL; repeated rows of ``df`` are kept."""
+    shared = [c for c in df.columns if c in other.columns]
+    right = other.select(*shared).distinct()
+    return df.join(right, null_safe_condition(df, right, shared), "left_anti")
+
+
+def fill_missing(col: Column, value: float = 0.0) -> Column:
+    """A missing (NULL or NaN) number replaced by ``value``."""
+    return F.when(col.isNull() | F.isnan(col), F.lit(value)).otherwise(col)
+
+
+def conditional_value(cond: Column, if_true: Column, if_false: Column) -> Column:
+    """Two-way choice that stays NULL when the condition is NULL."""
+    return F.when(cond, if_true).when(~cond, if_false)
+
+
+def partition_rows(df: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``flag`` true and the rest (NULL counts as not flagged)."""
+    return df.where(F.col(flag)), df.where(~F.coalesce(F.col(flag), F.lit(False)))
+
+
+def replace_delimiter(col: Column, old: str = "::", new: str = "\t") -> Column:
+    """Every occurrence of a literal delimiter replaced."""
+    return F.replace(col, F.lit(old), F.lit(new))
