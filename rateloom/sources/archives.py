@@ -10,6 +10,7 @@ a whole list of lines. Everything after the unzip is Spark expressions.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -20,6 +21,15 @@ from pyspark.sql import functions as F
 from rateloom.functions.text import as_bigint_id, trim_white_space
 from rateloom.sources.text_lines import split_catalogue_line
 
+# The unzip functions travel to the Python workers by value, so executors
+# need no installed copy of this package to read archives.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 MEMBER_LINES_SCHEMA = "path string, member string, line_no bigint, line string"
 _ARROW_SCHEMA = pa.schema([("path", pa.string()), ("member", pa.string()),
                            ("line_no", pa.int64()), ("line", pa.string())])

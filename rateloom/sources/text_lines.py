@@ -31,7 +31,7 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``) so that line
     numbers are exact; drops are many modest files, which spreads evenly.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.col("value").alias("text"))
     lines = F.split(F.col("text"), "\n")
     body = F.when(F.col("text").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)

@@ -85,3 +85,29 @@ def test_member_lines_large_member_in_chunks():
     data = b"".join(b"%d::1::4::1\n" % i for i in range(50000)) + b"tail\r"
     lines = list(arc.member_lines(io.BytesIO(data), chunk=1000))
     assert len(lines) == 50001 and lines[0] == "0::1::4::1" and lines[-1] == "tail\r"
+
+
+def test_read_archives_from_files(spark, scratch):
+    for name, blob in (("a.zip", A), ("b.zip", B)):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(blob)
+    with open(f"{scratch}/skip.txt", "w") as f:
+        f.write("not an archive")
+    df = arc.read_archives(spark, scratch)
+    got = sorted((r["path"].rsplit("/", 1)[-1], r["member"], r["line_no"], r["line"])
+                 for r in arc.read_archive_members(df).collect())
+    want = sorted(expected_lines("a.zip", A) + expected_lines("b.zip", B))
+    assert got == want
+
+
+def test_read_line_files(spark, scratch):
+    from rateloom.sources.text_lines import read_line_files
+    # Made-up delivery files: CRLF line ends, a blank line, no final newline.
+    with open(f"{scratch}/r1.dat", "wb") as f:
+        f.write(b"1::10::4::1000\r\n\n2::11::3::2000")
+    with open(f"{scratch}/r2.dat", "wb") as f:
+        f.write(b"3::12::5::3000\n")
+    rows = sorted((r["file"].rsplit("/", 1)[-1], r["line_no"], r["line"])
+                  for r in read_line_files(spark, scratch).collect())
+    assert rows == [("r1.dat", 1, "1::10::4::1000\r"), ("r1.dat", 2, ""), ("r1.dat", 3, "2::11::3::2000"),
+                    ("r2.dat", 1, "3::12::5::3000")]
