@@ -211,3 +211,14 @@ def ratings_per_genre_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 RATINGS_PER_GENRE_YEAR_SQL = with_ctes(CLEANED_SQL, """
 SELECT genre, rating_year, count(*) AS n FROM cleaned_dev GROUP BY genre, rating_year""")
+
+
+def mean_rating_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating and rows per rating year of the cleaned dev rows: the drift
+    over time that the rating-year effect absorbs."""
+    return _cleaned_dev(spark, base_dir).groupBy("rating_year").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+
+
+MEAN_RATING_PER_YEAR_SQL = with_ctes(CLEANED_SQL, """
+SELECT rating_year, count(*) AS n, avg(rating) AS mean_rating FROM cleaned_dev GROUP BY rating_year""")

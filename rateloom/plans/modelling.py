@@ -284,3 +284,34 @@ SELECT 4, 'genre_eff', {_rmse_sql('p3')} FROM preds UNION ALL
 SELECT 5, 'timestamp_eff', {_rmse_sql('p4')} FROM preds UNION ALL
 SELECT 6, 'regularization', sqrt(avg((rating - pred) * (rating - pred))) FROM scored WHERE role = 'test' UNION ALL
 SELECT 7, 'validation', sqrt(avg((rating - pred) * (rating - pred))) FROM scored WHERE role = 'validation'""")
+
+
+# Bands of user activity (training rows per user): label and lower bound.
+ACTIVITY_BANDS = [("1-9", 1), ("10-49", 10), ("50-199", 50), ("200+", 200)]
+
+
+def rmse_by_user_activity(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
+    """Test error of the final model per band of user activity, to show
+    whether light or heavy users drive the error. A user's activity is its
+    number of training rows; users without any fall in band 'unseen'."""
+    m = _model(spark, base_dir)
+    users = m.grid.tables["user_id"].select("user_id", F.col("n").alias("activity"))
+    test = lookup(m.scored(m.prep.test.select(*MODEL_KEYS, "rating")), users, ["user_id"], "left")
+    band = F.when(F.col("activity").isNull(), "unseen")
+    for i, (label, low) in enumerate(ACTIVITY_BANDS):
+        high = ACTIVITY_BANDS[i + 1][1] if i + 1 < len(ACTIVITY_BANDS) else None
+        band = band.when((F.col("activity") >= low) if high is None
+                         else ((F.col("activity") >= low) & (F.col("activity") < high)), label)
+    pred = fx.prediction(m.grid, REGULARIZED_KEYS, m.index(lam), "zero")
+    return test.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("test_rows"), fx.rmse(F.col("rating"), pred).alias("rmse"))
+
+
+RMSE_BY_USER_ACTIVITY_SQL = with_ctes(_FINAL_SQL + """,
+activity AS (SELECT user_id, count(*) AS activity FROM train GROUP BY user_id)""", """
+SELECT CASE WHEN a.activity IS NULL THEN 'unseen' WHEN a.activity < 10 THEN '1-9'
+            WHEN a.activity < 50 THEN '10-49' WHEN a.activity < 200 THEN '50-199' ELSE '200+' END AS band,
+       count(*) AS test_rows, sqrt(avg((rating - pred) * (rating - pred))) AS rmse
+FROM scored s LEFT JOIN activity a USING (user_id)
+WHERE s.role = 'test'
+GROUP BY 1""")
