@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from rateloom.plans import catalogue, exploration, feed, ingest, modelling, snapshots, splits
 from rateloom.streaming import jobs as stream_jobs
 
@@ -24,7 +26,8 @@ def job_table() -> dict:
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
             if (code is not None and not name.startswith("_") and fn.__module__ == module.__name__
-                    and code.co_varnames[:2] == ("spark", "base_dir")):
+                    and code.co_varnames[:2] == ("spark", "base_dir")
+                    and fn.__annotations__.get("return") in ("DataFrame", DataFrame)):
                 out[name] = fn
     return out
 

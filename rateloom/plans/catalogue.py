@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.text import UNICODE_WHITE_SPACE, genre_tokens, trim_white_space
 from rateloom.operators import catalogue as cat
 from rateloom.operators.staging import Workspace
-from rateloom.plans.preparation import PARSED_TITLES_SQL, _sql_char_set, with_ctes
+from rateloom.plans.preparation import PARSED_TITLES_SQL, sql_char_set, with_ctes
 from rateloom.sources import text_lines
 from rateloom.sources.tables import read_table
 
@@ -26,14 +26,14 @@ def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.explode_genres(read_table(spark, base_dir, "movies"))
 
 
-_TOKENS_SQL = """
+GENRE_TOKENS_SQL = """
 tokens AS (
   SELECT item_id, CAST(generate_subscripts(l, 1) AS INTEGER) AS position, unnest(l) AS genre
   FROM (SELECT item_id,
                CASE WHEN genres IS NULL THEN [NULL::VARCHAR] ELSE string_split(genres, '|') END AS l
         FROM movies))"""
 
-EXPLODE_GENRES_SQL = with_ctes(_TOKENS_SQL, "SELECT item_id, position, genre FROM tokens")
+EXPLODE_GENRES_SQL = with_ctes(GENRE_TOKENS_SQL, "SELECT item_id, position, genre FROM tokens")
 
 
 def items_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def items_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens.groupBy("genre").agg(F.count(F.lit(1)).alias("items"))
 
 
-ITEMS_PER_GENRE_SQL = with_ctes(_TOKENS_SQL, """
+ITEMS_PER_GENRE_SQL = with_ctes(GENRE_TOKENS_SQL, """
 SELECT genre, count(DISTINCT item_id) AS items FROM tokens GROUP BY genre""")
 
 QUALITY_CHECKS = ["items", "untrimmed_title", "no_release_year", "null_genres", "empty_genres",
@@ -71,7 +71,7 @@ CATALOGUE_QUALITY_REPORT_SQL = with_ctes(PARSED_TITLES_SQL, f"""
 SELECT unnest(['items', 'untrimmed_title', 'no_release_year', 'null_genres', 'empty_genres',
                'empty_token', 'repeated_token']) AS "check",
        unnest([count(*),
-               count(*) FILTER (WHERE title <> trim(title, {_sql_char_set(UNICODE_WHITE_SPACE)})),
+               count(*) FILTER (WHERE title <> trim(title, {sql_char_set(UNICODE_WHITE_SPACE)})),
                count(*) FILTER (WHERE release_year IS NULL),
                count(*) FILTER (WHERE genres IS NULL),
                count(*) FILTER (WHERE genres = ''),
@@ -102,7 +102,7 @@ fields AS (
               ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS title,
          CASE WHEN rest IS NULL OR strpos(rest, '::') = 0 THEN ''
               ELSE substr(rest, strpos(rest, '::') + 2) END AS genres,
-         trim(f1, {_sql_char_set(UNICODE_WHITE_SPACE)}) AS id_text
+         trim(f1, {sql_char_set(UNICODE_WHITE_SPACE)}) AS id_text
   FROM split2),
 parsed_lines AS (
   SELECT file, line_no,

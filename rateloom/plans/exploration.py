@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.operators import profiling as prof
-from rateloom.plans.preparation import CLEANED_SQL, SPLIT_SQL, Preparation, prepared, with_ctes
+from rateloom.plans.preparation import CLEANED_SQL, SPLIT_SQL, prepared, with_ctes
 
 DEV_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
 

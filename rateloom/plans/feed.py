@@ -11,7 +11,7 @@ from rateloom.operators import feed
 from rateloom.operators.catalogue import parse_titles
 from rateloom.operators.joins import lookup
 from rateloom.operators.profiling import merge_counts
-from rateloom.plans.preparation import CURRENT_SQL, PARSED_TITLES_SQL, VALID_SQL, Preparation, prepared, with_ctes
+from rateloom.plans.preparation import CURRENT_SQL, PARSED_TITLES_SQL, VALID_SQL, prepared, with_ctes
 from rateloom.sources.tables import read_table
 
 _REASON_SQL = """

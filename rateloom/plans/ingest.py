@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rateloom.operators import feed
 from rateloom.operators.joins import BROADCAST_MAX_ROWS
 from rateloom.operators.staging import Workspace
-from rateloom.plans.catalogue import _TOKENS_SQL
-from rateloom.plans.modelling import _FINAL_SQL, _model, score_ratings
+from rateloom.plans.catalogue import GENRE_TOKENS_SQL
+from rateloom.plans.modelling import FINAL_MODEL_SQL, fitted_model, score_ratings
 from rateloom.plans.preparation import VALID_SQL, with_ctes
 from rateloom.sources import text_lines
 from rateloom.sources.tables import read_table
@@ -176,7 +176,7 @@ FROM parsed_lines p GROUP BY p.file""")
 def score_rating_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the good events of the delivered text files with the saved
     regularised model, one prediction per rating and genre token."""
-    model = _model(spark, base_dir)
+    model = fitted_model(spark, base_dir)
     model.grid
     parsed = text_lines.parse_rating_lines(read_table(spark, base_dir, "rating_lines"))
     batch = parsed.where(F.col("reason").isNull()).select(*EVENT_KEY).distinct()
@@ -184,7 +184,7 @@ def score_rating_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.ws.table(model.ws.unique("scored_batch"), scored)
 
 
-SCORE_RATING_BATCH_SQL = with_ctes(_FINAL_SQL + "," + _PARSED_LINES_SQL + "," + _TOKENS_SQL + """,
+SCORE_RATING_BATCH_SQL = with_ctes(FINAL_MODEL_SQL + "," + _PARSED_LINES_SQL + "," + GENRE_TOKENS_SQL + """,
 batch AS (SELECT DISTINCT user_id, item_id, rating, ts FROM parsed_lines WHERE reason IS NULL),
 batch_tokens AS (SELECT b.*, t.genre FROM batch b LEFT JOIN tokens t ON b.item_id = t.item_id)""", """
 SELECT x.user_id, x.item_id, x.rating, x.ts, x.genre,

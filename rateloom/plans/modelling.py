@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rateloom.operators import effects as fx
 from rateloom.operators.catalogue import explode_genres
 from rateloom.operators.joins import lookup
-from rateloom.plans.preparation import INNER_SQL, CLEANED_SQL, Preparation, prepared, with_ctes
+from rateloom.plans.preparation import INNER_SQL, Preparation, prepared, with_ctes
 
 MODEL_KEYS = ["item_id", "user_id", "genre", "rating_year"]
 REGULARIZED_KEYS = MODEL_KEYS[:3]
@@ -66,7 +66,7 @@ class Modelling:
         return self.summary.where(F.col("role") == role).select(F.col(column).alias("rmse"))
 
 
-def _model(spark, base_dir) -> Modelling:
+def fitted_model(spark, base_dir) -> Modelling:
     """The fitted model of the session's preparation of ``base_dir``."""
     prep = prepared(spark, base_dir)
     model = getattr(prep, "modelling", None)
@@ -77,7 +77,7 @@ def _model(spark, base_dir) -> Modelling:
 
 def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean training rating (each genre row counts) and the number of rows."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     m.grid
     sums = m.ws.read("effects_item_id_sums")
     return sums.agg((F.sum("s") / F.sum("n")).alias("mu"), F.sum("n").cast("long").alias("rows"))
@@ -85,12 +85,12 @@ def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fitted_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unregularised effects of item, user, genre and rating year."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     return fx.effect_report(m.grid, m.index(0.0))
 
 
 def _ladder(spark, base_dir, step: int) -> DataFrame:
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     return m.error("test", f"ladder{step}").select(F.lit(LADDER_METHODS[step]).alias("method"), "rmse")
 
 
@@ -121,14 +121,14 @@ def year_effect_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regularized_effects(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Shrunken item, user and genre effects at the final penalty."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     report = fx.effect_report(m.grid, m.index(lam))
     return report.where(F.col("effect") != "year")
 
 
 def predict_ratings(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Regularised prediction for every test row; unseen values count 0."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     scored = m.scored(m.prep.test.select(*MODEL_KEYS, "rating"))
     pred = fx.prediction(m.grid, REGULARIZED_KEYS, m.index(lam), "zero")
     return scored.select("user_id", "item_id", "genre", "rating", pred.alias("pred"))
@@ -136,7 +136,7 @@ def predict_ratings(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBD
 
 def lambda_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test error of the regularised model for each penalty 1, 1.5, .., 8."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     test = m.summary.where(F.col("role") == "test")
     pairs = F.array(*[F.struct(F.lit(lam).alias("lambda"), F.col(f"reg{k}").alias("rmse"))
                       for k, lam in enumerate(LAMBDA_GRID)])
@@ -151,7 +151,7 @@ def best_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of the final model, fitted on train rows only, on validation."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     k = LAMBDA_GRID.index(FINAL_LAMBDA)
     return m.error("validation", f"reg{k}").select(F.lit("validation").alias("method"), "rmse")
 
@@ -159,7 +159,7 @@ def validation_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole modelling job: from the rating feed to the seven-row table of
     every model's error, ending with the validation score."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     k = LAMBDA_GRID.index(FINAL_LAMBDA)
     s = m.summary
     rows = [F.struct(F.lit(j + 1).alias("step"), F.lit(LADDER_METHODS[j]).alias("method"),
@@ -185,7 +185,7 @@ def score_ratings(m: Modelling, ratings: DataFrame, movies: DataFrame, lam: floa
     return scored.select("user_id", "item_id", "rating", "ts", "genre", pred.alias("pred"))
 
 
-_MODEL_SQL = INNER_SQL + """,
+LADDER_MODEL_SQL = INNER_SQL + """,
 train AS (SELECT * FROM inner_split WHERE role = 'train'),
 test AS (SELECT * FROM inner_split WHERE role = 'test'),
 mu AS (SELECT avg(rating) AS mu, count(*) AS rows FROM train),
@@ -209,19 +209,19 @@ def _rmse_sql(p: str) -> str:
     return f"CASE WHEN count({p}) = count(*) THEN sqrt(avg((rating - {p}) * (rating - {p}))) END"
 
 
-GLOBAL_MEAN_SQL = with_ctes(_MODEL_SQL, "SELECT mu, rows FROM mu")
+GLOBAL_MEAN_SQL = with_ctes(LADDER_MODEL_SQL, "SELECT mu, rows FROM mu")
 
-FITTED_EFFECTS_SQL = with_ctes(_MODEL_SQL, """
+FITTED_EFFECTS_SQL = with_ctes(LADDER_MODEL_SQL, """
 SELECT 'item' AS effect, CAST(item_id AS VARCHAR) AS key_value, b, n FROM b_i UNION ALL
 SELECT 'user', CAST(user_id AS VARCHAR), b, n FROM b_u UNION ALL
 SELECT 'genre', genre, b, n FROM b_g UNION ALL
 SELECT 'year', CAST(rating_year AS VARCHAR), b, n FROM b_y""")
 
-MEAN_MODEL_SQL = with_ctes(_MODEL_SQL, f"SELECT 'just the avg' AS method, {_rmse_sql('p0')} AS rmse FROM preds")
-ITEM_EFFECT_MODEL_SQL = with_ctes(_MODEL_SQL, f"SELECT 'movie_eff' AS method, {_rmse_sql('p1')} AS rmse FROM preds")
-USER_EFFECT_MODEL_SQL = with_ctes(_MODEL_SQL, f"SELECT 'user_eff' AS method, {_rmse_sql('p2')} AS rmse FROM preds")
-GENRE_EFFECT_MODEL_SQL = with_ctes(_MODEL_SQL, f"SELECT 'genre_eff' AS method, {_rmse_sql('p3')} AS rmse FROM preds")
-YEAR_EFFECT_MODEL_SQL = with_ctes(_MODEL_SQL, f"SELECT 'timestamp_eff' AS method, {_rmse_sql('p4')} AS rmse FROM preds")
+MEAN_MODEL_SQL = with_ctes(LADDER_MODEL_SQL, f"SELECT 'just the avg' AS method, {_rmse_sql('p0')} AS rmse FROM preds")
+ITEM_EFFECT_MODEL_SQL = with_ctes(LADDER_MODEL_SQL, f"SELECT 'movie_eff' AS method, {_rmse_sql('p1')} AS rmse FROM preds")
+USER_EFFECT_MODEL_SQL = with_ctes(LADDER_MODEL_SQL, f"SELECT 'user_eff' AS method, {_rmse_sql('p2')} AS rmse FROM preds")
+GENRE_EFFECT_MODEL_SQL = with_ctes(LADDER_MODEL_SQL, f"SELECT 'genre_eff' AS method, {_rmse_sql('p3')} AS rmse FROM preds")
+YEAR_EFFECT_MODEL_SQL = with_ctes(LADDER_MODEL_SQL, f"SELECT 'timestamp_eff' AS method, {_rmse_sql('p4')} AS rmse FROM preds")
 
 
 def _regularized_sql(lam_source: str) -> str:
@@ -251,32 +251,32 @@ scored AS (
        LEFT JOIN r_g g ON x.genre IS NOT DISTINCT FROM g.genre AND l.lam = g.lam)"""
 
 
-_FINAL_SQL = _MODEL_SQL + _regularized_sql("SELECT 4.5 AS lam")
-_SWEEP_SQL = _MODEL_SQL + _regularized_sql(
+FINAL_MODEL_SQL = LADDER_MODEL_SQL + _regularized_sql("SELECT 4.5 AS lam")
+SWEEP_MODEL_SQL = LADDER_MODEL_SQL + _regularized_sql(
     "SELECT unnest([1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0, 5.5, 6.0, 6.5, 7.0, 7.5, 8.0]) AS lam")
 
-REGULARIZED_EFFECTS_SQL = with_ctes(_FINAL_SQL, """
+REGULARIZED_EFFECTS_SQL = with_ctes(FINAL_MODEL_SQL, """
 SELECT 'item' AS effect, CAST(item_id AS VARCHAR) AS key_value, b, n FROM r_i UNION ALL
 SELECT 'user', CAST(user_id AS VARCHAR), b, n FROM r_u UNION ALL
 SELECT 'genre', genre, b, n FROM r_g""")
 
-PREDICT_RATINGS_SQL = with_ctes(_FINAL_SQL, """
+PREDICT_RATINGS_SQL = with_ctes(FINAL_MODEL_SQL, """
 SELECT user_id, item_id, genre, rating, pred FROM scored WHERE role = 'test'""")
 
-LAMBDA_SWEEP_SQL = with_ctes(_SWEEP_SQL, """
+LAMBDA_SWEEP_SQL = with_ctes(SWEEP_MODEL_SQL, """
 SELECT CAST(lam AS DOUBLE) AS "lambda", sqrt(avg((rating - pred) * (rating - pred))) AS rmse
 FROM scored WHERE role = 'test' GROUP BY lam""")
 
-BEST_LAMBDA_SQL = with_ctes(_SWEEP_SQL + """,
+BEST_LAMBDA_SQL = with_ctes(SWEEP_MODEL_SQL + """,
 sweep AS (SELECT CAST(lam AS DOUBLE) AS "lambda", sqrt(avg((rating - pred) * (rating - pred))) AS rmse
           FROM scored WHERE role = 'test' GROUP BY lam)""", """
 SELECT "lambda", rmse FROM sweep WHERE rmse IS NOT NULL ORDER BY rmse, "lambda" LIMIT 1""")
 
-VALIDATION_RMSE_SQL = with_ctes(_FINAL_SQL, """
+VALIDATION_RMSE_SQL = with_ctes(FINAL_MODEL_SQL, """
 SELECT 'validation' AS method, sqrt(avg((rating - pred) * (rating - pred))) AS rmse
 FROM scored WHERE role = 'validation'""")
 
-MODEL_COMPARISON_SQL = with_ctes(_FINAL_SQL, f"""
+MODEL_COMPARISON_SQL = with_ctes(FINAL_MODEL_SQL, f"""
 SELECT 1 AS step, 'just the avg' AS method, {_rmse_sql('p0')} AS rmse FROM preds UNION ALL
 SELECT 2, 'movie_eff', {_rmse_sql('p1')} FROM preds UNION ALL
 SELECT 3, 'user_eff', {_rmse_sql('p2')} FROM preds UNION ALL
@@ -294,7 +294,7 @@ def rmse_by_user_activity(spark: SparkSession, base_dir: str, lam: float = FINAL
     """Test error of the final model per band of user activity, to show
     whether light or heavy users drive the error. A user's activity is its
     number of training rows; users without any fall in band 'unseen'."""
-    m = _model(spark, base_dir)
+    m = fitted_model(spark, base_dir)
     users = m.grid.tables["user_id"].select("user_id", F.col("n").alias("activity"))
     test = lookup(m.scored(m.prep.test.select(*MODEL_KEYS, "rating")), users, ["user_id"], "left")
     band = F.when(F.col("activity").isNull(), "unseen")
@@ -307,7 +307,7 @@ def rmse_by_user_activity(spark: SparkSession, base_dir: str, lam: float = FINAL
         F.count(F.lit(1)).alias("test_rows"), fx.rmse(F.col("rating"), pred).alias("rmse"))
 
 
-RMSE_BY_USER_ACTIVITY_SQL = with_ctes(_FINAL_SQL + """,
+RMSE_BY_USER_ACTIVITY_SQL = with_ctes(FINAL_MODEL_SQL + """,
 activity AS (SELECT user_id, count(*) AS activity FROM train GROUP BY user_id)""", """
 SELECT CASE WHEN a.activity IS NULL THEN 'unseen' WHEN a.activity < 10 THEN '1-9'
             WHEN a.activity < 50 THEN '10-49' WHEN a.activity < 200 THEN '50-199' ELSE '200+' END AS band,

@@ -133,7 +133,7 @@ class Preparation:
                              partition_by=["role"])
 
 
-def _sql_char_set(chars: str) -> str:
+def sql_char_set(chars: str) -> str:
     return " || ".join(f"chr({ord(c)})" for c in chars)
 
 
@@ -163,7 +163,7 @@ parsed_titles AS (
     FROM (
       SELECT *, CASE WHEN regexp_matches(t, '(?s)^(.*) \\(([0-9 \\-]*)\\)\\z')
                      THEN regexp_extract(t, '(?s)^(.*) \\(([0-9 \\-]*)\\)\\z', 2) END AS c
-      FROM (SELECT *, trim(title, {_sql_char_set(UNICODE_WHITE_SPACE)}) AS t FROM movies))))"""
+      FROM (SELECT *, trim(title, {sql_char_set(UNICODE_WHITE_SPACE)}) AS t FROM movies))))"""
 
 ENRICHED_SQL = CURRENT_SQL + "," + PARSED_TITLES_SQL + """,
 enriched AS (

@@ -15,7 +15,7 @@ from rateloom.operators.profiling import merge_counts
 from rateloom.operators.sampling import rating_quartiles as quartiles_of
 from rateloom.operators.splits import CLEANED_COLUMNS
 from rateloom.plans.preparation import (
-    CLEANED_SQL, ENRICHED_SQL, INNER_SQL, PAIR_KEY_SQL, SPLIT_SQL, Preparation, prepared, sample_sql, warm_sql,
+    CLEANED_SQL, ENRICHED_SQL, INNER_SQL, PAIR_KEY_SQL, SPLIT_SQL, prepared, sample_sql, warm_sql,
     with_ctes)
 
 HOLDOUT_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
