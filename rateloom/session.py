@@ -35,6 +35,10 @@ def build_session(master: str = "local[*]", app_name: str = "rateloom",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Streaming state (every distinct rating event for deduplication)
+        # grows with the feed: keep it in RocksDB on local disk, not on the heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
