@@ -183,3 +183,29 @@ def effect_report(grid: EffectGrid, index: int = 0) -> DataFrame:
             F.col("b")[index].alias("b"), F.col("n").cast("long").alias("n"))
         out = t if out is None else out.unionByName(t)
     return out
+
+
+def save_grid(grid: EffectGrid, path: str, keys: list[str] | None = None, index: int | None = None) -> str:
+    """Write a fitted model to ``path``: a one-row ``model`` table (mu,
+    penalties, keys) and one ``effects_<key>`` table per key. With ``index``
+    only that penalty is kept."""
+    spark = next(iter(grid.tables.values())).sparkSession
+    keys = keys or grid.keys
+    lams = grid.lams if index is None else [grid.lams[index]]
+    spark.createDataFrame([(grid.mu, lams, keys)], "mu double, lams array<double>, keys array<string>") \
+        .write.mode("overwrite").parquet(f"{path}/model")
+    for key in keys:
+        t = grid.tables[key]
+        if index is not None:
+            t = t.select(key, "n", F.array(F.col("b")[index]).alias("b"))
+        t.write.mode("overwrite").parquet(f"{path}/effects_{key}")
+    return path
+
+
+def load_grid(spark, path: str) -> EffectGrid:
+    """A model written by :func:`save_grid`."""
+    meta = spark.read.parquet(f"{path}/model").first()
+    grid = EffectGrid(mu=meta["mu"], lams=list(meta["lams"]), keys=list(meta["keys"]))
+    for key in grid.keys:
+        grid.tables[key] = spark.read.parquet(f"{path}/effects_{key}")
+    return grid

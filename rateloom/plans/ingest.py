@@ -18,7 +18,8 @@ from rateloom.operators import feed
 from rateloom.operators.joins import BROADCAST_MAX_ROWS
 from rateloom.operators.staging import Workspace
 from rateloom.plans.catalogue import GENRE_TOKENS_SQL
-from rateloom.plans.modelling import FINAL_MODEL_SQL, fitted_model, score_ratings
+from rateloom.operators.effects import load_grid
+from rateloom.plans.modelling import FINAL_MODEL_SQL, fitted_model, save_final_model, score_ratings
 from rateloom.plans.preparation import VALID_SQL, with_ctes
 from rateloom.sources import text_lines
 from rateloom.sources.tables import read_table
@@ -176,12 +177,12 @@ FROM parsed_lines p GROUP BY p.file""")
 def score_rating_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the good events of the delivered text files with the saved
     regularised model, one prediction per rating and genre token."""
-    model = fitted_model(spark, base_dir)
-    model.grid
+    m = fitted_model(spark, base_dir)
+    model = load_grid(spark, save_final_model(m))
     parsed = text_lines.parse_rating_lines(read_table(spark, base_dir, "rating_lines"))
     batch = parsed.where(F.col("reason").isNull()).select(*EVENT_KEY).distinct()
     scored = score_ratings(model, batch, read_table(spark, base_dir, "movies"))
-    return model.ws.table(model.ws.unique("scored_batch"), scored)
+    return m.ws.table(m.ws.unique("scored_batch"), scored)
 
 
 SCORE_RATING_BATCH_SQL = with_ctes(FINAL_MODEL_SQL + "," + _PARSED_LINES_SQL + "," + GENRE_TOKENS_SQL + """,

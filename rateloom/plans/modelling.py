@@ -119,11 +119,19 @@ def year_effect_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ladder(spark, base_dir, 4)
 
 
+def save_final_model(m: Modelling, lam: float = FINAL_LAMBDA) -> str:
+    """Write the final model (mu, the penalty and the item, user and genre
+    effect tables) to the run folder and return its path."""
+    path = m.ws.path(m.ws.unique("final_model"))
+    return fx.save_grid(m.grid, path, REGULARIZED_KEYS, m.index(lam))
+
+
 def regularized_effects(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
-    """Shrunken item, user and genre effects at the final penalty."""
+    """Shrunken item, user and genre effects at the final penalty, written as
+    the saved model and reported from it."""
     m = fitted_model(spark, base_dir)
-    report = fx.effect_report(m.grid, m.index(lam))
-    return report.where(F.col("effect") != "year")
+    model = fx.load_grid(spark, save_final_model(m, lam))
+    return fx.effect_report(model)
 
 
 def predict_ratings(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
@@ -173,15 +181,14 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.ws.table(m.ws.unique("results"), out)
 
 
-def score_ratings(m: Modelling, ratings: DataFrame, movies: DataFrame, lam: float = FINAL_LAMBDA) -> DataFrame:
-    """Score new (user_id, item_id, rating, ts) rows with the fitted model:
-    one row per rating and genre token of its item (NULL genre when the
-    item is unknown)."""
+def score_ratings(model: fx.EffectGrid, ratings: DataFrame, movies: DataFrame, index: int = 0) -> DataFrame:
+    """Score new (user_id, item_id, rating, ts) rows with a saved model: one
+    row per rating and genre token of its item (NULL genre when the item is
+    unknown); a missing effect counts 0."""
     tokens = explode_genres(movies).select("item_id", "genre")
     rows = lookup(ratings, tokens, ["item_id"], "left")
-    rows = rows.withColumn("rating_year", F.lit(None).cast("int"))
-    scored = fx.with_effects(m.grid, rows, REGULARIZED_KEYS)
-    pred = fx.prediction(m.grid, REGULARIZED_KEYS, m.index(lam), "zero")
+    scored = fx.with_effects(model, rows)
+    pred = fx.prediction(model, model.keys, index, "zero")
     return scored.select("user_id", "item_id", "rating", "ts", "genre", pred.alias("pred"))
 
 

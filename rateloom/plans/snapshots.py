@@ -34,4 +34,4 @@ def load_archive_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     written per archive."""
     ws = Workspace(spark, "snapshot_catalogue")
     lines = _member_lines(spark, base_dir, ws)
-    return ws.table("catalogue", arc.snapshot_catalogue(lines), partition_by=None)
+    return ws.table("catalogue", arc.snapshot_catalogue(lines), partition_by=["path"])

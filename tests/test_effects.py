@@ -116,3 +116,11 @@ def test_effect_law_weighted_sum(spark):
     total = grid.effect_table("item_id").agg(F.sum(F.col("b") * F.col("n"))).first()[0]
     resid = train.agg(F.sum(F.col("rating") - F.lit(grid.mu))).first()[0]
     assert total == pytest.approx(resid, abs=1e-6)
+
+
+def test_saved_model_round_trip(spark, fitted, scratch):
+    path = fx.save_grid(fitted, f"{scratch}/model", KEYS[:3], index=1)
+    model = fx.load_grid(spark, path)
+    assert model.mu == pytest.approx(3.5) and model.lams == [1.0] and model.keys == KEYS[:3]
+    for key in KEYS[:3]:
+        assert effects_of(model, key, 0) == pytest.approx(effects_of(fitted, key, 1))
