@@ -110,7 +110,12 @@ def ingest_lines(lines: DataFrame, stored: DataFrame, store: RatingStore,
     store_ws.write(f"quarantine/run={run}", parsed.where(F.col("reason").isNotNull()))
     good = parsed.where(F.col("reason").isNull()).select(*EVENT_KEY).distinct()
     good = store_ws.table(f"candidates/run={run}", good)
+    # Only stored rows inside the new events' time range can match; the range
+    # reaches the Parquet scan, which skips row groups outside it.
+    span = good.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     known = stored.select(*EVENT_KEY).unionByName(store.appended().select(*EVENT_KEY))
+    if span["lo"] is not None:
+        known = known.where(F.col("ts").between(span["lo"], span["hi"]))
     if good.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
         known = known.join(F.broadcast(good), EVENT_KEY, "left_semi")
     new = good.join(known, EVENT_KEY, "left_anti")
