@@ -1,7 +1,7 @@
-"""Relational helpers with the NULL rules the analysis relies on.
+"""Relational helpers with explicit NULL rules.
 
-Joins here match a NULL key to a NULL key, as the original analysis's
-joins do, and never multiply rows of the left side.
+Joins here match a NULL key to a NULL key, so a missing category is a value
+of its own, and never multiply rows of the left side.
 """
 
 from __future__ import annotations

@@ -62,8 +62,9 @@ def role_split(rows: DataFrame, key: Column, ws: Workspace, name: str,
 
 
 def inner_split(cleaned_dev: DataFrame, ws: Workspace) -> DataFrame:
-    """Split genre-grain dev rows into train and test. As in the original
-    analysis, one rating exploded into several genres may land in both."""
+    """Split genre-grain dev rows into train and test. A rating exploded into
+    several genres may land in both sets; :func:`leak_free_inner_split`
+    draws the split on whole ratings instead."""
     return role_split(cleaned_dev.select(*CLEANED_COLUMNS), genre_row_key(), ws, "inner_sample")
 
 

@@ -23,7 +23,8 @@ MODEL_KEYS = ["item_id", "user_id", "genre", "rating_year"]
 REGULARIZED_KEYS = MODEL_KEYS[:3]
 # Penalties tried when tuning: 1 to 8 in steps of 0.5.
 LAMBDA_GRID = [1.0 + 0.5 * i for i in range(15)]
-# The penalty of the final model, as chosen in the original analysis.
+# The fixed penalty of the final model; best_lambda reports the tuned one
+# alongside it without replacing it.
 FINAL_LAMBDA = 4.5
 GRID = [0.0] + LAMBDA_GRID
 
