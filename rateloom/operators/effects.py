@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.operators.joins import lookup
+from rateloom.operators.joins import is_small, lookup
 from rateloom.operators.staging import Workspace
 
 # Short names of model keys, as reported in effect tables.
@@ -44,6 +44,19 @@ class EffectGrid:
     lams: list[float]
     keys: list[str]
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    # Per key: whether its table is small enough to broadcast, checked once.
+    small: dict[str, bool] = field(default_factory=dict)
+
+    def add(self, key: str, table: DataFrame) -> None:
+        self.tables[key] = table
+        self.small[key] = is_small(table)
+
+    def join_effect(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """``df`` plus the array of effects of its ``key`` value as ``name``."""
+        if key not in self.small:
+            self.small[key] = is_small(self.tables[key])
+        table = self.tables[key].select(key, F.col("b").alias(name))
+        return lookup(df, table, [key], "left", null_safe=True, small=self.small[key])
 
     def effect_table(self, key: str, index: int = 0) -> DataFrame:
         """One key's effects at one penalty: key value, ``b`` and ``n``."""
@@ -69,10 +82,6 @@ def _effects(s: Column, n: Column, prior_sums: Column, mu: float, lams) -> Colum
                       lambda lam, p: (s - n * F.lit(mu) - p) / (n + lam))
 
 
-def _with_effect(df: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
-    return lookup(df, table.select(key, F.col("b").alias(name)), [key], "left", null_safe=True)
-
-
 def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
                     low_cardinality=LOW_CARDINALITY_KEYS, rating: str = "rating",
                     name: str = "model") -> EffectGrid:
@@ -91,8 +100,8 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
     tot = sums.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     mu = float(tot["s"]) / float(tot["n"])
     grid = EffectGrid(mu=mu, lams=lams, keys=list(keys))
-    grid.tables[first] = ws.table(f"{name}_{first}", sums.select(
-        first, "n", _effects(F.col("s"), F.col("n"), zeros, mu, lams).alias("b")))
+    grid.add(first, ws.table(f"{name}_{first}", sums.select(
+        first, "n", _effects(F.col("s"), F.col("n"), zeros, mu, lams).alias("b"))))
 
     tail_start = len(keys)
     while tail_start > 1 and keys[tail_start - 1] in low_cardinality:
@@ -101,7 +110,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
     def with_prior(df: DataFrame, upto: int) -> DataFrame:
         out = df.withColumn("_prior", zeros)
         for i, k in enumerate(keys[:upto]):
-            out = _with_effect(out, grid.tables[k], k, f"_b{i}")
+            out = grid.join_effect(out, k, f"_b{i}")
             out = out.withColumn("_prior", _sum_array(F.col("_prior"), F.col(f"_b{i}"))).drop(f"_b{i}")
         return out
 
@@ -111,8 +120,8 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
         agg = rows.groupBy(key).agg(F.sum(rating).alias("s"), F.count("*").alias("n"),
                                     *_array_sums("_prior", size))
         prior = F.array(*[F.col(f"_p{i}") for i in range(size)])
-        grid.tables[key] = ws.table(f"{name}_{key}", agg.select(
-            key, "n", _effects(F.col("s"), F.col("n"), prior, mu, lams).alias("b")))
+        grid.add(key, ws.table(f"{name}_{key}", agg.select(
+            key, "n", _effects(F.col("s"), F.col("n"), prior, mu, lams).alias("b"))))
 
     tail = keys[tail_start:]
     if tail:
@@ -123,7 +132,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
         for t_index, key in enumerate(tail):
             g = combos
             for e_index, earlier in enumerate(tail[:t_index]):
-                g = _with_effect(g, grid.tables[earlier], earlier, f"_e{e_index}")
+                g = grid.join_effect(g, earlier, f"_e{e_index}")
                 g = g.withColumn("prior", F.zip_with(F.col("prior"), F.col(f"_e{e_index}"),
                                                      lambda p, e: p + F.col("n") * e)).drop(f"_e{e_index}")
             g = g.withColumn("_s", F.col("s") - F.col("n") * F.lit(mu))
@@ -131,7 +140,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
                                      *[F.sum(F.col("prior")[i]).alias(f"_p{i}") for i in range(size)])
             prior = F.array(*[F.col(f"_p{i}") for i in range(size)])
             b = F.zip_with(_lam_array(lams), prior, lambda lam, p: (F.col("s0") - p) / (F.col("n") + lam))
-            grid.tables[key] = ws.table(f"{name}_{key}", agg.select(key, "n", b.alias("b")))
+            grid.add(key, ws.table(f"{name}_{key}", agg.select(key, "n", b.alias("b"))))
     return grid
 
 
@@ -140,7 +149,7 @@ def with_effects(grid: EffectGrid, df: DataFrame, keys: list[str] | None = None)
     row's value has no fitted effect. NULL values match a NULL effect."""
     out = df
     for key in keys or grid.keys:
-        out = _with_effect(out, grid.tables[key], key, f"b_{key}")
+        out = grid.join_effect(out, key, f"b_{key}")
     return out
 
 

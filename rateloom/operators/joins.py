@@ -18,9 +18,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The count is one extra job; on a table that was just written it reads
     only file footers.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -31,15 +29,24 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> C
     return cond
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (one counting job)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def lookup(left: DataFrame, table: DataFrame, keys: list[str], how: str = "left",
-           null_safe: bool = False, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           null_safe: bool = False, max_rows: int = BROADCAST_MAX_ROWS,
+           small: bool | None = None) -> DataFrame:
     """Join ``left`` to a many-to-one lookup ``table`` on ``keys``.
 
     With ``null_safe`` a NULL key matches a NULL key, so a NULL category
-    can carry a value of its own. The result keeps the columns of ``left``
-    followed by the non-key columns of ``table``.
+    can carry a value of its own. The table is broadcast when ``small`` is
+    true, or, when ``small`` is not given, after counting it. The result
+    keeps the columns of ``left`` followed by the non-key columns of ``table``.
     """
-    right = broadcast_if_small(table, max_rows)
+    if small is None:
+        small = is_small(table, max_rows)
+    right = F.broadcast(table) if small else table
     if not null_safe:
         return left.join(right, keys, how)
     renamed = right
@@ -49,5 +56,4 @@ def lookup(left: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__lk_{k}"])
         cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__lk_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"__lk_{k}" for k in keys])

@@ -17,13 +17,12 @@ its digest prefix with the cut.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateloom.operators.staging import Workspace
-
 QUARTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # Hex digits of the digest used per refinement level: 16**3 = 4096 groups
@@ -42,11 +41,6 @@ def as_fraction(p) -> Fraction:
     return Fraction(p)
 
 
-def quota(m: Column, p: Fraction) -> Column:
-    """ceil(m * p) in exact integer arithmetic."""
-    return F.floor((m * p.numerator + (p.denominator - 1)) / F.lit(p.denominator)).cast("long")
-
-
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.groupBy(col).agg(F.count("*").alias("n"))
 
@@ -65,10 +59,31 @@ def rating_quartiles(df: DataFrame, col: str = "rating") -> DataFrame:
     return quantiles_from_counts(value_counts(df, col), col)
 
 
-def strata_breaks(counts: DataFrame, col: str) -> list[float]:
-    """Distinct quartile values, ascending: the cut points of the strata."""
-    rows = quantiles_from_counts(counts, col).collect()
-    return sorted({r["value"] for r in rows if r["value"] is not None})
+def quantile_breaks(value_counts: dict[float, int], probs=QUARTILE_PROBS) -> list[float]:
+    """Distinct quantile values, ascending, from exact value counts: the value
+    at 0-based position (n - 1) q, interpolated between its neighbours."""
+    values = sorted(value_counts)
+    n = sum(value_counts.values())
+    if n == 0:
+        return []
+    ends, total = [], 0
+    for v in values:
+        total += value_counts[v]
+        ends.append(total)
+
+    def at(pos: int) -> float:
+        for v, e in zip(values, ends):
+            if pos < e:
+                return v
+        return values[-1]
+
+    out = set()
+    for q in probs:
+        position = (n - 1) * q
+        lower, higher = math.floor(position), math.ceil(position)
+        lo, hi = at(lower), at(higher)
+        out.add(lo if higher == lower else (higher - position) * lo + (position - lower) * hi)
+    return sorted(out)
 
 
 def stratum_of(value: Column, breaks: list[float]) -> Column:
@@ -79,14 +94,19 @@ def stratum_of(value: Column, breaks: list[float]) -> Column:
     return s.cast("int")
 
 
-def _cuts(groups: DataFrame, part: list[str], order: str, need: Column) -> list[dict]:
-    """Per group of ``part``, the value of ``order`` at which the running
-    count first reaches ``need``, and how many rows of that value to take."""
-    w = Window.partitionBy(*part).orderBy(order)
-    before = F.coalesce(F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = groups.withColumn("before", before).withColumn("need", need)
-    cut = marked.where((F.col("before") < F.col("need")) & (F.col("before") + F.col("c") >= F.col("need")))
-    return [r.asDict() for r in cut.select(*part, order, (F.col("need") - F.col("before")).alias("take")).collect()]
+def _stratum_value(v: float, breaks: list[float]) -> int:
+    return 1 + sum(1 for b in breaks[1:-1] if v > b)
+
+
+def _cut(counts: dict[str, int], need: int) -> tuple[str, int]:
+    """The prefix at which the running count, in prefix order, first reaches
+    ``need``, and how many rows of that prefix are taken."""
+    before = 0
+    for prefix in sorted(counts):
+        if before + counts[prefix] >= need:
+            return prefix, need - before
+        before += counts[prefix]
+    raise ValueError("quota exceeds the stratum")
 
 
 def _by_stratum(values: dict[int, object], default) -> Column:
@@ -97,41 +117,52 @@ def _by_stratum(values: dict[int, object], default) -> Column:
     return F.element_at(arr, F.col("stratum"))
 
 
-def stratified_sample(df: DataFrame, key: Column, salt: str, p, ws: Workspace,
-                      rating: str = "rating", name: str = "sample") -> DataFrame:
+def stratified_sample(df: DataFrame, key: Column, salt: str, p, rating: str = "rating") -> DataFrame:
     """``df`` plus ``stratum`` (int) and ``sampled`` (boolean).
 
     ``rating`` must be a low-cardinality column (a star scale); ``key`` is
     the text that orders rows inside a stratum after its salted digest.
+    The two count tables that locate the cuts hold at most one row per
+    rating value and digest prefix (and per stratum and prefix), whatever
+    the size of ``df``; only those reach the driver.
     """
     p = as_fraction(p)
     d = PREFIX_DIGITS
     digest = F.md5(F.concat(F.lit(salt), key))
     rows = df.withColumn("_pre", F.substring(digest, 1, 2 * d))
 
-    # One pass: rows per (rating, first prefix). It yields both the value
-    # counts behind the strata and the level-one prefix counts.
-    summary = ws.table(f"{name}_summary", rows.groupBy(rating, F.substring("_pre", 1, d).alias("_p1"))
-                       .agg(F.count("*").alias("c")))
-    breaks = strata_breaks(summary.groupBy(rating).agg(F.sum("c").alias("n")), rating)
+    # One pass: rows per (rating, first prefix), giving the value counts
+    # behind the strata and the level-one prefix counts.
+    summary = rows.groupBy(rating, F.substring("_pre", 1, d).alias("_p1")).agg(F.count("*").alias("c")).collect()
+    values: dict[float, int] = {}
+    for r in summary:
+        values[r[rating]] = values.get(r[rating], 0) + r["c"]
+    breaks = quantile_breaks(values)
+    level1: dict[int, dict[str, int]] = {}
+    for r in summary:
+        s = _stratum_value(r[rating], breaks)
+        level1.setdefault(s, {})
+        level1[s][r["_p1"]] = level1[s].get(r["_p1"], 0) + r["c"]
+    cut1 = {}
+    for s, counts in level1.items():
+        m = sum(counts.values())
+        quota = -(-m * p.numerator // p.denominator)
+        cut1[s] = _cut(counts, quota)
     rows = rows.withColumn("stratum", stratum_of(F.col(rating), breaks))
 
-    level1 = (summary.withColumn("stratum", stratum_of(F.col(rating), breaks))
-              .groupBy("stratum", "_p1").agg(F.sum("c").alias("c"))
-              .withColumn("m", F.sum("c").over(Window.partitionBy("stratum"))))
-    cuts1 = {c["stratum"]: c for c in _cuts(level1, ["stratum"], "_p1", quota(F.col("m"), p))}
-
     # Level two, only inside each stratum's straddling first prefix.
-    first = _by_stratum({s: c["_p1"] for s, c in cuts1.items()}, "")
-    level2 = (rows.where(F.substring("_pre", 1, d) == first)
-              .groupBy("stratum", F.substring("_pre", d + 1, d).alias("_p2")).agg(F.count("*").alias("c")))
-    need1 = _by_stratum({s: c["take"] for s, c in cuts1.items()}, 0)
-    cuts2 = {c["stratum"]: c for c in _cuts(level2, ["stratum"], "_p2", need1)}
+    first = _by_stratum({s: c[0] for s, c in cut1.items()}, "")
+    level2: dict[int, dict[str, int]] = {}
+    for r in (rows.where(F.substring("_pre", 1, d) == first)
+              .groupBy("stratum", F.substring("_pre", d + 1, d).alias("_p2")).agg(F.count("*").alias("c"))
+              .collect()):
+        level2.setdefault(r["stratum"], {})[r["_p2"]] = r["c"]
+    cut2 = {s: _cut(level2[s], cut1[s][1]) for s in cut1}
 
     # Rows below the straddling six-digit prefix are sampled, rows above it
     # are not; only the rows of that one prefix per stratum are ranked.
-    cut = _by_stratum({s: cuts1[s]["_p1"] + c["_p2"] for s, c in cuts2.items()}, "")
-    take = _by_stratum({s: c["take"] for s, c in cuts2.items()}, 0)
+    cut = _by_stratum({s: cut1[s][0] + c[0] for s, c in cut2.items()}, "")
+    take = _by_stratum({s: c[1] for s, c in cut2.items()}, 0)
     rank = F.row_number().over(Window.partitionBy("stratum").orderBy("_h", "_k"))
     exact = (rows.where(F.col("_pre") == cut).withColumn("_k", key).withColumn("_h", digest)
              .withColumn("sampled", rank <= take).drop("_k", "_h"))

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateloom.operators.sampling import rating_quartiles, stratified_sample, warm_holdout
-from rateloom.operators.staging import Workspace
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
 
@@ -42,7 +41,7 @@ def brute_force(rows, salt, p):
 def run(spark, rows, p, salt="1:outer:", partitions=3):
     df = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
     key = F.concat(F.col("user_id").cast("string"), F.lit(":"), F.col("item_id").cast("string"))
-    out = stratified_sample(df, key, salt, p, Workspace(spark, "test-sample")).collect()
+    out = stratified_sample(df, key, salt, p).collect()
     return {key_of(r): r["stratum"] for r in out}, {key_of(r) for r in out if r["sampled"]}
 
 
