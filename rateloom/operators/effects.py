@@ -12,8 +12,11 @@ Effects for several penalties are fitted together: every effect table
 holds an array with one value per penalty, so a whole penalty grid costs
 the same passes over the training rows as one fit. The first key needs
 only per-value sums (and yields mu), each further key one join and one
-aggregation, and a trailing run of low-cardinality keys (genre, year) is
-fitted together from one small table of per-combination sums.
+aggregation. A trailing run of low-cardinality keys (genre, year) is fitted
+with the key before it: one pass sums the training rows per (that key,
+tail values); that key's effects come from those sums, and the tail's from
+the same sums joined to its effects, which is exact because the sum of an
+effect over a group of rows is the effect times the group's row count.
 """
 
 from __future__ import annotations
@@ -114,20 +117,44 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
             out = out.withColumn("_prior", _sum_array(F.col("_prior"), F.col(f"_b{i}"))).drop(f"_b{i}")
         return out
 
-    for j in range(1, tail_start):
+    def prior_of(prefix: str = "_p") -> Column:
+        return F.array(*[F.col(f"{prefix}{i}") for i in range(size)])
+
+    def sums_by(df: DataFrame, *by: str) -> DataFrame:
+        return df.groupBy(*by).agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
+                                   *[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(size)])
+
+    tail = keys[tail_start:]
+    # With a tail, the last large key is fitted from per-(key, tail values)
+    # sums, and the tail from those sums joined to that key's effects: the
+    # training rows then never have to be shuffled to meet a large table.
+    joint = bool(tail) and tail_start >= 2
+    for j in range(1, tail_start - 1 if joint else tail_start):
         key = keys[j]
         rows = with_prior(train.select(*keys, rating), j)
         agg = rows.groupBy(key).agg(F.sum(rating).alias("s"), F.count("*").alias("n"),
                                     *_array_sums("_prior", size))
-        prior = F.array(*[F.col(f"_p{i}") for i in range(size)])
         grid.add(key, ws.table(f"{name}_{key}", agg.select(
-            key, "n", _effects(F.col("s"), F.col("n"), prior, mu, lams).alias("b"))))
+            key, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b"))))
 
-    tail = keys[tail_start:]
     if tail:
-        rows = with_prior(train.select(*keys, rating), tail_start)
-        combos = ws.table(f"{name}_tail_sums", rows.groupBy(*tail).agg(
-            F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size)))
+        if joint:
+            last = keys[tail_start - 1]
+            rows = with_prior(train.select(*keys, rating), tail_start - 1)
+            joint_sums = ws.table(f"{name}_joint_sums", rows.groupBy(last, *tail).agg(
+                F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size)))
+            agg = sums_by(joint_sums, last)
+            grid.add(last, ws.table(f"{name}_{last}", agg.select(
+                last, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b"))))
+            with_last = grid.join_effect(joint_sums, last, "_bl")
+            with_last = with_last.select(*tail, "s", "n", *[
+                (F.col(f"_p{i}") + F.col("n") * F.col("_bl")[i]).alias(f"_p{i}") for i in range(size)])
+            tail_sums = sums_by(with_last, *tail)
+        else:
+            rows = with_prior(train.select(*keys, rating), tail_start)
+            tail_sums = rows.groupBy(*tail).agg(
+                F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size))
+        combos = ws.table(f"{name}_tail_sums", tail_sums)
         combos = combos.select(*tail, "s", "n", F.array(*[F.col(f"_p{i}") for i in range(size)]).alias("prior"))
         for t_index, key in enumerate(tail):
             g = combos

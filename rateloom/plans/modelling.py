@@ -46,8 +46,9 @@ class Modelling:
     def index(self, lam: float) -> int:
         return self.grid.lams.index(float(lam))
 
-    def scored(self, rows: DataFrame) -> DataFrame:
-        return fx.with_effects(self.grid, rows)
+    def scored(self, rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """``rows`` with the effect arrays of ``keys`` (all model keys by default)."""
+        return fx.with_effects(self.grid, rows, keys)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -138,7 +139,7 @@ def regularized_effects(spark: SparkSession, base_dir: str, lam: float = FINAL_L
 def predict_ratings(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Regularised prediction for every test row; unseen values count 0."""
     m = fitted_model(spark, base_dir)
-    scored = m.scored(m.prep.test.select(*MODEL_KEYS, "rating"))
+    scored = m.scored(m.prep.test.select(*REGULARIZED_KEYS, "rating"), REGULARIZED_KEYS)
     pred = fx.prediction(m.grid, REGULARIZED_KEYS, m.index(lam), "zero")
     return scored.select("user_id", "item_id", "genre", "rating", pred.alias("pred"))
 
@@ -304,7 +305,8 @@ def rmse_by_user_activity(spark: SparkSession, base_dir: str, lam: float = FINAL
     number of training rows; users without any fall in band 'unseen'."""
     m = fitted_model(spark, base_dir)
     users = m.grid.tables["user_id"].select("user_id", F.col("n").alias("activity"))
-    test = lookup(m.scored(m.prep.test.select(*MODEL_KEYS, "rating")), users, ["user_id"], "left")
+    test = lookup(m.scored(m.prep.test.select(*REGULARIZED_KEYS, "rating"), REGULARIZED_KEYS),
+                  users, ["user_id"], "left", small=m.grid.small["user_id"])
     band = F.when(F.col("activity").isNull(), "unseen")
     for i, (label, low) in enumerate(ACTIVITY_BANDS):
         high = ACTIVITY_BANDS[i + 1][1] if i + 1 < len(ACTIVITY_BANDS) else None
