@@ -13,10 +13,12 @@ holds an array with one value per penalty, so a whole penalty grid costs
 the same passes over the training rows as one fit. The first key needs
 only per-value sums (and yields mu), each further key one join and one
 aggregation. A trailing run of low-cardinality keys (genre, year) is fitted
-with the key before it: one pass sums the training rows per (that key,
-tail values); that key's effects come from those sums, and the tail's from
-the same sums joined to its effects, which is exact because the sum of an
-effect over a group of rows is the effect times the group's row count.
+together from one small table of per-combination sums. When the key before
+that run is too large to broadcast (users, at scale), the training rows are
+first summed per (that key, tail values) and only those sums are joined to
+its effects, exact because an effect summed over a group of rows is the
+effect times the group's row count; the rows themselves are never shuffled
+to meet the large table.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.operators.joins import is_small, lookup
+from rateloom.operators.joins import BROADCAST_MAX_ROWS, is_small, lookup
 from rateloom.operators.staging import Workspace
 
 # Short names of model keys, as reported in effect tables.
@@ -49,15 +51,16 @@ class EffectGrid:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     # Per key: whether its table is small enough to broadcast, checked once.
     small: dict[str, bool] = field(default_factory=dict)
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS
 
     def add(self, key: str, table: DataFrame) -> None:
         self.tables[key] = table
-        self.small[key] = is_small(table)
+        self.small[key] = is_small(table, self.broadcast_max_rows)
 
     def join_effect(self, df: DataFrame, key: str, name: str) -> DataFrame:
         """``df`` plus the array of effects of its ``key`` value as ``name``."""
         if key not in self.small:
-            self.small[key] = is_small(self.tables[key])
+            self.small[key] = is_small(self.tables[key], self.broadcast_max_rows)
         table = self.tables[key].select(key, F.col("b").alias(name))
         return lookup(df, table, [key], "left", null_safe=True, small=self.small[key])
 
@@ -87,7 +90,7 @@ def _effects(s: Column, n: Column, prior_sums: Column, mu: float, lams) -> Colum
 
 def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
                     low_cardinality=LOW_CARDINALITY_KEYS, rating: str = "rating",
-                    name: str = "model") -> EffectGrid:
+                    name: str = "model", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> EffectGrid:
     """Fit the sequential effects of ``keys`` for every penalty in ``lams``.
 
     Training rows must have a non-NULL rating. Each effect table is written
@@ -102,7 +105,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
         F.sum(rating).alias("s"), F.count("*").alias("n")))
     tot = sums.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     mu = float(tot["s"]) / float(tot["n"])
-    grid = EffectGrid(mu=mu, lams=lams, keys=list(keys))
+    grid = EffectGrid(mu=mu, lams=lams, keys=list(keys), broadcast_max_rows=broadcast_max_rows)
     grid.add(first, ws.table(f"{name}_{first}", sums.select(
         first, "n", _effects(F.col("s"), F.col("n"), zeros, mu, lams).alias("b"))))
 
@@ -125,11 +128,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
                                    *[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(size)])
 
     tail = keys[tail_start:]
-    # With a tail, the last large key is fitted from per-(key, tail values)
-    # sums, and the tail from those sums joined to that key's effects: the
-    # training rows then never have to be shuffled to meet a large table.
-    joint = bool(tail) and tail_start >= 2
-    for j in range(1, tail_start - 1 if joint else tail_start):
+    for j in range(1, tail_start):
         key = keys[j]
         rows = with_prior(train.select(*keys, rating), j)
         agg = rows.groupBy(key).agg(F.sum(rating).alias("s"), F.count("*").alias("n"),
@@ -138,22 +137,23 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
             key, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b"))))
 
     if tail:
-        if joint:
-            last = keys[tail_start - 1]
+        last = keys[tail_start - 1]
+        if grid.small[last]:
+            # The key before the tail broadcasts: one narrow pass over the rows.
+            rows = with_prior(train.select(*keys, rating), tail_start)
+            tail_sums = rows.groupBy(*tail).agg(
+                F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size))
+        else:
+            # Too large to broadcast: sum the rows per (that key, tail values)
+            # first and join those sums, not the rows, to its effects. Exact,
+            # since an effect summed over a group is effect times row count.
             rows = with_prior(train.select(*keys, rating), tail_start - 1)
             joint_sums = ws.table(f"{name}_joint_sums", rows.groupBy(last, *tail).agg(
                 F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size)))
-            agg = sums_by(joint_sums, last)
-            grid.add(last, ws.table(f"{name}_{last}", agg.select(
-                last, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b"))))
             with_last = grid.join_effect(joint_sums, last, "_bl")
             with_last = with_last.select(*tail, "s", "n", *[
                 (F.col(f"_p{i}") + F.col("n") * F.col("_bl")[i]).alias(f"_p{i}") for i in range(size)])
             tail_sums = sums_by(with_last, *tail)
-        else:
-            rows = with_prior(train.select(*keys, rating), tail_start)
-            tail_sums = rows.groupBy(*tail).agg(
-                F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size))
         combos = ws.table(f"{name}_tail_sums", tail_sums)
         combos = combos.select(*tail, "s", "n", F.array(*[F.col(f"_p{i}") for i in range(size)]).alias("prior"))
         for t_index, key in enumerate(tail):

@@ -124,3 +124,17 @@ def test_saved_model_round_trip(spark, fitted, scratch):
     assert model.mu == pytest.approx(3.5) and model.lams == [1.0] and model.keys == KEYS[:3]
     for key in KEYS[:3]:
         assert effects_of(model, key, 0) == pytest.approx(effects_of(fitted, key, 1))
+
+
+def test_large_user_table_path_equals_broadcast_path(spark):
+    train = Preparation(spark, data_dir("sf0.001")).train
+    ws = Workspace(spark, "test-effects")
+    small = fx.fit_effect_grid(train, KEYS, [0.0, 3.0], ws, name="broadcast")
+    large = fx.fit_effect_grid(train, KEYS, [0.0, 3.0], ws, name="shuffled", broadcast_max_rows=0)
+    assert not any(large.small.values())
+    for index in (0, 1):
+        for key in KEYS:
+            a = effects_of(small, key, index)
+            b = effects_of(large, key, index)
+            assert a.keys() == b.keys()
+            assert all(math.isclose(a[k], b[k], abs_tol=1e-9) for k in a)
