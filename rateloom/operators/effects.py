@@ -12,13 +12,10 @@ Effects for several penalties are fitted together: every effect table
 holds an array with one value per penalty, so a whole penalty grid costs
 the same passes over the training rows as one fit. The first key needs
 only per-value sums (and yields mu), each further key one join and one
-aggregation. A trailing run of low-cardinality keys (genre, year) is fitted
-together from one small table of per-combination sums. When the key before
-that run is too large to broadcast (users, at scale), the training rows are
-first summed per (that key, tail values) and only those sums are joined to
-its effects, exact because an effect summed over a group of rows is the
-effect times the group's row count; the rows themselves are never shuffled
-to meet the large table.
+aggregation, and a trailing run of low-cardinality keys (genre, year) is
+fitted together from one small table of per-combination sums. Effect tables
+too large to broadcast (users, at scale) are joined before the broadcast
+ones, so the rows they shuffle carry only keys and the rating.
 """
 
 from __future__ import annotations
@@ -114,19 +111,18 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
         tail_start -= 1
 
     def with_prior(df: DataFrame, upto: int) -> DataFrame:
-        out = df.withColumn("_prior", zeros)
-        for i, k in enumerate(keys[:upto]):
-            out = grid.join_effect(out, k, f"_b{i}")
-            out = out.withColumn("_prior", _sum_array(F.col("_prior"), F.col(f"_b{i}"))).drop(f"_b{i}")
-        return out
+        """Rows plus the sum of their effects for the first ``upto`` keys.
+        Tables too large to broadcast are joined first, while the rows they
+        shuffle are still narrow; the effect arrays are added up last."""
+        out = with_effects(grid, df, ordered_for_join(grid, keys[:upto]))
+        prior = zeros
+        for k in keys[:upto]:
+            prior = _sum_array(prior, F.col(f"b_{k}"))
+        return out.withColumn("_prior", prior).drop(*[f"b_{k}" for k in keys[:upto]])
 
     def prior_of(prefix: str = "_p") -> Column:
         return F.array(*[F.col(f"{prefix}{i}") for i in range(size)])
 
-    def sums_by(df: DataFrame, *by: str) -> DataFrame:
-        return df.groupBy(*by).agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
-                                   *[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(size)])
-
     tail = keys[tail_start:]
     for j in range(1, tail_start):
         key = keys[j]
@@ -137,23 +133,9 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
             key, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b"))))
 
     if tail:
-        last = keys[tail_start - 1]
-        if grid.small[last]:
-            # The key before the tail broadcasts: one narrow pass over the rows.
-            rows = with_prior(train.select(*keys, rating), tail_start)
-            tail_sums = rows.groupBy(*tail).agg(
-                F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size))
-        else:
-            # Too large to broadcast: sum the rows per (that key, tail values)
-            # first and join those sums, not the rows, to its effects. Exact,
-            # since an effect summed over a group is effect times row count.
-            rows = with_prior(train.select(*keys, rating), tail_start - 1)
-            joint_sums = ws.table(f"{name}_joint_sums", rows.groupBy(last, *tail).agg(
-                F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size)))
-            with_last = grid.join_effect(joint_sums, last, "_bl")
-            with_last = with_last.select(*tail, "s", "n", *[
-                (F.col(f"_p{i}") + F.col("n") * F.col("_bl")[i]).alias(f"_p{i}") for i in range(size)])
-            tail_sums = sums_by(with_last, *tail)
+        rows = with_prior(train.select(*keys, rating), tail_start)
+        tail_sums = rows.groupBy(*tail).agg(
+            F.sum(rating).alias("s"), F.count("*").alias("n"), *_array_sums("_prior", size))
         combos = ws.table(f"{name}_tail_sums", tail_sums)
         combos = combos.select(*tail, "s", "n", F.array(*[F.col(f"_p{i}") for i in range(size)]).alias("prior"))
         for t_index, key in enumerate(tail):
@@ -171,11 +153,19 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
     return grid
 
 
+def ordered_for_join(grid: EffectGrid, keys: list[str]) -> list[str]:
+    """``keys`` with the tables that cannot be broadcast first."""
+    for k in keys:
+        if k not in grid.small:
+            grid.small[k] = is_small(grid.tables[k], grid.broadcast_max_rows)
+    return [k for k in keys if not grid.small[k]] + [k for k in keys if grid.small[k]]
+
+
 def with_effects(grid: EffectGrid, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``df`` plus one array column ``b_<key>`` per model key; NULL where the
     row's value has no fitted effect. NULL values match a NULL effect."""
     out = df
-    for key in keys or grid.keys:
+    for key in ordered_for_join(grid, keys or grid.keys):
         out = grid.join_effect(out, key, f"b_{key}")
     return out
 
