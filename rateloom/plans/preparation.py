@@ -22,6 +22,7 @@ from rateloom.operators.catalogue import enrich_ratings
 from rateloom.operators.feed import latest_rating_per_pair, valid_ratings
 from rateloom.operators.splits import clean_ratings, holdout_split, inner_split, leak_free_inner_split
 from rateloom.operators.staging import Workspace
+from rateloom.session import session_key
 from rateloom.sources.tables import read_table
 
 
@@ -54,7 +55,7 @@ def prepared(spark: SparkSession, base_dir: str) -> "Preparation":
     fp = _fingerprint(base_dir) if REUSE_PREPARED else None
     if fp is None:
         return Preparation(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir, fp)
+    key = (session_key(spark), base_dir, fp)
     if key not in _PREPARED:
         _PREPARED[key] = Preparation(spark, base_dir)
     return _PREPARED[key]

@@ -56,16 +56,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
-    key = sc.applicationId
+    key = session_key(spark)
     if key not in _LOCAL_ROOTS:
-        if not (sc.master or "").startswith("local"):
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="rateloom-")
-        sc.setCheckpointDir(_LOCAL_ROOTS[key])
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
 
 
+def session_key(spark: SparkSession) -> str:
+    """An identifier of the Spark application behind ``spark``."""
+    app = spark.conf.get("spark.app.id", None)
+    return app or f"session-{id(spark)}"
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/rateloom/{job}-{uuid.uuid4().hex[:12]}"
