@@ -4,6 +4,8 @@ Python reading of the same archives."""
 import io
 import zipfile
 
+import pytest
+
 from rateloom.sources import archives as arc
 
 
@@ -111,3 +113,48 @@ def test_read_line_files(spark, scratch):
                   for r in read_line_files(spark, scratch).collect())
     assert rows == [("r1.dat", 1, "1::10::4::1000\r"), ("r1.dat", 2, ""), ("r1.dat", 3, "2::11::3::2000"),
                     ("r2.dat", 1, "3::12::5::3000")]
+
+
+# Unicode White_Space characters, spelled out independently of the library.
+WHITE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+         + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def plain_snapshot(path):
+    """The shipped archives read and parsed with plain Python."""
+    import re
+
+    import pyarrow.parquet as pq
+    lines, ratings, catalogue = [], [], []
+    for row in pq.read_table(path).to_pylist():
+        lines += expected_lines(row["path"], row["content"])
+    for p, member, n, line in lines:
+        if member.endswith("ratings.dat"):
+            f = line.split("::")
+            if (len(f) == 4 and all(re.fullmatch(r"-?[0-9]+", f[i]) for i in (0, 1, 3))
+                    and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", f[2])):
+                ratings.append((p, int(f[0]), int(f[1]), float(f[2]), int(f[3])))
+        elif member.endswith("movies.dat"):
+            f = line.split("::", 2) + ["", ""]
+            ident = f[0].strip(WHITE)
+            if re.fullmatch(r"[0-9]+", ident):
+                catalogue.append((p, n, int(ident), f[1], f[2]))
+    first = {}
+    for p, n, item, title, genres in sorted(catalogue):
+        first.setdefault((p, item), (title, genres))
+    joined = [(p, u, i, r, t) + first.get((p, i), (None, None)) for p, u, i, r, t in ratings]
+    return lines, catalogue, joined
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shipped_archives_against_plain_reading(spark, scale):
+    from rateloom.plans import snapshots
+    from tests.oracle import data_dir
+    base = data_dir(scale)
+    lines, catalogue, joined = plain_snapshot(f"{base}/archives.parquet")
+    assert sorted(tuple(r) for r in snapshots.read_archive_members(spark, base).collect()) == sorted(lines)
+    assert sorted(tuple(r) for r in snapshots.load_archive_catalogue(spark, base).collect()) == sorted(catalogue)
+    def order(r):
+        return tuple((v is None, v) for v in r)
+    got = [tuple(r) for r in snapshots.load_archive_snapshot(spark, base).collect()]
+    assert sorted(got, key=order) == sorted(joined, key=order)
