@@ -161,8 +161,9 @@ def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     Per-item counts are combined map-side before one shuffle, so exact
     shares cost no more than a sketch would and need no error margin.
     """
-    counts = prepared(spark, base_dir).current.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c")).first()[0] or 0
+    current = prepared(spark, base_dir).current
+    counts = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("c"))
+    total = current.count()
     share = F.col("c") / F.lit(float(max(total, 1)))
     return counts.where(share >= HEAVY_HITTER_SHARE).select("item_id", share.alias("share"))
 
