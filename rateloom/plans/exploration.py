@@ -222,3 +222,14 @@ def mean_rating_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MEAN_RATING_PER_YEAR_SQL = with_ctes(CLEANED_SQL, """
 SELECT rating_year, count(*) AS n, avg(rating) AS mean_rating FROM cleaned_dev GROUP BY rating_year""")
+
+
+def mean_rating_per_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating and rows per release year of the cleaned dev rows (NULL is
+    a group of its own): whether older or newer titles are rated higher."""
+    return _cleaned_dev(spark, base_dir).groupBy("release_year").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+
+
+MEAN_RATING_PER_RELEASE_YEAR_SQL = with_ctes(CLEANED_SQL, """
+SELECT release_year, count(*) AS n, avg(rating) AS mean_rating FROM cleaned_dev GROUP BY release_year""")
