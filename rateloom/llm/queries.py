@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.llm import compression_classifier as quality
-from rateloom.llm import line_cleaning, permutation_index, retrieval_packing, token_files, url_filter, word_bpe
+from rateloom.llm import line_cleaning, ngram_join, permutation_index, retrieval_packing, token_files, url_filter, word_bpe
 from rateloom.llm.url_filter import Rule
 from rateloom.session import new_run_folder
 from rateloom.sources.tables import read_table
@@ -74,3 +74,8 @@ def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nearest neighbours of every twentieth vector id among all vectors."""
     vectors = read_table(spark, base_dir, "embeddings")
     return permutation_index.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, NEIGHBOURS)
+
+
+def link_similar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near copies: at least 85 % of the four-word sequences in common."""
+    return ngram_join.similar_documents(spark, read_table(spark, base_dir, "documents"), n=4, percent=85)
