@@ -6,13 +6,17 @@ from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.llm import compression_classifier as quality
-from rateloom.llm import line_cleaning, ngram_join, permutation_index, retrieval_packing, token_files, url_filter, word_bpe
+from rateloom.llm import (
+    line_cleaning, ngram_join, permutation_index, retrieval_packing, substring_dedup, token_files, url_filter, word_bpe)
 from rateloom.llm.url_filter import Rule
 from rateloom.session import new_run_folder
 from rateloom.sources.tables import read_table
@@ -79,3 +83,22 @@ def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_similar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near copies: at least 85 % of the four-word sequences in common."""
     return ngram_join.similar_documents(spark, read_table(spark, base_dir, "documents"), n=4, percent=85)
+
+
+def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that recur."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                left = substring_dedup.without_spans(text, spans)
+                removed = sum(s["end"] - s["start"] for s in spans)
+                rows.append((doc_id, len(left) + removed, removed, len(spans), hashlib.sha256(left).hexdigest()))
+            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()])], names)
+
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    spans = substring_dedup.repeated_spans(spark, documents, 400)
+    return spans.select("row.doc_id", "row.text", "spans").mapInArrow(
+        digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
