@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rateloom.llm import compression_classifier as quality
 from rateloom.llm import (
-    line_cleaning, ngram_join, permutation_index, retrieval_packing, substring_dedup, token_files, url_filter, word_bpe)
+    line_cleaning, line_dedup, ngram_join, permutation_index, retrieval_packing, substring_dedup, token_files, url_filter, word_bpe)
 from rateloom.llm.url_filter import Rule
 from rateloom.session import new_run_folder
 from rateloom.sources.tables import read_table
@@ -102,3 +102,9 @@ def remove_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     spans = substring_dedup.repeated_spans(spark, documents, 400)
     return spans.select("row.doc_id", "row.text", "spans").mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def remove_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one holds."""
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.delete_repeated_lines(spark, documents).select("row.doc_id", "n_removed", F.col("left").alias("text"))
