@@ -206,9 +206,10 @@ def without_spans(text: str | None, spans: list[dict]) -> bytes:
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with every repeated string of ``length`` bytes cut from ``text``.
+    """Every row of ``docs`` with what its text keeps without repeated strings.
 
-    All columns stay. A character of which a cut leaves only a part goes too.
+    Takes and returns what ``repeated_spans`` does, and ``left``, the text
+    outside the spans. A character of which a cut leaves only a part goes too.
     """
 
     @F.pandas_udf("string")
@@ -216,5 +217,5 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
         return pd.Series([without_spans(t, s).decode(errors="ignore") for t, s in zip(text, spans)], dtype=object)
 
     found = repeated_spans(spark, docs, length)
-    text = F.when(F.size("spans") > 0, cut(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
-    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    text = F.col("row.text")
+    return found.withColumn("left", F.when(F.size("spans") > 0, cut(text, F.col("spans"))).otherwise(text))
