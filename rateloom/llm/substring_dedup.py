@@ -157,7 +157,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int, hot_segmen
     # one copy of the text of every segment left, from the place where it stands first
     wanted = mixed.select("at.place", F.struct("key", "digest", "n", "different", "at.start", (F.col("windows") + length - 1).alias("size")).alias("segment"))
     wanted = materialise(spark, wanted.groupBy("place").agg(F.collect_list("segment").alias("segments")), "segments-wanted")
-    found = texts.join(wanted, "place").select(
+    # both tables joined to the texts grow with them, and their files' size understates
+    # them: a broadcast is ruled out
+    found = texts.join(wanted.hint("merge"), "place").select(
         F.expr("cast(text as binary)").alias("data"), F.explode("segments").alias("s")).select(
         "s.key", "s.digest", "s.n", "s.different", F.expr("substring(data, s.start + 1, s.size)").alias("text"))
     if totals[1] and totals[1] > hot_segments:
@@ -179,7 +181,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int, hot_segmen
         "place", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length - 1).alias("end")).alias("span"))
     covered = covered.groupBy("place").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     covered = materialise(spark, covered.select("place", _merged(F.col("spans")).alias("spans")), "repeats")
-    return placed.join(covered, "place", "left").select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    return placed.join(covered.hint("merge"), "place", "left").select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def _merged(spans):
