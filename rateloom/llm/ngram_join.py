@@ -101,18 +101,36 @@ class Blocking:
         return found if regular else np.append(found, mix(np.array([seed])))
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node up to the largest the least one it can reach over links ``a, b``."""
+    label = np.arange(max(a.max(), b.max()) + 1 if len(a) else 0)
+    while True:
+        least = label.copy()
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(least, a, low)
+        np.minimum.at(least, b, low)
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
 def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest node, and links of the others to it."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
+    """Distinct keys with a node of each, and links that join the nodes sharing keys.
+
+    No node has more than one link, however many keys it shares.
+    """
+    names, node = np.unique(nodes, return_inverse=True)
+    order = np.lexsort((node, keys))
+    keys, node = keys[order], node[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    least = np.repeat(nodes[first], np.diff(np.append(first, len(keys))))
-    links = np.unique(np.stack([nodes, least], 1)[nodes != least], axis=0)
-    return keys[first], nodes[first], links[:, 0], links[:, 1]
+    label = _joined(node, np.repeat(node[first], np.diff(np.append(first, len(keys)))))
+    moved = np.flatnonzero(label != np.arange(len(label)))
+    return keys[first], names[node[first]], names[moved], names[label[moved]]
 
 
 def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataFrame:
-    """Links between documents that share a key.
+    """Links that join the documents sharing a key, directly or through others.
 
     Each batch sends one row for a distinct key, so that a key held by many
     documents is no larger than others; the rows travel packed.
@@ -196,47 +214,40 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    candidates = _candidate_links(docs, n, percent, parts)
-    groups = connected_components(spark, candidates)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("n_blocks"))
-    groups = groups.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), "component", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").cast("int").alias("block"))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [ngram_set(t, n) for t in texts_of(batch.column("text"))]
-            grouped = batch.column("component").is_valid().to_pylist()
-            digests = [(int(mix(s).sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mix(~s)).view(np.int64))) if g else (None, None)
-                       for s, g in zip(sets, grouped)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("component"), batch.column("n_blocks"), batch.column("block"),
-                 pa.array([len(s) for s in sets], pa.int64()), *(pa.array(d, pa.int64()) for d in zip(*digests)),
-                 pa.array([s.tobytes() if g else None for s, g in zip(sets, grouped)], pa.binary())],
-                ["doc_id", "component", "n_blocks", "block", "n_shingles", "digest_a", "digest_b", "grams"])
-
-    described = materialise(spark, docs.join(groups, "doc_id", "left").select("doc_id", "text", "component", "n_blocks", "block").mapInArrow(
-        describe, "doc_id long, component long, n_blocks int, block int, n_shingles long, digest_a long, digest_b long, grams binary"), "ngram-sets")
-    grouped = described.where("component IS NOT NULL")
-    same = ["component", "digest_a", "digest_b", "n_shingles"]
-    kept = materialise(spark, grouped.groupBy(*same).agg(F.min("doc_id").alias("kept")), "ngram-distinct")
-    single = grouped.join(kept.select(F.col("kept").alias("doc_id")), "doc_id", "left_semi")
+    groups = connected_components(spark, _candidate_links(docs, n, percent, parts))
+    # of identical texts in a group one is compared, however many there are
+    texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    groups = materialise(spark, groups.join(texts, groups["node"] == texts["doc_id"]).select("doc_id", "component", "hash", "size"), "ngram-groups")
+    same = ["component", "hash", "size"]
+    kept = materialise(spark, groups.groupBy(*same).agg(F.min("doc_id").alias("kept")), "ngram-distinct")
+    blocks = kept.groupBy("component").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("n_blocks"), F.count("*").alias("n")).where("n > 1")
 
     # a task for each two row blocks of a group; most groups are a single block
-    pairs = single.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "grams")
+    single = kept.join(blocks, "component").select(
+        F.col("kept").alias("doc_id"), "component", F.pmod(F.xxhash64("kept"), "n_blocks").cast("int").alias("block"),
+        F.sequence(F.lit(0), F.col("n_blocks") - 1).alias("others"))
+    # the groups grow with the documents and files understate them: no broadcast
+    pairs = docs.join(materialise(spark, single, "ngram-blocks").hint("merge"), "doc_id").withColumn("other", F.explode("others")).select(
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "text")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["component", "i", "j"]):
             if group.num_rows < 2:
                 continue
             ids = group.column("doc_id").to_numpy()
-            label = linked_rows([np.frombuffer(g, np.uint64) for g in group.column("grams").to_pylist()], percent)
+            label = linked_rows([ngram_set(t, n) for t in texts_of(group.column("text"))], percent)
             moved = label != np.arange(len(label))
             if moved.any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(ngram_set(t, n)) for t in texts_of(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_shingles"])
+
     links = pairs.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(multiply, "a long, b long")
-    copies = grouped.select("doc_id", *same).join(kept, same).select(F.col("doc_id").alias("a"), F.col("kept").alias("b"))
+    copies = groups.join(kept, same).select(F.col("doc_id").alias("a"), F.col("kept").alias("b"))
     components = connected_components(spark, links.unionByName(copies))
-    return described.select("doc_id", "n_shingles").join(components, described["doc_id"] == components["node"], "left").select(
+    sizes = docs.mapInArrow(count, "doc_id long, n_shingles long")
+    return sizes.join(components, sizes["doc_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
