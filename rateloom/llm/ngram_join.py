@@ -30,6 +30,7 @@ from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 
 ROWS = 1024  # documents in a row block, about
 COLUMNS = 4096  # n-grams in a column block of the product
+PARTS = 4  # parts of the keys that a task goes through
 EXACT_BLOCKS = 3  # up to so many differences, keys span all blocks but as many
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -126,7 +127,7 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     label = _joined(node, np.repeat(node[first], np.diff(np.append(first, len(keys)))))
     moved = np.flatnonzero(label != np.arange(len(label)))
-    return keys[first], names[node[first]], names[moved], names[label[moved]]
+    return keys[first], names[label[node[first]]], names[moved], names[label[moved]]
 
 
 def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataFrame:
@@ -157,21 +158,27 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataF
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
+        found = []
         for batch in batches:
             for part, keys, nodes in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 if part < 0:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(np.frombuffer(nodes, np.int64))], ["a", "b"])
+                    found.append((np.frombuffer(keys, np.int64), np.frombuffer(nodes, np.int64)))
                 else:
                     held.setdefault(part, []).append((np.frombuffer(keys, np.uint64), np.frombuffer(nodes, np.int64)))
         while held:
             _, rows = held.popitem()
-            _, _, a, b = _stars(*(np.concatenate(c) for c in zip(*rows)))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            found.append(_stars(*(np.concatenate(c) for c in zip(*rows)))[2:])
+        if found:  # documents that share keys of several parts need one link
+            names, node = np.unique(np.concatenate([np.concatenate(f) for f in zip(*found)]), return_inverse=True)
+            label = _joined(*np.split(node, 2))
+            moved = np.flatnonzero(label != np.arange(len(label)))
+            yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[label[moved]])], ["a", "b"])
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, packed)
     # links within a batch have no partner elsewhere: spread them
-    target = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.abs(F.xxhash64("keys") % parts))
-    return dealt.repartition(parts, target).mapInArrow(link, "a long, b long").distinct()
+    tasks = -(-parts // PARTS)
+    target = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.abs(F.xxhash64("keys"))) % tasks
+    return dealt.repartition(tasks, target).mapInArrow(link, "a long, b long").distinct()
 
 
 def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
