@@ -133,6 +133,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
         return pd.Series([one(t, g) for t, g in zip(text, lines)], dtype=object)
 
     text = F.col("row.text")
-    return placed.join(repeated, "place", "left").select(
+    # as many rows as documents, which their files understate: no broadcast
+    return placed.join(repeated.hint("merge"), "place", "left").select(
         "row", F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"),
         F.when(F.col("lines").isNull(), text).otherwise(remaining(F.coalesce(text, F.lit("")), F.coalesce("lines", F.array().cast("array<int>")))).alias("left"))

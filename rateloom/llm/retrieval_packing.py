@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateloom.llm.batches import materialise
 from rateloom.llm.hashing import mix
-from rateloom.llm.tokens import SpacePrefixEncoder
+from rateloom.llm.tokens import ByteEncoder, encoder
 
 WINDOW = 2048
 SHARD_TOKENS = 4_000_000  # a shard closes once it holds as many tokens
@@ -144,8 +144,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, end = SpacePrefixEncoder(tokenizer), np.array([end_id], "<u4")
-        narrow = max(coder.cache.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
+        coder, end = encoder(ByteEncoder, tokenizer), np.array([end_id], "<u4")
+        narrow = max(coder.size, end_id + 1) <= 1 << 16
         rank = mix(np.arange(1 << 17, dtype=np.uint64)) >> np.uint64(1)
         for batch in batches:
             packed, near = [], []

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateloom.llm import elias_fano
-from rateloom.llm.tokens import WordEncoder
+from rateloom.llm.tokens import WordEncoder, encoder
 
 BLOCKS = "shard int, start long, n_ids long, id_bytes int, ids binary, boundaries binary, doc_ids array<long>"
 BLOCK_IDS = 1 << 21  # a block closes once it holds as many ids
@@ -53,8 +53,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordEncoder(tokenizer)
-        id_bytes = 2 if max(coder.cache.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        coder = encoder(WordEncoder, tokenizer)
+        id_bytes = 2 if max(coder.size, end_id + 1) <= 1 << 16 else 4
         shard, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         packed, doc_ids, held = [], [], 0
         for batch in batches:

@@ -1,76 +1,96 @@
-"""Token ids of whole texts, as packed little-endian unsigned 32-bit integers.
+"""Token ids of whole texts under vocabulary files of the tokenizers library.
 
-Both encoders cut a text where no token can cross, and remember the ids of
-each piece: most of a corpus is made of words seen before.
+Encoders return ids as packed little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, filterfalse
+from struct import pack
 
-import numpy as np
-
-# Entries a worker remembers; beyond that it starts anew.
+# Entries a worker remembers of each age; the older ones are then forgotten.
 REMEMBERED_PIECES = 600_000
+TEXTS = 256  # texts cut at once
 
 
-class PieceCache(dict):
-    """Piece of text -> packed ids, by a tokenizer file of the tokenizers library."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not yet known, all in one call."""
-        new = list(pieces.difference(self))
-        if len(self) + len(new) > REMEMBERED_PIECES:
-            self.clear()
-            new = list(pieces)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, "<u4").tobytes()
-
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte value.
 
-# Two white-space characters in a row, white space at either end, or
-# characters on which notions of white space differ.
-_IRREGULAR = re.compile(r"\s\s|^\s|\s$|[\x1c-\x1f\x85᠎​﻿]")
+    Visible Latin-1 characters stand for themselves; the others take the
+    code points from 256 on, in ascending order.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
-class SpacePrefixEncoder:
-    """Ids under a byte-level vocabulary whose tokens may begin with one space.
+class ByteEncoder:
+    """Ids under a byte-level vocabulary that numbers its tokens by merge rank."""
 
-    A single space between two other characters always begins a new token,
-    so the pieces are the words with the space before them.
-    """
+    # contractions, words, numbers and marks with the space before them, white space
+    WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str):
-        self.cache = PieceCache(path)
+        import tiktoken
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        split = [None if _IRREGULAR.search(t) else t.replace(" ", "\n ").split("\n ") for t in texts]
-        # a line break followed by a space is irregular, so only real spaces were cut
-        pieces = [p and [p[0], *(" " + w for w in p[1:])] for p in split]
-        self.cache.learn({w for p in pieces if p for w in p})
-        get = self.cache.__getitem__
-        return [self.cache.encode(t) if p is None else b"".join(map(get, p)) for t, p in zip(texts, pieces)]
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.size = len(ranks) + len(special)
+        self.coder = tiktoken.Encoding(path, pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        for text in texts:
+            yield self.coder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class WordEncoder:
-    """Ids under a vocabulary that drops white space and marks word ends."""
+    """Ids under a vocabulary that drops white space and marks word ends.
+
+    No token crosses white space, and most of a corpus is made of words seen
+    before, so their ids are remembered.
+    """
 
     def __init__(self, path: str):
-        self.cache = PieceCache(path)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        self.cache.learn({w for p in pieces for w in p})
-        get = self.cache.__getitem__
-        return [b"".join(map(get, p)) for p in pieces]
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.size = self.tokenizer.get_vocab_size()
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        new = []
+        for piece in pieces:
+            found = self.older.get(piece)
+            if found is None:
+                new.append(piece)
+            else:
+                self.known[piece] = found
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            self.known[piece] = pack(f"<{len(ids)}I", *ids)
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), TEXTS):
+            pieces = [t.replace("\n", " ").split(" ") for t in texts[at:at + TEXTS]]
+            if len(self.known) > REMEMBERED_PIECES:
+                self.known, self.older = {}, self.known
+            self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(pieces))))
+            for some in pieces:
+                yield b"".join(map(self.known.__getitem__, some))
+
+
+@lru_cache(maxsize=1)
+def encoder(kind: type, path: str):
+    """The encoder of a file; a worker keeps it, and what it remembers, between tasks."""
+    return kind(path)

@@ -13,6 +13,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +23,12 @@ from tokenizers import Regex
 from tokenizers.normalizers import NFC, Lowercase, Sequence
 from tokenizers.pre_tokenizers import Split
 
-from rateloom.llm.tokens import REMEMBERED_PIECES
+from rateloom.llm.tokens import REMEMBERED_PIECES, byte_characters
 
 NO_MERGE = 1 << 60
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte value.
-
-    Visible Latin-1 characters stand for themselves; the others take the
-    code points from 256 on, in ascending order.
-    """
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(b if b in visible else next(others)) for b in range(256)]
-
-
 class WordBpe:
     """Encoder and decoder for one vocabulary file."""
 
@@ -128,6 +118,12 @@ class WordBpe:
         return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[0]])
 
 
+@lru_cache(maxsize=1)
+def word_bpe(path: str) -> WordBpe:
+    """The coder of a file; a worker keeps it, and what it remembers, between tasks."""
+    return WordBpe(path)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Digests of the token ids and of the decoded text of every document.
 
@@ -139,7 +135,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordBpe(vocabulary)
+        coder = word_bpe(vocabulary)
         for batch in batches:
             counts, ids, texts = [], [], []
             for text in batch.column("text").to_pylist():
