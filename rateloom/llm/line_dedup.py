@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import long_array, materialise, texts_of
+from rateloom.llm.batches import long_array, materialise, slices, texts_of
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LINES = "place long, doc_id long, at int, line int, id_a long, id_b long, needed int"
@@ -36,7 +36,7 @@ def _number_lines(min_words: int):
         ``at`` counts these lines, ``line`` all of them; ``needed`` is how
         many lines from here on hold ``min_words`` words, null if too few follow.
         """
-        for batch in batches:
+        for batch in slices(batches, 1024):
             rows = []
             for place, doc_id, text in zip(long_array(batch, "place"), batch.column("doc_id").to_pylist(), texts_of(batch.column("text"))):
                 lines = [(i, line, n) for i, line in enumerate(text.split(b"\n")) if (n := len(WORD.findall(line)))]

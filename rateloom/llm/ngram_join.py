@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import long_array, materialise, sorted_groups, texts_of
+from rateloom.llm.batches import long_array, materialise, slices, sorted_groups, texts_of
 from rateloom.llm.components import connected_components
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 
 ROWS = 1024  # documents in a row block, about
 COLUMNS = 4096  # n-grams in a column block of the product
+KEYED = 2048  # documents whose keys are held at once
 PARTS = 4  # parts of the keys that a task goes through
 EXACT_BLOCKS = 3  # up to so many differences, keys span all blocks but as many
 LOWER = np.arange(256, dtype=np.uint8)
@@ -140,10 +141,10 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataF
     packed = "part int, keys binary, nodes binary"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, KEYED):
             ids = long_array(batch, "doc_id")
-            found = [ngram_set(t, n) for t in texts_of(batch.column("text"))]
-            lists = [blocking.keys(g) if len(g) else g for g in found]
+            grams = (ngram_set(t, n) for t in texts_of(batch.column("text")))
+            lists = [blocking.keys(g) if len(g) else g for g in grams]
             if not sum(map(len, lists)):
                 continue
             keys, nodes, a, b = _stars(np.concatenate(lists), np.repeat(ids, [len(x) for x in lists]))

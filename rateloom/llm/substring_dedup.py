@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import long_array, materialise, sorted_groups, texts_of
+from rateloom.llm.batches import long_array, materialise, slices, sorted_groups, texts_of
 from rateloom.llm.hashing import INVERSE, mix, powers, prefix_sums, range_hashes
 from rateloom.llm.run_length_index import RunLengthIndex
 
@@ -70,7 +70,7 @@ def segments_of(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1024):
             found = [segments_of(t, length) for t in texts_of(batch.column("text"))]
             place = np.repeat(long_array(batch, "place"), [len(f[0]) for f in found])
             columns = [np.concatenate(c) for c in zip(*found)]
