@@ -38,13 +38,17 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("input_dir")
     parser.add_argument("--out")
+    parser.add_argument("--work-dir", help="folder in which a streaming or ingest job keeps its progress")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
     from rateloom.session import build_session
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.input_dir)
+    job = jobs[args.job]
+    if args.work_dir and "work_dir" not in job.__code__.co_varnames[:job.__code__.co_argcount]:
+        parser.error(f"{args.job} keeps no progress")
+    result = job(spark, args.input_dir, *([args.work_dir] if args.work_dir else []))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -20,6 +20,7 @@ ones, so the rows they shuffle carry only keys and the rating.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -101,7 +102,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
     sums = ws.table(f"{name}_{first}_sums", train.groupBy(first).agg(
         F.sum(rating).alias("s"), F.count("*").alias("n")))
     tot = sums.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
-    mu = float(tot["s"]) / float(tot["n"])
+    mu = float(tot["s"]) / float(tot["n"]) if tot["n"] else math.nan  # no rows, no mean
     grid = EffectGrid(mu=mu, lams=lams, keys=list(keys), broadcast_max_rows=broadcast_max_rows)
     grid.add(first, ws.table(f"{name}_{first}", sums.select(
         first, "n", _effects(F.col("s"), F.col("n"), zeros, mu, lams).alias("b"))))
@@ -181,17 +182,6 @@ def prediction(grid: EffectGrid, keys: list[str], index: int = 0, unseen: str =
     return pred
 
 
-def predictions(grid: EffectGrid, keys: list[str], unseen: str = "zero") -> Column:
-    """Predictions for every penalty of the grid, as an array."""
-    pred = F.transform(_lam_array(grid.lams), lambda lam: F.lit(grid.mu))
-    for key in keys:
-        b = F.col(f"b_{key}")
-        if unseen == "zero":
-            b = F.coalesce(b, F.array(*[F.lit(0.0) for _ in grid.lams]))
-        pred = _sum_array(pred, b)
-    return pred
-
-
 def rmse(actual: Column, predicted: Column) -> Column:
     """Root mean squared error as an aggregate; NULL when any prediction is
     NULL (a model that cannot score every row has no error)."""

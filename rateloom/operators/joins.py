@@ -2,36 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every executor.
-# Item and genre tables stay far below it; user tables grow with the data
-# and fall back to a shuffle join, where adaptive execution splits the
-# partitions of hot keys.
+# Largest lookup table that is shipped whole to every executor: its rows and
+# an estimate of their bytes in memory. Tables beyond either are joined by a
+# shuffle, where adaptive execution splits the partitions of hot keys.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` is within both bounds (one counting job).
 
-    The count is one extra job; on a table that was just written it reads
-    only file footers.
+    Texts are measured, arrays counted at eight bytes an element, and every
+    other column taken at eight bytes.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (one counting job)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.lit(8 * len(df.columns))
+    for field in df.schema:
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif kind == "array":
+            size = size + 8 * F.coalesce(F.size(field.name), F.lit(0))
+    found = df.agg(F.count("*").alias("rows"), F.sum(size.cast("long")).alias("bytes")).first()
+    return found["rows"] <= max_rows and (found["bytes"] or 0) <= BROADCAST_MAX_BYTES
 
 
 def lookup(left: DataFrame, table: DataFrame, keys: list[str], how: str = "left",

@@ -23,6 +23,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateloom.operators.staging import Workspace
+
 QUARTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # Hex digits of the digest used per refinement level: 16**3 = 4096 groups
@@ -137,6 +139,8 @@ def stratified_sample(df: DataFrame, key: Column, salt: str, p, rating: str = "r
     values: dict[float, int] = {}
     for r in summary:
         values[r[rating]] = values.get(r[rating], 0) + r["c"]
+    if not summary:
+        return df.withColumns({"stratum": F.lit(None).cast("int"), "sampled": F.lit(False)})
     breaks = quantile_breaks(values)
     level1: dict[int, dict[str, int]] = {}
     for r in summary:
@@ -170,19 +174,20 @@ def stratified_sample(df: DataFrame, key: Column, salt: str, p, rating: str = "r
     return exact.unionByName(decided).drop("_pre")
 
 
-def warm_holdout(df: DataFrame, keys=("user_id", "item_id"), flag: str = "sampled") -> DataFrame:
+def warm_holdout(df: DataFrame, ws: Workspace, keys=("user_id", "item_id"), flag: str = "sampled") -> DataFrame:
     """``df`` plus ``held``: a sampled row stays held out only if every one of
     its ``keys`` also occurs in some unsampled row.
 
     Coverage is tested once against the unsampled rows, before any row
     moves back, so no row is lost and no held-out key is unseen. The keys of
-    the unsampled rows are deduplicated map-side; adaptive execution turns
-    the joins into broadcasts when those key sets prove small.
+    the unsampled rows are written to ``ws`` first: read back, they are
+    shuffled for the join like the rows, and adaptive execution can split a
+    hot key.
     """
     rest = df.where(~F.col(flag))
     held = df.where(F.col(flag))
     for k in keys:
-        warm = rest.select(k).distinct().withColumn(f"_warm_{k}", F.lit(True))
+        warm = ws.table(ws.unique(f"warm_{k}"), rest.select(k).distinct()).withColumn(f"_warm_{k}", F.lit(True))
         held = held.join(warm, k, "left")
     stays = F.lit(True)
     for k in keys:

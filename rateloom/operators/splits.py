@@ -31,7 +31,7 @@ def holdout_split(enriched: DataFrame, ws: Workspace, rate=OUTER_RATE, salt: str
     whose user or item occurs in no unsampled row: those return to 'dev'.
     """
     sample = ws.table("outer_sample", stratified_sample(enriched, pair_key(), salt, rate))
-    repaired = warm_holdout(sample)
+    repaired = warm_holdout(sample, ws)
     return repaired.withColumn("split", F.when(F.col("held"), "validation").otherwise("dev")).drop("held")
 
 
@@ -56,7 +56,7 @@ def role_split(rows: DataFrame, key: Column, ws: Workspace, name: str,
                rate=INNER_RATE, salt: str = INNER_SALT) -> DataFrame:
     """``rows`` plus ``role``: a 25% stratified, warm-repaired sample is 'test'."""
     sample = ws.table(name, stratified_sample(rows, key, salt, rate))
-    repaired = warm_holdout(sample)
+    repaired = warm_holdout(sample, ws)
     return (repaired.withColumn("role", F.when(F.col("held"), "test").otherwise("train"))
             .drop("held", "sampled", "stratum"))
 

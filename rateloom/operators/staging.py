@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rateloom.session import new_run_folder
 
@@ -43,11 +42,8 @@ class Workspace:
     def table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back."""
         path = self.write(name, df, partition_by)
-        back = self.spark.read.parquet(path)
-        if partition_by:
-            # partition columns come back last and with inferred types
-            back = back.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
-        return back
+        # the schema keeps the type of partition columns and lets an empty table be read
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

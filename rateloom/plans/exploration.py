@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateloom.functions.time import utc_year
 from rateloom.operators import profiling as prof
+from rateloom.operators.splits import CLEANED_COLUMNS
 from rateloom.plans.preparation import CLEANED_SQL, SPLIT_SQL, prepared, with_ctes
 
 DEV_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]
@@ -64,6 +66,29 @@ SELECT CAST(row_number() OVER (ORDER BY user_id, item_id) AS INTEGER) AS rn, *
 FROM dev ORDER BY user_id, item_id LIMIT 12""")
 
 
+def preview_cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first six cleaned dev rows, in the order of each item's genre list."""
+    # every rating gives at least one cleaned row, so six ratings are enough
+    dev = prepared(spark, base_dir).dev.orderBy("user_id", "item_id").limit(6)
+    rows = dev.select("user_id", "item_id", "rating", utc_year(F.col("ts")).alias("rating_year"),
+                      F.col("clean_title").alias("title"), "release_year", F.posexplode_outer("genre_list").alias("pos", "genre"))
+    out = prof.top_k(rows, 6, [F.col("user_id"), F.col("item_id"), F.col("pos")], name="rn")
+    return out.select(F.col("rn").cast("int"), *CLEANED_COLUMNS)
+
+
+def table_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column names, types and row counts of dev before and after cleaning."""
+    prep = prepared(spark, base_dir)
+    tables = {"dev": prep.dev.select(*DEV_COLUMNS), "cleaned": prep.cleaned_dev.select(*CLEANED_COLUMNS)}
+    out = None
+    for name, table in tables.items():
+        columns = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("name"), F.lit(kind).alias("type"))
+                            for i, (c, kind) in enumerate(table.dtypes)])
+        rows = table.agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), F.inline(columns), "rows")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _cleaned_dev(spark, base_dir) -> DataFrame:
     return prepared(spark, base_dir).cleaned_dev
 

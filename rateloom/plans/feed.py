@@ -3,7 +3,7 @@ of arrival, activity and popularity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.time import epoch_seconds
@@ -200,3 +200,49 @@ SELECT item_id, share FROM (
   SELECT item_id, count(*) / (SELECT count(*) FROM current_ratings) AS share
   FROM current_ratings GROUP BY item_id)
 WHERE share >= 0.01""")
+
+
+def rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a user who rates an item again goes from one rating to another."""
+    order = Window.partitionBy("user_id", "item_id").orderBy("ts", "received_at", "rating")
+    events = feed.dedupe_ratings(prepared(spark, base_dir).valid)
+    changes = events.select(F.lag("rating").over(order).alias("from_rating"), F.col("rating").alias("to_rating"))
+    return changes.where(F.col("from_rating").isNotNull()).groupBy("from_rating", "to_rating").agg(F.count("*").alias("n"))
+
+
+RATING_CHANGES_SQL = with_ctes(VALID_SQL + """,
+events AS (SELECT user_id, item_id, rating, ts, min(received_at) AS received_at FROM valid GROUP BY ALL),
+changes AS (
+  SELECT lag(rating) OVER (PARTITION BY user_id, item_id ORDER BY ts, received_at, rating) AS from_rating, rating AS to_rating
+  FROM events)""", """
+SELECT from_rating, to_rating, count(*) AS n FROM changes WHERE from_rating IS NOT NULL GROUP BY ALL""")
+
+
+def items_rated_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item pairs that at least one percent of all users rated both of.
+
+    Only items with that many raters can be in such a pair. Their number is
+    at most a hundred times the ratings of an average user, and so is what a
+    very active user adds to the join.
+    """
+    prep = prepared(spark, base_dir)
+    current = prep.current.select("user_id", "item_id")
+    users = current.select("user_id").distinct().count()
+    raters = current.groupBy("item_id").agg(F.count("*").alias("raters")).where(100 * F.col("raters") >= users)
+    raters = prep.ws.table(prep.ws.unique("common_items"), raters)
+    common = prep.ws.table(prep.ws.unique("common_ratings"), current.join(raters, "item_id"))
+    other = common.select("user_id", F.col("item_id").alias("other_item_id"), F.col("raters").alias("other_raters"))
+    pairs = (common.join(other, "user_id").where("item_id <> other_item_id")
+             .groupBy("item_id", "other_item_id", "raters", "other_raters").agg(F.count("*").alias("n")).where(100 * F.col("n") >= users))
+    return pairs.select("item_id", "other_item_id", "n", (F.col("n") / F.col("raters")).alias("share"),
+                        (F.col("n") * F.lit(float(users)) / (F.col("raters").cast("double") * F.col("other_raters"))).alias("lift"))
+
+
+ITEMS_RATED_TOGETHER_SQL = with_ctes(CURRENT_SQL + """,
+raters AS (SELECT item_id, count(*) AS r FROM current_ratings GROUP BY 1),
+users AS (SELECT count(DISTINCT user_id) AS u FROM current_ratings)""", """
+SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n, count(*) / any_value(x.r) AS share,
+       count(*) * any_value(u)::DOUBLE / (any_value(x.r)::DOUBLE * any_value(y.r)) AS lift
+FROM current_ratings a JOIN current_ratings b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+JOIN raters x ON x.item_id = a.item_id JOIN raters y ON y.item_id = b.item_id CROSS JOIN users
+GROUP BY 1, 2 HAVING 100 * count(*) >= any_value(u)""")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.operators import feed
-from rateloom.operators.joins import BROADCAST_MAX_ROWS
+from rateloom.operators.joins import is_small
 from rateloom.operators.staging import Workspace
 from rateloom.plans.catalogue import GENRE_TOKENS_SQL
 from rateloom.operators.effects import load_grid
@@ -116,7 +116,7 @@ def ingest_lines(lines: DataFrame, stored: DataFrame, store: RatingStore,
     known = stored.select(*EVENT_KEY).unionByName(store.appended().select(*EVENT_KEY))
     if span["lo"] is not None:
         known = known.where(F.col("ts").between(span["lo"], span["hi"]))
-    if good.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+    if is_small(good):
         known = known.join(F.broadcast(good), EVENT_KEY, "left_semi")
     new = good.join(known, EVENT_KEY, "left_anti")
     store_ws.write(f"appended/run={run}", new)
@@ -126,12 +126,17 @@ def ingest_lines(lines: DataFrame, stored: DataFrame, store: RatingStore,
     return store.appended().where(F.col("run") == run).drop("run")
 
 
-def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the good ratings of the delivered text files to a new store,
-    once each, and return what was appended."""
-    store = RatingStore(spark, Workspace(spark, "rating_store").root)
+def ingest_rating_files(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the good ratings of the delivered text files to a store, once
+    each, and return all that the store has appended.
+
+    The store is kept in ``work_dir``, a new folder by default. Files that an
+    earlier run has finished are not parsed again.
+    """
+    store = RatingStore(spark, Workspace(spark, "rating_store", work_dir).root)
     stored = feed.valid_ratings(read_table(spark, base_dir, "ratings"))
-    ingest_lines(read_table(spark, base_dir, "rating_lines"), stored, store)
+    lines = read_table(spark, base_dir, "rating_lines").join(store.ingested_files().select("file").distinct(), "file", "left_anti")
+    ingest_lines(lines, stored, store)
     return store.appended().drop("run")
 
 

@@ -62,7 +62,9 @@ class Modelling:
                 for j in range(len(MODEL_KEYS) + 1)]
         aggs += [fx.rmse(F.col("rating"), fx.prediction(g, REGULARIZED_KEYS, self.index(lam), "zero"))
                  .alias(f"reg{k}") for k, lam in enumerate(LAMBDA_GRID)]
-        return self.ws.table("errors", scored.groupBy("role").agg(*aggs))
+        # a role without rows still has its errors, all NULL
+        roles = self.prep.spark.createDataFrame([("test",), ("validation",)], "role string")
+        return self.ws.table("errors", roles.join(scored.groupBy("role").agg(*aggs), "role", "left"))
 
     def error(self, role: str, column: str) -> DataFrame:
         return self.summary.where(F.col("role") == role).select(F.col(column).alias("rmse"))

@@ -26,7 +26,8 @@ def load_archive_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _member_lines(spark, base_dir, ws)
     ratings = ws.table("ratings", arc.snapshot_ratings(lines))
     catalogue = ws.table("catalogue", arc.snapshot_catalogue(lines))
-    return arc.join_snapshot(ratings, catalogue)
+    # written, so that the join shuffles it like the ratings and can split a hot item
+    return arc.join_snapshot(ratings, ws.table("first_lines", arc.first_lines(catalogue)))
 
 
 def load_archive_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,8 +66,9 @@ def holdout_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     split = prepared(spark, base_dir).split
     dev = split.where(F.col("split") == "dev")
     val = split.where(F.col("split") == "validation")
-    users = dev.select("user_id").distinct().withColumn("_u", F.lit(True))
-    items = dev.select("item_id").distinct().withColumn("_i", F.lit(True))
+    ws = prepared(spark, base_dir).ws
+    users = ws.table(ws.unique("dev_users"), dev.select("user_id").distinct()).withColumn("_u", F.lit(True))
+    items = ws.table(ws.unique("dev_items"), dev.select("item_id").distinct()).withColumn("_i", F.lit(True))
     cold = (val.join(users, "user_id", "left").join(items, "item_id", "left")
             .agg(F.count(F.lit(1)).alias("validation_rows"),
                  F.count_if(F.col("_u").isNull()).alias("cold_users"),

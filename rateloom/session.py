@@ -19,7 +19,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "rateloom",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create or return a session with the settings the jobs assume.
 
     Adaptive execution is on so that Spark coalesces small shuffle
@@ -28,7 +28,6 @@ def build_session(master: str = "local[*]", app_name: str = "rateloom",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -40,6 +39,10 @@ def build_session(master: str = "local[*]", app_name: str = "rateloom",
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions:  # a cluster keeps the number it is set up with
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

@@ -130,11 +130,15 @@ def snapshot_catalogue(lines: DataFrame) -> DataFrame:
     return out.where(F.col("item_id").isNotNull())
 
 
-def join_snapshot(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Ratings with the title and genres of the same archive's first catalogue
-    line for their item (NULL when there is none); archives never mix."""
-    first = catalogue.groupBy("path", "item_id").agg(
+def first_lines(catalogue: DataFrame) -> DataFrame:
+    """The first catalogue line of every item in each archive."""
+    return catalogue.groupBy("path", "item_id").agg(
         F.min(F.struct("line_no", "title", "genres")).alias("w")).select(
         "path", "item_id", F.col("w.title").alias("title"), F.col("w.genres").alias("genres"))
+
+
+def join_snapshot(ratings: DataFrame, first: DataFrame) -> DataFrame:
+    """Ratings with the title and genres that ``first`` (see :func:`first_lines`)
+    has in the same archive for their item, NULL when there are none."""
     return ratings.join(first, ["path", "item_id"], "left").select(
         "path", "user_id", "item_id", "rating", "ts", "title", "genres")

@@ -64,7 +64,7 @@ def test_member_lines_match_plain_reading(spark):
 
 def test_snapshot_join_per_archive(spark):
     lines = arc.read_archive_members(archives_df(spark))
-    joined = arc.join_snapshot(arc.snapshot_ratings(lines), arc.snapshot_catalogue(lines))
+    joined = arc.join_snapshot(arc.snapshot_ratings(lines), arc.first_lines(arc.snapshot_catalogue(lines)))
     rows = sorted((r["path"], r["user_id"], r["item_id"], r["rating"], r["title"], r["genres"])
                   for r in joined.collect())
     assert rows == [

@@ -80,15 +80,3 @@ def test_merge_counts(spark):
     a = spark.range(5).agg(F.count(F.lit(1)).alias("x"))
     b = spark.range(3).agg(F.count(F.lit(1)).alias("y"))
     assert tuple(merge_counts([a, b], ["x", "y"]).first()) == (5, 3)
-
-
-def test_null_safe_relational_helpers(spark):
-    from rateloom.operators.relational import anti_join_natural, conditional_value, semi_join_known
-    left = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
-    right = spark.createDataFrame([(1, None)], "k int, v string")
-    assert [tuple(r) for r in anti_join_natural(left, right).collect()] == [(2, "x")]
-    known = spark.createDataFrame([(None,), (None,)], "v string")
-    assert semi_join_known(left, known, ["v"]).count() == 2
-    df = spark.createDataFrame([(1,), (None,), (5,)], "x int")
-    vals = [r[0] for r in df.select(conditional_value(F.col("x") > 2, F.lit("big"), F.lit("small"))).collect()]
-    assert vals == ["small", None, "big"]

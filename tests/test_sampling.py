@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rateloom.operators.staging import Workspace
 from rateloom.operators.sampling import rating_quartiles, stratified_sample, warm_holdout
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
@@ -87,7 +88,7 @@ def test_warm_repair(spark):
     rows = [(1, 10, True), (1, 11, False), (2, 10, False), (3, 12, True), (3, 13, False), (4, 12, False),
             (5, 14, True)]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, sampled boolean")
-    held = {(r["user_id"], r["item_id"]): r["held"] for r in warm_holdout(df).collect()}
+    held = {(r["user_id"], r["item_id"]): r["held"] for r in warm_holdout(df, Workspace(spark, "warm")).collect()}
     assert len(held) == len(rows)
     # (1, 10): user 1 and item 10 both occur unsampled; (3, 12): item 12 via user 4;
     # (5, 14): neither user 5 nor item 14 occurs unsampled, so it returns.
@@ -98,4 +99,4 @@ def test_warm_repair(spark):
 def test_all_rows_of_an_item_sampled_return(spark):
     rows = [(1, 10, True), (2, 10, True), (1, 11, False), (2, 11, False)]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, sampled boolean")
-    assert warm_holdout(df).where("held").count() == 0
+    assert warm_holdout(df, Workspace(spark, "warm")).where("held").count() == 0
