@@ -16,7 +16,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -124,16 +123,9 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     placed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("place"))
     repeated = repeated_lines(spark, placed.select("place", "row.doc_id", "row.text"), min_words)
 
-    @F.pandas_udf("string")
-    def remaining(text: pd.Series, lines: pd.Series) -> pd.Series:
-        def one(text: str, gone) -> str:
-            gone = set(gone)
-            return "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
-
-        return pd.Series([one(t, g) for t, g in zip(text, lines)], dtype=object)
-
     text = F.col("row.text")
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("lines", i))
     # as many rows as documents, which their files understate: no broadcast
     return placed.join(repeated.hint("merge"), "place", "left").select(
         "row", F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"),
-        F.when(F.col("lines").isNull(), text).otherwise(remaining(F.coalesce(text, F.lit("")), F.coalesce("lines", F.array().cast("array<int>")))).alias("left"))
+        F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("left"))
