@@ -31,7 +31,7 @@ from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 ROWS = 1024  # documents in a row block, about
 COLUMNS = 4096  # n-grams in a column block of the product
 KEYED = 2048  # documents whose keys are held at once
-PARTS = 4  # parts of the keys that a task goes through
+PARTS = 2  # parts of the keys that a task goes through
 EXACT_BLOCKS = 3  # up to so many differences, keys span all blocks but as many
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -161,11 +161,12 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataF
         held: dict[int, list] = {}
         found = []
         for batch in batches:
-            for part, keys, nodes in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                if part < 0:
-                    found.append((np.frombuffer(keys, np.int64), np.frombuffer(nodes, np.int64)))
+            for part, keys, nodes in zip(*(batch.column(i) for i in range(3))):
+                keys, nodes = keys.as_buffer(), np.frombuffer(nodes.as_buffer(), np.int64)  # views, not copies
+                if part.as_py() < 0:
+                    found.append((np.frombuffer(keys, np.int64), nodes))
                 else:
-                    held.setdefault(part, []).append((np.frombuffer(keys, np.uint64), np.frombuffer(nodes, np.int64)))
+                    held.setdefault(part.as_py(), []).append((np.frombuffer(keys, np.uint64), nodes))
         while held:
             _, rows = held.popitem()
             found.append(_stars(*(np.concatenate(c) for c in zip(*rows)))[2:])
