@@ -31,7 +31,7 @@ from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 ROWS = 1024  # documents in a row block, about
 COLUMNS = 4096  # n-grams in a column block of the product
 KEYED = 2048  # documents whose keys are held at once
-PARTS = 2  # parts of the keys that a task goes through
+PARTS = 8  # parts of the keys for each task: many small ones spread evenly
 EXACT_BLOCKS = 3  # up to so many differences, keys span all blocks but as many
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -131,13 +131,13 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], names[label[node[first]]], names[moved], names[label[moved]]
 
 
-def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataFrame:
+def _candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataFrame:
     """Links that join the documents sharing a key, directly or through others.
 
     Each batch sends one row for a distinct key, so that a key held by many
     documents is no larger than others; the rows travel packed.
     """
-    blocking = Blocking(percent)
+    blocking, parts = Blocking(percent), PARTS * tasks
     packed = "part int, keys binary, nodes binary"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +178,7 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, parts: int) -> DataF
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, packed)
     # links within a batch have no partner elsewhere: spread them
-    tasks = -(-parts // PARTS)
-    target = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.abs(F.xxhash64("keys"))) % tasks
+    target = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.abs(F.xxhash64("keys")) % parts)
     return dealt.repartition(tasks, target).mapInArrow(link, "a long, b long").distinct()
 
 
@@ -221,9 +220,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     the smallest id that links lead to, the document's own included.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
 
-    groups = connected_components(spark, _candidate_links(docs, n, percent, parts))
+    groups = connected_components(spark, _candidate_links(docs, n, percent, tasks))
     # of identical texts in a group one is compared, however many there are
     texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
     groups = materialise(spark, groups.join(texts, groups["node"] == texts["doc_id"]).select("doc_id", "component", "hash", "size"), "ngram-groups")
