@@ -9,10 +9,14 @@ its transpose, done in blocks:
    a key per block brings together every pair worth multiplying.
 2. Documents that share keys, directly or through others, form a candidate
    group. Identical rows are kept once.
-3. In each group the product is accumulated column block by column block.
+3. Passages that many texts share can chain unlike documents into a large
+   group. Such a group is split first: each set is folded into a short row of
+   parities, one bit for an n-gram, and two sets differ at least as much as
+   their parities do. Pairs over the bound of their sizes are discarded.
+4. In each group the product is accumulated column block by column block.
    The overlap counts are held against the bound that the two sizes give,
-   and only the components of the pairs that reach it leave the task. Large
-   groups are cut into row blocks, a task for each two.
+   and only the components of the pairs that reach it leave the task. Groups
+   that are still large are cut into row blocks, a task for each two.
 """
 
 from __future__ import annotations
@@ -71,11 +75,22 @@ class Blocking:
         while self.bounds[-1] < 1 << 40:
             self.bounds.append(max(self.bounds[-1] + 1, self.bounds[-1] * 100 // percent))
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        size = len(grams)
+    def classes(self, size: int) -> list[int]:
+        """The classes in which a set of ``size`` members meets its partners."""
         own = int(np.searchsorted(self.bounds, size, side="right")) - 1
-        classes = [c for c in (own, own - 1) if c >= 0 and 100 * self.bounds[c + 1] > self.percent * size]
-        return np.concatenate([self._class_keys(grams, c) for c in classes])
+        return [c for c in (own, own - 1) if c >= 0 and 100 * self.bounds[c + 1] > self.percent * size]
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        return np.concatenate([self._class_keys(grams, c) for c in self.classes(len(grams))])
+
+    def parities(self, grams: np.ndarray) -> list[dict]:
+        """For each class of a set, whether the n-grams that fall on a bit are odd in number."""
+        found = []
+        for c in self.classes(len(grams)):
+            bits = -(-self.bounds[c + 1] // 64) * 64
+            odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+            found.append({"size_class": c, "bits": np.packbits(odd.astype(bool)).tobytes()})
+        return found
 
     def _class_keys(self, grams: np.ndarray, size_class: int) -> np.ndarray:
         # the smaller set has fewer than bounds[c + 1] members, and the union at most 100 / percent as many
@@ -182,6 +197,19 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataF
     return dealt.repartition(tasks, target).mapInArrow(link, "a long, b long").distinct()
 
 
+def _least_linked(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first one it can reach."""
+    n = len(links)
+    label = np.arange(n)
+    while True:
+        least = np.concatenate([np.where(links[i:i + 256], label, n).min(1) for i in range(0, n, 256)])
+        least = np.minimum(label, least)
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
 def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one it can reach over links, by blocked products."""
     sizes = np.array([len(s) for s in sets])
@@ -199,63 +227,109 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         block[row[a:b], column[a:b] - start] = 1
         overlap += block @ block.T
     union = sizes[:, None] + sizes[None, :] - overlap
-    links = 100 * overlap.astype(np.float64) >= percent * union
-    label = np.arange(len(sets))
-    while True:
-        least = np.where(links, label[None, :], len(sets)).min(1)
-        least = np.minimum(label, least)[np.minimum(label, least)]
-        if (least == label).all():
-            return label
-        label = least
+    return _least_linked(100 * overlap.astype(np.float64) >= percent * union)
+
+
+def possibly_linked_rows(parities: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one it can reach over pairs whose parities allow a link."""
+    packed = np.frombuffer(b"".join(parities), np.uint8).reshape(len(parities), -1)
+    different = np.zeros((len(packed), len(packed)), np.float32)
+    for start in range(0, packed.shape[1], COLUMNS // 8):
+        signs = np.unpackbits(packed[:, start:start + COLUMNS // 8], axis=1).astype(np.float32) * 2 - 1
+        different += (signs.shape[1] - signs @ signs.T) / 2
+    # members of one set only number at most (100 - percent) / (100 + percent) of both sizes
+    return _least_linked((100 + percent) * different.astype(np.float64) <= (100 - percent) * (sizes[:, None] + sizes[None, :]))
 
 
-def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def _in_row_blocks(rows: DataFrame, group: list[str]) -> DataFrame:
+    """``rows`` with the number of their row block and of all ``others`` of their group.
+
+    Rows alone in their group are left out.
+    """
+    counts = rows.groupBy(*group).agg(F.ceil(F.count("*") / ROWS).cast("int").alias("n_blocks"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(counts, group).withColumns({
+        "block": F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"), "others": F.sequence(F.lit(0), F.col("n_blocks") - 1)}).drop("n_blocks", "n")
+
+
+def _links_of(rows: DataFrame, group: list[str], labels) -> DataFrame:
+    """Links ``a, b`` between the rows of a group, a task taking each two row blocks.
+
+    ``labels`` gives for each row of a table the first one that it is linked to.
+    """
+    keys = [*group, "i", "j"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(batches, keys):
+            if table.num_rows < 2:
+                continue
+            ids, label = table.column("doc_id").to_numpy(), labels(table)
+            moved = label != np.arange(len(label))
+            if moved.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
+
+    pairs = rows.withColumn("other", F.explode("others")).withColumns({
+        "i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("block", "other", "others")
+    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
+
+
+def _measured(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Size and parities of every document's set, and what tells identical texts."""
+    blocking = Blocking(percent)
+    parities = pa.list_(pa.struct([("size_class", pa.int32()), ("bits", pa.binary())]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, KEYED):
+            sizes, folded = [], []
+            for text in texts_of(batch.column("text")):
+                grams = ngram_set(text, n)
+                sizes.append(len(grams))
+                folded.append(blocking.parities(grams) if len(grams) else [])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("doc_id", "hash", "size")), pa.array(sizes, pa.int64()), pa.array(folded, parities)],
+                ["doc_id", "hash", "size", "n_shingles", "parities"])
+
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    return rows.mapInArrow(
+        measure, "doc_id long, hash long, size int, n_shingles long, parities array<struct<size_class:int,bits:binary>>")
+
+
+def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80, large: int = ROWS) -> DataFrame:
     """Components of documents linked by similar sets of word ``n``-grams.
 
     ``docs`` needs ``doc_id`` (distinct; rows without one are left out) and
     ``text``. Two documents link when their sets' intersection is at least
     ``percent`` of their union; every such pair counts, and no document is
     linked without one. A null text, or one without words, has an empty set
-    and no links. Returns ``doc_id, n_shingles, component_id``, the last being
-    the smallest id that links lead to, the document's own included.
+    and no links. Candidate groups of more than ``large`` different texts are
+    split by parities first, which changes no result. Returns ``doc_id,
+    n_shingles, component_id``, the last being the smallest id that links lead
+    to, the document's own included.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     tasks = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
+    measured = materialise(spark, _measured(docs, n, percent), "ngram-sizes")
 
     groups = connected_components(spark, _candidate_links(docs, n, percent, tasks))
     # of identical texts in a group one is compared, however many there are
-    texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    texts = measured.select("doc_id", "hash", "size")
     groups = materialise(spark, groups.join(texts, groups["node"] == texts["doc_id"]).select("doc_id", "component", "hash", "size"), "ngram-groups")
     same = ["component", "hash", "size"]
     kept = materialise(spark, groups.groupBy(*same).agg(F.min("doc_id").alias("kept")), "ngram-distinct")
-    blocks = kept.groupBy("component").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("n_blocks"), F.count("*").alias("n")).where("n > 1")
-
-    # a task for each two row blocks of a group; most groups are a single block
-    single = kept.join(blocks, "component").select(
-        F.col("kept").alias("doc_id"), "component", F.pmod(F.xxhash64("kept"), "n_blocks").cast("int").alias("block"),
-        F.sequence(F.lit(0), F.col("n_blocks") - 1).alias("others"))
-    # the groups grow with the documents and files understate them: no broadcast
-    pairs = docs.join(materialise(spark, single, "ngram-blocks").hint("merge"), "doc_id").withColumn("other", F.explode("others")).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "text")
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["component", "i", "j"]):
-            if group.num_rows < 2:
-                continue
-            ids = group.column("doc_id").to_numpy()
-            label = linked_rows([ngram_set(t, n) for t in texts_of(group.column("text"))], percent)
-            moved = label != np.arange(len(label))
-            if moved.any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [len(ngram_set(t, n)) for t in texts_of(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_shingles"])
-
-    links = pairs.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(multiply, "a long, b long")
     copies = groups.join(kept, same).select(F.col("doc_id").alias("a"), F.col("kept").alias("b"))
+
+    counted = kept.select(F.col("kept").alias("doc_id"), "component").join(
+        kept.groupBy("component").agg(F.count("*").alias("n")), "component")
+    # tables that grow with the documents, which their files understate: no broadcast
+    folded = measured.join(counted.where(F.col("n") > large).hint("merge"), "doc_id").select(
+        "doc_id", "component", "n_shingles", F.inline("parities"))
+    possible = _links_of(_in_row_blocks(folded, ["component", "size_class"]), ["component", "size_class"], lambda table: possibly_linked_rows(
+        table.column("bits").to_pylist(), table.column("n_shingles").to_numpy(), percent))
+    split = connected_components(spark, possible).select(F.col("node").alias("doc_id"), "component")
+    compared = counted.where(F.col("n") <= large).select("doc_id", "component").unionByName(split)
+
+    compared = materialise(spark, _in_row_blocks(compared, ["component"]), "ngram-blocks")
+    links = _links_of(docs.join(compared.hint("merge"), "doc_id"), ["component"], lambda table: linked_rows(
+        [ngram_set(t, n) for t in texts_of(table.column("text"))], percent))
     components = connected_components(spark, links.unionByName(copies))
-    sizes = docs.mapInArrow(count, "doc_id long, n_shingles long")
-    return sizes.join(components, sizes["doc_id"] == components["node"], "left").select(
+    return measured.join(components, measured["doc_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -118,8 +118,8 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
-@pytest.mark.parametrize("n, percent", [(4, 85), (2, 70)])
-def test_similar_documents(spark, docs, n, percent):
+@pytest.mark.parametrize("n, percent, large", [(4, 85, 1024), (4, 85, 1), (2, 70, 1)])
+def test_similar_documents(spark, docs, n, percent, large):
     rows, df = docs
     sets = {}
     for doc_id, text in rows:
@@ -135,7 +135,7 @@ def test_similar_documents(spark, docs, n, percent):
                     label[a] = label[b] = min(label[a], label[b])
         if all(label[label[i]] == label[i] for i in label):
             break
-    found = ngram_join.similar_documents(spark, df, n, percent).collect()
+    found = ngram_join.similar_documents(spark, df, n, percent, large).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), label[i]) for i, s in sets.items()}
     assert ngram_join.similar_documents(spark, empty(spark), n, percent).count() == 0
 
