@@ -15,8 +15,8 @@ PACKED_BITS = 21  # below 2**21 positions a key and its place share one 63-bit n
 
 
 def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts ``key`` (below 2**42) and the sorted key."""
-    if len(key) >= 1 << PACKED_BITS:
+    """The order that sorts ``key`` and the sorted key."""
+    if len(key) >= 1 << PACKED_BITS or (len(key) and key.max() >= 1 << 63 - PACKED_BITS):
         order = np.argsort(key)
         return order, key[order]
     packed = np.sort((key << PACKED_BITS) | np.arange(len(key)))
@@ -36,33 +36,34 @@ class RunLengthIndex:
         used[0] = True
         bits = int(used.sum() - 1).bit_length() or 1
         self.first = first = 2 * PACKED_BITS // bits  # symbols sorted at once in the first round
-        dense = (np.cumsum(used) - 1)[text]
-        self.text = text = np.concatenate([dense, np.zeros(first, np.int64)])
+        dense = (np.cumsum(used) - 1).astype(np.int32)[text]
+        self.text = text = np.concatenate([dense, np.zeros(first, np.int32)])
         word = np.zeros(n, np.int64)
         for i in range(first):
             word = (word << bits) | text[i:i + n]
         order, word = _sorted(word)
+        order = order.astype(np.int32)
         starts = np.concatenate([[True], word[1:] != word[:-1]])
         rank = np.empty(n, np.int32)
-        rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
+        rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n, dtype=np.int32), 0))
         self.ranks = [(first, rank.copy())]
         # double the sorted length; positions already alone in their class are done
         left, length = self._unresolved(order, starts), first
+        del word, order
         while len(left):
-            after = left + length
-            second = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
-            order, key = _sorted(rank[left].astype(np.int64) * (n + 1) + second)
+            order, key = _sorted(self._pairs(rank, left, length))
+            starts = np.concatenate([[True], key[1:] != key[:-1]])
             left = left[order]
+            del order, key  # a text's arrays are large: none is held longer than needed
             old = rank[left]
-            at = np.arange(len(left))
-            starts = np.concatenate([[True], key[1:] != key[:-1]])
+            at = np.arange(len(left), dtype=np.int32)
             old_starts = np.concatenate([[True], old[1:] != old[:-1]])
             rank[left] = old + np.maximum.accumulate(np.where(starts, at, 0)) - np.maximum.accumulate(np.where(old_starts, at, 0))
             length *= 2
             self.ranks.append((length, rank.copy()))
             left = self._unresolved(left, starts)
-        self.suffixes = np.empty(n, np.int64)
-        self.suffixes[rank] = np.arange(n)
+        self.suffixes = np.empty(n, np.int32)
+        self.suffixes[rank] = np.arange(n, dtype=np.int32)
 
         # run-compressed transform: the runs' first suffixes are sampled
         before = np.where(self.suffixes > 0, self.text[self.suffixes - 1], -1)
@@ -71,6 +72,14 @@ class RunLengthIndex:
         self.samples = self.suffixes[heads]
         self.sampled_matches = np.concatenate([[0], self._common(self.samples[1:], self.suffixes[heads[1:] - 1])])
 
+    @staticmethod
+    def _pairs(rank: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+        """The rank of each position in ``left`` and that of the one ``length`` further on, as one number."""
+        pairs = rank[left].astype(np.int64) * (len(rank) + 1)
+        inside = left < len(rank) - length
+        pairs[inside] += rank[left[inside] + length] + 1
+        return pairs
+
     @staticmethod
     def _unresolved(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
         alone = starts & np.append(starts[1:], True)
@@ -99,9 +108,9 @@ class RunLengthIndex:
         samples, matches = self.samples[order], self.sampled_matches[order]
         runs = np.diff(np.append(samples, self.size))
         # position 0 begins a run of its own, so every position has a sample before it
-        preceding = np.repeat(matches + samples, runs) - np.arange(self.size)
+        preceding = np.repeat((matches + samples).astype(np.int32), runs) - np.arange(self.size, dtype=np.int32)
         by_rank = preceding[self.suffixes]
         best = np.maximum(by_rank, np.append(by_rank[1:], 0))
-        found = np.empty(self.size, np.int64)
+        found = np.empty(self.size, np.int32)
         found[self.suffixes] = best
         return found

@@ -94,7 +94,7 @@ def _recurring_windows(length: int):
         for group in sorted_groups(batches, ["bucket"]):
             texts = group.column("text").to_pylist()
             sizes = np.array([len(t) for t in texts])
-            text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
+            text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
             starts = np.cumsum(np.append(0, sizes[:-1] + 1))
             text[starts + sizes] = 0
             recurring = RunLengthIndex(text).longest_matches() >= length

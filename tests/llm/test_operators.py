@@ -67,6 +67,13 @@ def test_match_lengths():
         assert RunLengthIndex(text).longest_matches().tolist() == expected
 
 
+def test_match_lengths_of_a_long_text():
+    part = np.random.default_rng(2).integers(1, 200, 1 << 20)
+    text = np.concatenate([part, [0], part[:-1], [201, 0], part[5:99], [0]])
+    found = RunLengthIndex(text).longest_matches()
+    assert found[0] == len(part) - 1 and found[len(part) + 1] == len(part) - 1 and found[5] == len(part) - 6
+
+
 @pytest.mark.parametrize("hot", [5000, 1])
 def test_repeated_strings(spark, docs, hot):
     rows, df = docs
