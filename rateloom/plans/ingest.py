@@ -184,15 +184,17 @@ SELECT p.file, count(*) AS lines,
 FROM parsed_lines p GROUP BY p.file""")
 
 
-def score_rating_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_rating_batch(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score the good events of the delivered text files with the saved
-    regularised model, one prediction per rating and genre token."""
-    m = fitted_model(spark, base_dir)
-    model = load_grid(spark, save_final_model(m))
+    regularised model, one prediction per rating and genre token.
+
+    ``model_dir`` is where ``save_final_model`` put the model. Without it one
+    is fitted on the ratings of ``base_dir`` and saved first."""
+    model = load_grid(spark, model_dir or save_final_model(fitted_model(spark, base_dir)))
     parsed = text_lines.parse_rating_lines(read_table(spark, base_dir, "rating_lines"))
     batch = parsed.where(F.col("reason").isNull()).select(*EVENT_KEY).distinct()
     scored = score_ratings(model, batch, read_table(spark, base_dir, "movies"))
-    return m.ws.table(m.ws.unique("scored_batch"), scored)
+    return Workspace(spark, "scoring").table("scored_batch", scored)
 
 
 SCORE_RATING_BATCH_SQL = with_ctes(FINAL_MODEL_SQL + "," + _PARSED_LINES_SQL + "," + GENRE_TOKENS_SQL + """,

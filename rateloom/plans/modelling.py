@@ -81,10 +81,7 @@ def fitted_model(spark, base_dir) -> Modelling:
 
 def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean training rating (each genre row counts) and the number of rows."""
-    m = fitted_model(spark, base_dir)
-    m.grid
-    sums = m.ws.read("effects_item_id_sums")
-    return sums.agg((F.sum("s") / F.sum("n")).alias("mu"), F.sum("n").cast("long").alias("rows"))
+    return prepared(spark, base_dir).train.agg(F.avg("rating").alias("mu"), F.count("*").alias("rows"))
 
 
 def fitted_effects(spark: SparkSession, base_dir: str) -> DataFrame:

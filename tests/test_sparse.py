@@ -96,6 +96,23 @@ def test_changes_and_ties(spark, scratch):
     assert pairs == [(5, 6, 2, 1.0, 1.0), (6, 5, 2, 1.0, 1.0)]
 
 
+def test_lag_bucket_edges(spark, scratch):
+    ts = 1_100_000_000
+    lags = [-1, 0, 3599, 3600, 86_399, 86_400, 2_591_999, 2_592_000]
+    rows = [(1, i, 3.0, ts, dt.datetime.fromtimestamp(ts + lag, dt.timezone.utc)) for i, lag in enumerate(lags)]
+    found = feed.arrival_lag_report(spark, write_tables(spark, f"{scratch}/in", rows)).collect()
+    assert {r["bucket"]: r["n"] for r in found} == {"<0": 1, "0-1h": 2, "1h-1d": 2, "1d-30d": 2, ">=30d": 1}
+
+
+def test_scores_with_a_model_saved_earlier(spark, scratch):
+    fitted = write_tables(spark, f"{scratch}/fitted", [rating(u, i, 4.0) for u in range(12) for i in range(6)])
+    model = modelling.save_final_model(modelling.fitted_model(spark, fitted))
+    batch = write_tables(spark, f"{scratch}/batch", [])
+    spark.createDataFrame([("a", 1, "3::5::2::1200000000")], "file string, line_no long, line string").write.parquet(f"{batch}/rating_lines.parquet")
+    found = ingest.score_rating_batch(spark, batch, model).collect()
+    assert [(r["genre"], r["pred"]) for r in sorted(found, key=lambda r: r["genre"])] == [("A", pytest.approx(4.0)), ("B", pytest.approx(4.0))]
+
+
 def test_looks_at_the_cleaned_rows(spark, scratch):
     folder = write_tables(spark, f"{scratch}/in", [rating(u, u % 3) for u in range(1, 40)])
     first = exploration.preview_cleaned_rows(spark, folder).orderBy("rn").collect()
