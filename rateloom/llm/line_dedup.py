@@ -7,6 +7,9 @@ their first ``m`` lines are an interval of that order, named by the ranks of
 two overlapping runs that span the ``m`` lines. In each interval the first
 copy stays and the lines of the others go.
 
+A repeated run of any length is the union of its parts that have just enough
+words, seen from their first or from their last line. Only those are compared.
+
 Lines found only once end every run, so each round keeps only what recurs.
 """
 
@@ -25,15 +28,16 @@ from pyspark.sql import functions as F
 from rateloom.llm.batches import long_array, materialise, slices, texts_of
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-LINES = "place long, doc_id long, at int, line int, id_a long, id_b long, needed int"
+LINES = "place long, doc_id long, at int, line int, id_a long, id_b long, needed array<int>"
 
 
 def _number_lines(min_words: int):
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each line with words.
 
-        ``at`` counts these lines, ``line`` all of them; ``needed`` is how
-        many lines from here on hold ``min_words`` words, null if too few follow.
+        ``at`` counts these lines, ``line`` all of them; ``needed`` has the
+        lengths of the runs from here on that hold ``min_words`` words, but
+        would not without their last line or would not without their first.
         """
         for batch in slices(batches, 1024):
             rows = []
@@ -41,11 +45,13 @@ def _number_lines(min_words: int):
                 lines = [(i, line, n) for i, line in enumerate(text.split(b"\n")) if (n := len(WORD.findall(line)))]
                 words = np.cumsum([0, *(n for _, _, n in lines)])
                 ends = np.searchsorted(words, words[:-1] + min_words)
-                for at, ((line, content, _), end) in enumerate(zip(lines, ends)):
+                # runs from here end before those from the next line do, but for the shortest
+                stops = np.maximum(ends + 1, np.append(ends[1:], len(words))) if len(lines) else ends
+                for at, ((line, content, _), end, stop) in enumerate(zip(lines, ends, stops)):
                     digest = xxhash.xxh3_128_digest(content)
                     rows.append((place, doc_id, at, line, int.from_bytes(digest[:8], "little", signed=True),
-                                 int.from_bytes(digest[8:], "little", signed=True), int(end) - at if end < len(words) else None))
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+                                 int.from_bytes(digest[8:], "little", signed=True), list(range(end - at, stop - at)) if end < len(words) else []))
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             names = [c.split(" ")[0] for c in LINES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names)
 
@@ -83,7 +89,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int) -> Data
     # a repeated row is the same document
     lines = materialise(spark, lines.dropDuplicates(["place", "at"]), "lines")
     ranks = _ranks(spark, lines.select("place", "at", F.col("id_a").alias("first"), F.col("id_b").alias("second")))
-    starts = lines.where("needed IS NOT NULL").select("place", "doc_id", "at", "needed")
+    starts = lines.select("place", "doc_id", "at", F.explode("needed").alias("needed"))
 
     copies, span = None, 1
     while not ranks.isEmpty():

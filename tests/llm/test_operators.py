@@ -232,6 +232,28 @@ def test_line_runs(spark):
     assert line_dedup.delete_repeated_lines(spark, empty(spark), 10).count() == 0
 
 
+def test_whole_line_runs_go(spark):
+    long = "a line of more than ten words that several texts hold twice"
+    r = random.Random(6)
+    lines = [" ".join(r.choices("abc", k=n)) for n in (1, 1, 2, 3, 4, 6, 9, 12)]
+    texts = [f"{long}\nthe end", f"{long}\nthe end", f"start\n{long}\nthe end\nown"] + ["\n".join(r.choices(lines, k=r.randint(1, 9))) for _ in range(150)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        parts, gone = text.split("\n"), set()
+        for a in range(len(parts)):
+            for b in range(a + 1, len(parts) + 1):
+                run = tuple(parts[a:b])
+                if len(" ".join(run).split()) >= 10:
+                    if run in seen:
+                        gone |= set(range(a, b))
+                    seen.add(run)
+        expected[i] = "\n".join(p for j, p in enumerate(parts) if j not in gone)
+    assert expected[1] == "" and expected[2] == "start\nown"
+    df = spark.createDataFrame([(i, t, "p", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = line_dedup.delete_repeated_lines(spark, df, 10).select("row.doc_id", "left").collect()
+    assert {r["doc_id"]: r["left"] for r in found} == expected
+
+
 def test_quality_on_held_out_texts(spark):
     r = random.Random(4)
     good = [" ".join(r.choices(["river", "stone", "under", "the", "walks", "a", "light"], k=60)) + "." for _ in range(150)]
