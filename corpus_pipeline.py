@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.llm import compression_classifier, line_dedup, ngram_join, retrieval_packing, substring_dedup
+from rateloom.llm.batches import materialise
 from rateloom.llm.queries import tokenizer_file
 from rateloom.session import new_run_folder
 from rateloom.sources.tables import read_table
@@ -41,9 +42,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The first document of every group with like sets of five-word sequences."""
-    groups = ngram_join.similar_documents(spark, docs, n=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group with like sets of five-word sequences.
+
+    Rows are told apart by a number of their own, so that of a document
+    delivered twice one row stays, with or without an id.
+    """
+    rows = materialise(spark, docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "numbered")
+    groups = ngram_join.similar_documents(spark, rows.select(F.col("place").alias("doc_id"), "row.text"), n=5, percent=80)
+    ids = rows.select("place", F.col("row.doc_id").alias("id"))
+    # texts without words are like no other: only rows of one id are the same
+    same = [F.when(F.col("n_shingles") > 0, F.col("component_id")), F.when(F.col("n_shingles") == 0, F.col("id"))]
+    first = groups.withColumnRenamed("doc_id", "place").join(ids, "place").groupBy(*same).agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "place")).alias("first"))
+    # as many rows as documents, which their files understate: no broadcast
+    return rows.join(first.select("first.place").hint("merge"), "place", "left_semi").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
