@@ -5,6 +5,9 @@ represented by its nearest pivots in order and posted in the inverted file
 of each. A query reads the files of its own nearest pivots, which add up to
 the footrule distance of the two orders; the closest part of the vectors is
 reranked by the exact inner product.
+
+Copies of a vector are indexed once and share its pivots and score, so that
+they never take the place of other vectors.
 """
 
 from __future__ import annotations
@@ -30,15 +33,19 @@ def usable(vector: Column) -> Column:
 
 
 class PermutationIndex:
-    """Inverted files of the pivots over one slot of vectors.
+    """Inverted files of the pivots over the distinct vectors of one slot.
 
     Vectors get one more component that makes them equally long, so that the
     largest inner product is the smallest angle; a query's is zero.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors, self.pivots, self.longest = ids[order], vectors[order], pivots, longest
+        vectors = np.ascontiguousarray(vectors) + 0.0  # no negative zeros: equal vectors have equal bytes
+        _, first, of = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        self.vectors, self.pivots, self.longest = vectors[first], pivots, longest
+        # the ids of each distinct vector, ascending, end to end
+        self.ids = ids[np.lexsort((ids, of))]
+        self.ids_begin = np.append(0, np.cumsum(np.bincount(of)))
         self.depth = min(NEAREST, len(pivots))
         near = self._nearest(self.vectors, lengthen=True)
         by_pivot = np.argsort(near.ravel(), kind="stable")
@@ -52,20 +59,24 @@ class PermutationIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query its ``k`` best vectors other than itself, and their scores."""
-        wanted = max(int(RERANKED * len(self.ids)), LEAST_RERANKED, k + 1)
+        n = len(self.vectors)
+        wanted = max(int(RERANKED * n), LEAST_RERANKED, k + 1)
         for query_id, query, near in zip(query_ids, queries, self._nearest(queries, lengthen=False)):
             spans = [slice(self.begin[p], self.begin[p + 1]) for p in near]
             shared = np.concatenate([np.minimum(self.weight[s], self.depth - i) for i, s in enumerate(spans)])
             # the footrule distance is a constant less twice this sum
-            closeness = np.bincount(np.concatenate([self.posting[s] for s in spans]), shared, len(self.ids))
-            at = np.argpartition(-closeness, wanted)[:wanted] if wanted < len(self.ids) else np.arange(len(self.ids))
-            at = at[self.ids[at] != query_id]
+            closeness = np.bincount(np.concatenate([self.posting[s] for s in spans]), shared, n)
+            at = np.argpartition(-closeness, wanted)[:wanted] if wanted < n else np.arange(n)
             scores = self.vectors[at] @ query
-            if len(at) > k:
-                kept = scores >= np.partition(scores, -k)[-k]
-                at, scores = at[kept], scores[kept]
-            best = np.lexsort((self.ids[at], -scores))[:k]
-            yield query_id, self.ids[at[best]], scores[best]
+            if len(at) > k + 1:  # one of them may be the query alone
+                at = at[scores >= np.partition(scores, -k - 1)[-k - 1]]
+            # summed row by row: a product of matrices may round copies in other slots differently
+            scores = (self.vectors[at] * query).sum(1)
+            ids = [self.ids[a:min(b, a + k + 1)] for a, b in zip(self.ids_begin[at], self.ids_begin[at + 1])]
+            scores, ids = np.repeat(scores, [len(i) for i in ids]), np.concatenate(ids)
+            scores, ids = scores[ids != query_id], ids[ids != query_id]
+            best = np.lexsort((ids, -scores))[:k]
+            yield query_id, ids[best], scores[best]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -90,8 +101,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFram
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size, longest = most["size"], float(most["square"]) ** 0.5
     rows = rows.where(F.size("v") == size)
-    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("v").limit(PIVOTS).collect()
-    pivots = np.array([r["v"] for r in drawn])
+    # drawn by a hash of the vector itself, so that copies count once
+    drawn = F.xxhash64("v")
+    last = rows.select(drawn.alias("drawn")).distinct().orderBy("drawn").limit(PIVOTS).agg(F.max("drawn")).first()[0]
+    pivots = np.array(sorted(r["v"] for r in rows.where(drawn <= last).select("v").distinct().collect()))
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest**2 - (pivots**2).sum(1), 0))])
 
     slots = -(-most["n"] // SLOT_ROWS)

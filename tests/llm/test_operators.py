@@ -290,3 +290,23 @@ def test_neighbours(spark):
         hits.append(len({m[1] for m in mine} & set(best.tolist())) / 10)
     assert np.mean(hits) >= 0.9
     assert permutation_index.nearest_neighbours(df.limit(0), F.lit(True), 10).count() == 0
+
+
+def test_neighbours_among_copies(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "SLOT_ROWS", 4500)
+    r = np.random.default_rng(12)
+    vectors = r.normal(size=(9000, 16))
+    vectors[r.permutation(9000)[:3000]] = vectors[0]
+    # queries near the copies, some of them with nearer vectors than those
+    vectors[20:2000:20] = vectors[0] + r.normal(size=(99, 16)) * 0.7
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for x in permutation_index.nearest_neighbours(df, (F.col("vec_id") % 20 == 0) & (F.col("vec_id") < 2000), 10).collect():
+        found.setdefault(x["query_id"], {})[x["rank"]] = x["vec_id"]
+    hits = []
+    for query in range(0, 2000, 20):
+        scores = (vectors * vectors[query]).sum(1)
+        scores[query] = -np.inf
+        best = np.lexsort((np.arange(9000), -scores))[:10]
+        hits.append(len(set(found[query].values()) & set(best.tolist())) / 10)
+    assert np.mean(hits) >= 0.95
