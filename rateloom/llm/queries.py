@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rateloom.llm import compression_classifier as quality
 from rateloom.llm import (
-    line_cleaning, line_dedup, ngram_join, permutation_index, retrieval_packing, substring_dedup, token_files, url_filter, word_bpe)
+    collocations, decontamination, line_cleaning, line_dedup, ngram_join, permutation_index, retrieval_packing, substring_dedup,
+    token_files, url_filter, word_bpe)
 from rateloom.llm.url_filter import Rule
 from rateloom.session import new_run_folder
 from rateloom.sources.tables import read_table
@@ -108,3 +109,15 @@ def remove_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one holds."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.delete_repeated_lines(spark, documents).select("row.doc_id", "n_removed", F.col("left").alias("text"))
+
+
+def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in benchmark items, and which items."""
+    found = decontamination.find_passages(spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def find_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most telling phrases of every language."""
+    return collocations.phrase_collocations(spark, read_table(spark, base_dir, "documents"))
