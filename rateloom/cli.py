@@ -12,10 +12,10 @@ import argparse
 
 from pyspark.sql import DataFrame
 
-from rateloom.plans import catalogue, exploration, feed, ingest, modelling, snapshots, splits
+from rateloom.plans import catalogue, exploration, feed, ingest, modelling, recommendation, snapshots, splits
 from rateloom.streaming import jobs as stream_jobs
 
-MODULES = [splits, exploration, modelling, feed, catalogue, ingest, snapshots, stream_jobs]
+MODULES = [splits, exploration, modelling, feed, catalogue, ingest, recommendation, snapshots, stream_jobs]
 
 
 def job_table() -> dict:

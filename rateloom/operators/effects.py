@@ -51,6 +51,10 @@ class EffectGrid:
     small: dict[str, bool] = field(default_factory=dict)
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
 
+    def index(self, lam: float) -> int:
+        """Where the effects at penalty ``lam`` stand in every array."""
+        return self.lams.index(float(lam))
+
     def add(self, key: str, table: DataFrame) -> None:
         self.tables[key] = table
         self.small[key] = is_small(table, self.broadcast_max_rows)
@@ -166,7 +170,7 @@ def with_effects(grid: EffectGrid, df: DataFrame, keys: list[str] | None = None)
     """``df`` plus one array column ``b_<key>`` per model key; NULL where the
     row's value has no fitted effect. NULL values match a NULL effect."""
     out = df
-    for key in ordered_for_join(grid, keys or grid.keys):
+    for key in ordered_for_join(grid, grid.keys if keys is None else keys):
         out = grid.join_effect(out, key, f"b_{key}")
     return out
 

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from rateloom.operators import feed
 from rateloom.operators.joins import is_small
+from rateloom.operators.rating_table import RatingTable, with_change
 from rateloom.operators.staging import Workspace
 from rateloom.plans.catalogue import GENRE_TOKENS_SQL
 from rateloom.operators.effects import load_grid
 from rateloom.plans.modelling import FINAL_MODEL_SQL, fitted_model, save_final_model, score_ratings
-from rateloom.plans.preparation import VALID_SQL, with_ctes
+from rateloom.plans.preparation import CURRENT_SQL, VALID_SQL, with_ctes
 from rateloom.sources import text_lines
 from rateloom.sources.tables import read_table
 
@@ -145,6 +146,49 @@ SELECT DISTINCT user_id, item_id, rating, ts FROM parsed_lines WHERE reason IS N
 EXCEPT
 SELECT user_id, item_id, rating, ts FROM valid""")
 
+
+def merge_rating_files(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Update the stored current ratings with the delivered text files and
+    return the whole table, each pair with its ``change`` since the start.
+
+    The table is kept in ``work_dir``, a new folder by default, and created
+    from the feed on the first call. Bad lines go to a quarantine table. Files
+    that an earlier call has finished are not read again; a call that stopped
+    midway is made good by the next.
+    """
+    root = Workspace(spark, "current_ratings", work_dir).root
+    table, done = RatingTable(spark, f"{root}/ratings"), RatingStore(spark, root)
+    if not table.exists():
+        table.create(feed.latest_rating_per_pair(feed.valid_ratings(read_table(spark, base_dir, "ratings"))))
+    lines = read_table(spark, base_dir, "rating_lines").join(done.ingested_files().select("file").distinct(), "file", "left_anti")
+    merge_lines(lines, table, done)
+    return with_change(table.read())
+
+
+def merge_lines(lines: DataFrame, table: RatingTable, done: RatingStore) -> int:
+    """Merge the good events of ``lines`` into ``table``, then record their
+    files in ``done``; returns how many pairs changed."""
+    run = uuid.uuid4().hex[:12]
+    ws = Workspace(table.spark, "merge", root=done.root)
+    parsed = text_lines.parse_rating_lines(lines)
+    ws.write(f"quarantine/run={run}", parsed.where(F.col("reason").isNotNull()))
+    changed = table.merge(parsed.where(F.col("reason").isNull()).select(*EVENT_KEY))
+    ws.write(f"files/run={run}", parsed.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("good")))
+    return changed
+
+
+MERGE_RATING_FILES_SQL = with_ctes(_PARSED_LINES_SQL + "," + CURRENT_SQL + """,
+candidates AS (
+  SELECT user_id, item_id, rating, ts FROM parsed_lines WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) = 1)""", """
+SELECT user_id, item_id,
+       CASE WHEN s.ts IS NULL OR n.ts > s.ts OR (n.ts = s.ts AND n.rating > s.rating) THEN n.rating ELSE s.rating END AS rating,
+       CASE WHEN s.ts IS NULL OR n.ts > s.ts THEN n.ts ELSE s.ts END AS ts,
+       CASE WHEN s.ts IS NULL THEN 'inserted'
+            WHEN n.ts > s.ts OR (n.ts = s.ts AND n.rating > s.rating) THEN 'updated' ELSE 'unchanged' END AS change
+FROM current_ratings s FULL JOIN candidates n USING (user_id, item_id)""")
+
 AUDIT_REASONS = ["blank", "fields", "number", "range"]
 
 

@@ -1,14 +1,16 @@
 """Rating models: fitting, scoring, penalty tuning and the final comparison.
 
-One fit serves every model: the effects of item, user, genre and rating
-year are fitted on the training rows for penalty 0 (the unregularised
-ladder) and for every penalty of the tuning grid at once, each effect
-table holding one value per penalty. Test and validation rows are then
-scored in a single pass that yields every error of the report.
+A job that asks for one model fits only the effects and the penalty of that
+model. The reports that compare models share one fit: the effects of item,
+user, genre and rating year for penalty 0 (the unregularised ladder) and for
+every penalty of the tuning grid at once, each effect table holding one value
+per penalty. Test and validation rows are then scored in a single pass that
+yields every error of the report.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +40,26 @@ class Modelling:
     def __init__(self, spark: SparkSession, base_dir: str, prep: Preparation | None = None):
         self.prep = prep or prepared(spark, base_dir)
         self.ws = self.prep.ws
+        self.fits: list[fx.EffectGrid] = []
 
-    @cached_property
+    @property
     def grid(self) -> fx.EffectGrid:
-        return fx.fit_effect_grid(self.prep.train, MODEL_KEYS, GRID, self.ws, name="effects")
-
-    def index(self, lam: float) -> int:
-        return self.grid.lams.index(float(lam))
-
-    def scored(self, rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-        """``rows`` with the effect arrays of ``keys`` (all model keys by default)."""
-        return fx.with_effects(self.grid, rows, keys)
+        """Every key at every penalty of the reports."""
+        return self.fit(MODEL_KEYS, GRID)
+
+    def fit(self, keys: list[str], lams: list[float]) -> fx.EffectGrid:
+        """A model that has ``keys``, in order, at the penalties ``lams``. One that
+        is fitted already is taken, also if it has further keys or penalties."""
+        for grid in self.fits:
+            if grid.keys[:len(keys)] == keys and set(lams) <= set(grid.lams):
+                return grid
+        if keys:
+            grid = fx.fit_effect_grid(self.prep.train, keys, lams, self.ws, name=self.ws.unique("effects"))
+        else:
+            mean = self.prep.train.agg(F.avg("rating")).first()[0]
+            grid = fx.EffectGrid(mu=math.nan if mean is None else mean, lams=lams, keys=[])
+        self.fits.append(grid)
+        return grid
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -56,18 +67,21 @@ class Modelling:
         cols = [*MODEL_KEYS, "rating"]
         rows = (self.prep.test.select(*cols, F.lit("test").alias("role"))
                 .unionByName(self.prep.cleaned_validation.select(*cols, F.lit("validation").alias("role"))))
-        scored = self.scored(rows)
-        g, i0 = self.grid, self.index(0.0)
+        g = self.grid
+        scored, i0 = fx.with_effects(g, rows), g.index(0.0)
         aggs = [fx.rmse(F.col("rating"), fx.prediction(g, MODEL_KEYS[:j], i0, "null")).alias(f"ladder{j}")
                 for j in range(len(MODEL_KEYS) + 1)]
-        aggs += [fx.rmse(F.col("rating"), fx.prediction(g, REGULARIZED_KEYS, self.index(lam), "zero"))
+        aggs += [fx.rmse(F.col("rating"), fx.prediction(g, REGULARIZED_KEYS, g.index(lam), "zero"))
                  .alias(f"reg{k}") for k, lam in enumerate(LAMBDA_GRID)]
         # a role without rows still has its errors, all NULL
         roles = self.prep.spark.createDataFrame([("test",), ("validation",)], "role string")
         return self.ws.table("errors", roles.join(scored.groupBy("role").agg(*aggs), "role", "left"))
 
-    def error(self, role: str, column: str) -> DataFrame:
-        return self.summary.where(F.col("role") == role).select(F.col(column).alias("rmse"))
+    def error(self, rows: DataFrame, keys: list[str], lam: float, unseen: str) -> DataFrame:
+        """The error on ``rows`` of the model with ``keys`` at one penalty."""
+        grid = self.fit(keys, [lam])
+        scored = fx.with_effects(grid, rows.select(*keys, "rating"), keys)
+        return scored.agg(fx.rmse(F.col("rating"), fx.prediction(grid, keys, grid.index(lam), unseen)).alias("rmse"))
 
 
 def fitted_model(spark, base_dir) -> Modelling:
@@ -86,13 +100,13 @@ def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fitted_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unregularised effects of item, user, genre and rating year."""
-    m = fitted_model(spark, base_dir)
-    return fx.effect_report(m.grid, m.index(0.0))
+    grid = fitted_model(spark, base_dir).fit(MODEL_KEYS, [0.0])
+    return fx.effect_report(grid, grid.index(0.0))
 
 
 def _ladder(spark, base_dir, step: int) -> DataFrame:
     m = fitted_model(spark, base_dir)
-    return m.error("test", f"ladder{step}").select(F.lit(LADDER_METHODS[step]).alias("method"), "rmse")
+    return m.error(m.prep.test, MODEL_KEYS[:step], 0.0, "null").select(F.lit(LADDER_METHODS[step]).alias("method"), "rmse")
 
 
 def mean_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +138,8 @@ def save_final_model(m: Modelling, lam: float = FINAL_LAMBDA) -> str:
     """Write the final model (mu, the penalty and the item, user and genre
     effect tables) to the run folder and return its path."""
     path = m.ws.path(m.ws.unique("final_model"))
-    return fx.save_grid(m.grid, path, REGULARIZED_KEYS, m.index(lam))
+    grid = m.fit(REGULARIZED_KEYS, [lam])
+    return fx.save_grid(grid, path, REGULARIZED_KEYS, grid.index(lam))
 
 
 def regularized_effects(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
@@ -138,8 +153,9 @@ def regularized_effects(spark: SparkSession, base_dir: str, lam: float = FINAL_L
 def predict_ratings(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Regularised prediction for every test row; unseen values count 0."""
     m = fitted_model(spark, base_dir)
-    scored = m.scored(m.prep.test.select(*REGULARIZED_KEYS, "rating"), REGULARIZED_KEYS)
-    pred = fx.prediction(m.grid, REGULARIZED_KEYS, m.index(lam), "zero")
+    grid = m.fit(REGULARIZED_KEYS, [lam])
+    scored = fx.with_effects(grid, m.prep.test.select(*REGULARIZED_KEYS, "rating"), REGULARIZED_KEYS)
+    pred = fx.prediction(grid, REGULARIZED_KEYS, grid.index(lam), "zero")
     return scored.select("user_id", "item_id", "genre", "rating", pred.alias("pred"))
 
 
@@ -161,8 +177,7 @@ def best_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
 def validation_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of the final model, fitted on train rows only, on validation."""
     m = fitted_model(spark, base_dir)
-    k = LAMBDA_GRID.index(FINAL_LAMBDA)
-    return m.error("validation", f"reg{k}").select(F.lit("validation").alias("method"), "rmse")
+    return m.error(m.prep.cleaned_validation, REGULARIZED_KEYS, FINAL_LAMBDA, "zero").select(F.lit("validation").alias("method"), "rmse")
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,15 +318,16 @@ def rmse_by_user_activity(spark: SparkSession, base_dir: str, lam: float = FINAL
     whether light or heavy users drive the error. A user's activity is its
     number of training rows; users without any fall in band 'unseen'."""
     m = fitted_model(spark, base_dir)
-    users = m.grid.tables["user_id"].select("user_id", F.col("n").alias("activity"))
-    test = lookup(m.scored(m.prep.test.select(*REGULARIZED_KEYS, "rating"), REGULARIZED_KEYS),
-                  users, ["user_id"], "left", small=m.grid.small["user_id"])
+    grid = m.fit(REGULARIZED_KEYS, [lam])
+    users = grid.tables["user_id"].select("user_id", F.col("n").alias("activity"))
+    test = lookup(fx.with_effects(grid, m.prep.test.select(*REGULARIZED_KEYS, "rating"), REGULARIZED_KEYS),
+                  users, ["user_id"], "left", small=grid.small["user_id"])
     band = F.when(F.col("activity").isNull(), "unseen")
     for i, (label, low) in enumerate(ACTIVITY_BANDS):
         high = ACTIVITY_BANDS[i + 1][1] if i + 1 < len(ACTIVITY_BANDS) else None
         band = band.when((F.col("activity") >= low) if high is None
                          else ((F.col("activity") >= low) & (F.col("activity") < high)), label)
-    pred = fx.prediction(m.grid, REGULARIZED_KEYS, m.index(lam), "zero")
+    pred = fx.prediction(grid, REGULARIZED_KEYS, grid.index(lam), "zero")
     return test.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("test_rows"), fx.rmse(F.col("rating"), pred).alias("rmse"))
 

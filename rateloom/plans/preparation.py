@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from rateloom.functions.text import UNICODE_WHITE_SPACE
 from rateloom.operators.catalogue import enrich_ratings
 from rateloom.operators.feed import latest_rating_per_pair, valid_ratings
-from rateloom.operators.splits import clean_ratings, holdout_split, inner_split, leak_free_inner_split
+from rateloom.operators.splits import (
+    clean_ratings, holdout_split, inner_split, leak_free_inner_split, pair_key, role_split)
 from rateloom.operators.staging import Workspace
 from rateloom.session import session_key
 from rateloom.sources.tables import read_table
@@ -128,6 +129,12 @@ class Preparation:
     def test(self) -> DataFrame:
         return self.inner.where(F.col("role") == "test")
 
+    @cached_property
+    def rating_roles(self) -> DataFrame:
+        """Train and test roles of whole dev ratings, before any genre is split off."""
+        dev = self.dev.select("user_id", "item_id", "rating")
+        return self.ws.table("rating_roles", role_split(dev, pair_key(), self.ws, "rating_roles_sample"))
+
     @cached_property
     def leak_free_inner(self) -> DataFrame:
         return self.ws.table("leak_free_inner_split", leak_free_inner_split(self.dev, self.ws),

@@ -52,7 +52,7 @@ def test_zero_penalty_equals_plain_effects(spark, scale):
     alone = fx.fit_effect_grid(m.prep.train, modelling.REGULARIZED_KEYS, [0.0], m.ws, name="zero_penalty")
     for key in modelling.REGULARIZED_KEYS:
         a = {r[key]: r["b"] for r in alone.effect_table(key).collect()}
-        b = {r[key]: r["b"] for r in m.grid.effect_table(key, m.index(0.0)).collect()}
+        b = {r[key]: r["b"] for r in m.grid.effect_table(key, m.grid.index(0.0)).collect()}
         assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], abs_tol=1e-9) for k in a)
 
 
