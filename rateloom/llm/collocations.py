@@ -19,6 +19,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ from rateloom.operators.joins import lookup
 
 LONGEST = 5
 TASK_SUFFIXES = 1 << 21  # suffixes in a task, about
+SENT_SUFFIXES = 3 << 19  # suffixes that a task sorts before it sends them
 SAMPLED_WORDS = 1 << 21
+PACKING = 3  # level of compression
 NO_LANGUAGE = "und"
 PART_OF_WORD = ~np.isin(np.arange(256), [0x20, *range(9, 14), *b".,;:!?"])
 ENDS_PIECE = np.isin(np.arange(256), [*range(10, 14), *b".,;:!?"])
@@ -77,6 +80,19 @@ def _suffixes(words: Words, hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return found[:, found[1] > 0]
 
 
+def _gathered(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The suffixes of several blocks together, for equal ones to meet before they are sent."""
+    held, n = [], 0
+    for block in blocks:
+        held.append(block)
+        n += block.shape[1]
+        if n >= SENT_SUFFIXES:
+            yield np.concatenate(held, axis=1)
+            held, n = [], 0
+    if n:
+        yield np.concatenate(held, axis=1)
+
+
 def _prefix_codes(suffixes: np.ndarray) -> list[np.ndarray]:
     """A hash of the first word, the first two and so on."""
     found = [mix(suffixes[0])]
@@ -116,8 +132,7 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-words // TASK_SUFFIXES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found, hashes in _language_blocks(batches):
-            suffixes = _suffixes(found, hashes, bits)
+        for suffixes in _gathered(_suffixes(found, hashes, bits) for _, found, hashes in _language_blocks(batches)):
             codes = _prefix_codes(suffixes)
             route, shared = codes[1].copy(), np.zeros(len(codes[0]), np.uint8)
             for depth in range(2, LONGEST) if len(crowded) else ():
@@ -130,7 +145,8 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
             order = order[first]
             task = ((route[order] >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
             edges = [0, *(np.flatnonzero(np.diff(task)) + 1), len(task)]
-            rows = [(task[a], suffixes[:, order[a:b]].tobytes(), weights[a:b].tobytes(), shared[order[a:b]].tobytes())
+            # sorted by their first words, the suffixes of a task are alike and pack well
+            rows = [(task[a], zstandard.compress(suffixes[:, order[a:b]].tobytes(), PACKING), weights[a:b].tobytes(), shared[order[a:b]].tobytes())
                     for a, b in zip(edges, edges[1:]) if a < b]
             if rows:
                 numbers, *packed = zip(*rows)
@@ -138,8 +154,8 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
                     [pa.array(numbers, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)], ["task", "suffixes", "weights", "shared"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [[np.frombuffer(c, kind) for c, kind in zip(row, (np.uint64, np.uint32, np.uint8))]
-                  for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("suffixes", "weights", "shared")))]
+        blocks = [(np.frombuffer(zstandard.decompress(packed), np.uint64), np.frombuffer(weights, np.uint32), np.frombuffer(shared, np.uint8))
+                  for batch in batches for packed, weights, shared in zip(*(batch.column(c).to_pylist() for c in ("suffixes", "weights", "shared")))]
         if not blocks:
             return
         suffixes = np.concatenate([b[0].reshape(LONGEST, -1) for b in blocks], axis=1)
