@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.time import epoch_seconds
-from rateloom.operators import feed
+from rateloom.operators import activity, feed
 from rateloom.operators.catalogue import parse_titles
 from rateloom.operators.joins import lookup
 from rateloom.operators.profiling import merge_counts
+from rateloom.operators.staging import Workspace
 from rateloom.plans.preparation import CURRENT_SQL, PARSED_TITLES_SQL, VALID_SQL, prepared, with_ctes
 from rateloom.sources.tables import read_table
 
@@ -246,3 +247,11 @@ SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n, count(*) / any_valu
 FROM current_ratings a JOIN current_ratings b ON a.user_id = b.user_id AND a.item_id <> b.item_id
 JOIN raters x ON x.item_id = a.item_id JOIN raters y ON y.item_id = b.item_id CROSS JOIN users
 GROUP BY 1, 2 HAVING 100 * count(*) >= any_value(u)""")
+
+
+def rolling_active_users(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Users per day, and users and items of the 30 days up to it, estimated
+    from daily summaries, which are kept in ``work_dir`` (a new folder by default)."""
+    path = Workspace(spark, "daily_summaries", work_dir).path("summaries")
+    activity.add_to_summaries(feed.valid_ratings(read_table(spark, base_dir, "ratings")), path)
+    return activity.rolling_activity(activity.read_summaries(spark, path))

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.operators import effects as fx
+from rateloom.operators.bootstrap import drawn_errors, intervals, user_errors
 from rateloom.operators.catalogue import explode_genres
+from rateloom.operators.joint_effects import fit_joint_effects
 from rateloom.operators.joins import lookup
 from rateloom.plans.preparation import INNER_SQL, Preparation, prepared, with_ctes
 
@@ -340,3 +342,37 @@ SELECT CASE WHEN a.activity IS NULL THEN 'unseen' WHEN a.activity < 10 THEN '1-9
 FROM scored s LEFT JOIN activity a USING (user_id)
 WHERE s.role = 'test'
 GROUP BY 1""")
+
+
+def joint_effects(spark: SparkSession, base_dir: str, lam: float = FINAL_LAMBDA) -> DataFrame:
+    """Item, user and genre effects fitted together; written as a model, with
+    its test error beside that of the effects fitted one after another."""
+    m = fitted_model(spark, base_dir)
+    grid = fit_joint_effects(m.prep.train, REGULARIZED_KEYS, lam, m.fit([], [0.0]).mu, m.ws)
+    m.ws.write("joint_errors", joint_errors(m, grid, lam))
+    model = fx.load_grid(spark, fx.save_grid(grid, m.ws.path(m.ws.unique("joint_model"))))
+    return fx.effect_report(model)
+
+
+def joint_errors(m: Modelling, joint: fx.EffectGrid, lam: float) -> DataFrame:
+    """``model, rmse`` on the test rows of jointly and successively fitted effects."""
+    scored = fx.with_effects(joint, m.prep.test.select(*joint.keys, "rating"))
+    own = scored.agg(fx.rmse(F.col("rating"), fx.prediction(joint, joint.keys)).alias("rmse")).select(F.lit("joint").alias("model"), "rmse")
+    return own.unionByName(m.error(m.prep.test, joint.keys, lam, "zero").select(F.lit("successive").alias("model"), "rmse"))
+
+
+def model_error_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model comparison with 95 % intervals for each error and for its gain
+    over the step before, as they would vary with other users."""
+    m = fitted_model(spark, base_dir)
+    g = m.grid
+    final = fx.prediction(g, REGULARIZED_KEYS, g.index(FINAL_LAMBDA), "zero")
+    ladder = [fx.prediction(g, MODEL_KEYS[:j], g.index(0.0), "null") for j in range(len(LADDER_METHODS))]
+    steps = spark.createDataFrame(list(enumerate([*LADDER_METHODS, "regularization", "validation"], 1)), "step int, method string")
+    found = None
+    for rows, predictions, first in ((m.prep.test, [*ladder, final], 1), (m.prep.cleaned_validation, [final], len(ladder) + 2)):
+        scored = fx.with_effects(g, rows.select(*MODEL_KEYS, "rating"))
+        users = m.ws.table(m.ws.unique("user_errors"), user_errors(scored, F.col("rating"), predictions))
+        part = intervals(drawn_errors(users, len(predictions)), len(predictions)).withColumn("step", F.col("model") + first).drop("model")
+        found = part if found is None else found.unionByName(part)
+    return steps.join(F.broadcast(found), "step", "left")
