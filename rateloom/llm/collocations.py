@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import materialise
+from rateloom.llm.batches import materialise, slices
 from rateloom.llm.bit_filter import bit_filter, may_hold
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 from rateloom.llm.suffix_sort import frequent_prefixes
@@ -32,8 +32,9 @@ from rateloom.operators.joins import lookup
 
 LONGEST = 5
 TASK_SUFFIXES = 1 << 21  # suffixes in a task, about
-SENT_SUFFIXES = 3 << 19  # suffixes that a task sorts before it sends them
+SENT_SUFFIXES = 1 << 20  # suffixes that a task sorts before it sends them
 SAMPLED_WORDS = 1 << 21
+TEXTS = 2000  # texts that are taken apart by language at once
 PACKING = 3  # level of compression
 NO_LANGUAGE = "und"
 PART_OF_WORD = ~np.isin(np.arange(256), [0x20, *range(9, 14), *b".,;:!?"])
@@ -42,7 +43,7 @@ ENDS_PIECE = np.isin(np.arange(256), [*range(10, 14), *b".,;:!?"])
 
 def _language_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray]]:
     """Words of the texts of each language, and their hashes, which differ between languages."""
-    for batch in batches:
+    for batch in slices(batches, TEXTS):
         for lang in batch.column("lang").unique().to_pylist():
             name = np.frombuffer(lang.encode(), np.uint8)
             seed = range_hashes(prefix_sums(name), np.zeros(1, int), np.full(1, len(name)))
@@ -93,11 +94,11 @@ def _gathered(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=1)
 
 
-def _prefix_codes(suffixes: np.ndarray) -> list[np.ndarray]:
-    """A hash of the first word, the first two and so on."""
-    found = [mix(suffixes[0])]
-    for column in suffixes[1:]:
-        found.append(mix(found[-1] * np.uint64(0x9E3779B97F4A7C15) + column))
+def _prefix_code(suffixes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the first ``length`` words of every suffix."""
+    found = np.zeros(suffixes.shape[1], np.uint64)
+    for column in suffixes[:length]:
+        found = mix(found * np.uint64(0x9E3779B97F4A7C15) + column)
     return found
 
 
@@ -113,7 +114,8 @@ def _crowded(docs: DataFrame, bits: np.ndarray, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found, hashes in _language_blocks(batches):
-            codes, n = np.unique(np.concatenate(_prefix_codes(_suffixes(found, hashes, bits))[1:-1]), return_counts=True)
+            codes, n = np.unique(
+                np.concatenate([_prefix_code(_suffixes(found, hashes, bits), k) for k in range(2, LONGEST)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["code", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
@@ -133,13 +135,14 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _gathered(_suffixes(found, hashes, bits) for _, found, hashes in _language_blocks(batches)):
-            codes = _prefix_codes(suffixes)
-            route, shared = codes[1].copy(), np.zeros(len(codes[0]), np.uint8)
-            for depth in range(2, LONGEST) if len(crowded) else ():
-                again = np.isin(codes[depth - 1], crowded) & (route == codes[depth - 1])
-                route[again], shared[again] = codes[depth][again], depth
-            order = np.lexsort((codes[-1], route))
-            whole = codes[-1][order]
+            route, shared = _prefix_code(suffixes, 2), np.zeros(suffixes.shape[1], np.uint8)
+            again = np.arange(len(route)) if len(crowded) else np.zeros(0, int)
+            for length in range(3, LONGEST + 1):  # where the words so far are crowded, one more tells the tasks apart
+                again = again[np.isin(route[again], crowded)]
+                route[again], shared[again] = _prefix_code(suffixes[:, again], length), length - 1
+            whole = _prefix_code(suffixes, LONGEST)
+            order = np.lexsort((whole, route))
+            whole = whole[order]
             first = np.flatnonzero(np.concatenate([[True], whole[1:] != whole[:-1]])[:len(whole)])
             weights = np.diff(np.append(first, len(whole))).astype(np.uint32)
             order = order[first]
