@@ -22,6 +22,8 @@ its transpose, done in blocks:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,11 @@ from rateloom.llm.components import connected_components
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 
 ROWS = 1024  # documents in a row block, about
-COLUMNS = 4096  # n-grams in a column block of the product
+ROWS_AT_ONCE = 256
+COLUMNS = 2048  # n-grams in a column block of the product
 KEYED = 2048  # documents whose keys are held at once
 PARTS = 8  # parts of the keys for each task: many small ones spread evenly
+TASK_NGRAMS = 1 << 23  # n-grams whose keys a task links, at most about
 EXACT_BLOCKS = 3  # up to so many differences, keys span all blocks but as many
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -173,18 +177,12 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataF
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "nodes"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
         found = []
-        for batch in batches:
-            for part, keys, nodes in zip(*(batch.column(i) for i in range(3))):
-                keys, nodes = keys.as_buffer(), np.frombuffer(nodes.as_buffer(), np.int64)  # views, not copies
-                if part.as_py() < 0:
-                    found.append((np.frombuffer(keys, np.int64), nodes))
-                else:
-                    held.setdefault(part.as_py(), []).append((np.frombuffer(keys, np.uint64), nodes))
-        while held:
-            _, rows = held.popitem()
-            found.append(_stars(*(np.concatenate(c) for c in zip(*rows)))[2:])
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3))))
+        for part, some in groupby(rows, key=itemgetter(0)):  # the keys of one part are held at once
+            kind = np.int64 if part < 0 else np.uint64
+            keys, nodes = (np.concatenate(c) for c in zip(*((np.frombuffer(k, kind), np.frombuffer(n, np.int64)) for _, k, n in some)))
+            found.append((keys, nodes) if part < 0 else _stars(keys, nodes)[2:])
         if found:  # documents that share keys of several parts need one link
             names, node = np.unique(np.concatenate([np.concatenate(f) for f in zip(*found)]), return_inverse=True)
             label = _joined(*np.split(node, 2))
@@ -194,7 +192,7 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataF
     dealt = docs.select("doc_id", "text").mapInArrow(deal, packed)
     # links within a batch have no partner elsewhere: spread them
     target = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.abs(F.xxhash64("keys")) % parts)
-    return dealt.repartition(tasks, target).mapInArrow(link, "a long, b long").distinct()
+    return dealt.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(link, "a long, b long").distinct()
 
 
 def _least_linked(links: np.ndarray) -> np.ndarray:
@@ -202,7 +200,7 @@ def _least_linked(links: np.ndarray) -> np.ndarray:
     n = len(links)
     label = np.arange(n)
     while True:
-        least = np.concatenate([np.where(links[i:i + 256], label, n).min(1) for i in range(0, n, 256)])
+        least = np.concatenate([np.where(links[i:i + ROWS_AT_ONCE], label, n).min(1) for i in range(0, n, ROWS_AT_ONCE)])
         least = np.minimum(label, least)
         least = least[least]
         if (least == label).all():
@@ -226,8 +224,11 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         block = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
         block[row[a:b], column[a:b] - start] = 1
         overlap += block @ block.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    return _least_linked(100 * overlap.astype(np.float64) >= percent * union)
+    linked = np.empty(overlap.shape, bool)
+    for at in range(0, len(sets), ROWS_AT_ONCE):  # exact numbers take more room than the overlaps
+        part = overlap[at:at + ROWS_AT_ONCE].astype(np.int64)
+        linked[at:at + ROWS_AT_ONCE] = 100 * part >= percent * (sizes[at:at + ROWS_AT_ONCE, None] + sizes - part)
+    return _least_linked(linked)
 
 
 def possibly_linked_rows(parities: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -237,8 +238,12 @@ def possibly_linked_rows(parities: list[bytes], sizes: np.ndarray, percent: int)
     for start in range(0, packed.shape[1], COLUMNS // 8):
         signs = np.unpackbits(packed[:, start:start + COLUMNS // 8], axis=1).astype(np.float32) * 2 - 1
         different += (signs.shape[1] - signs @ signs.T) / 2
-    # members of one set only number at most (100 - percent) / (100 + percent) of both sizes
-    return _least_linked((100 + percent) * different.astype(np.float64) <= (100 - percent) * (sizes[:, None] + sizes[None, :]))
+    linked = np.empty(different.shape, bool)
+    for at in range(0, len(packed), ROWS_AT_ONCE):
+        # members of one set only number at most (100 - percent) / (100 + percent) of both sizes
+        part = different[at:at + ROWS_AT_ONCE].astype(np.int64)
+        linked[at:at + ROWS_AT_ONCE] = (100 + percent) * part <= (100 - percent) * (sizes[at:at + ROWS_AT_ONCE, None] + sizes)
+    return _least_linked(linked)
 
 
 def _in_row_blocks(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -306,8 +311,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent:
     to, the document's own included.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    tasks = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     measured = materialise(spark, _measured(docs, n, percent), "ngram-sizes")
+    ngrams = measured.agg(F.sum("n_shingles")).first()[0] or 0
+    tasks = max(-(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 2), -(-ngrams // TASK_NGRAMS))
 
     groups = connected_components(spark, _candidate_links(docs, n, percent, tasks))
     # of identical texts in a group one is compared, however many there are

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, filterfalse
 from struct import pack
 
@@ -28,10 +29,23 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
+def whole_text_tokenizer(path: str):
+    """The tokenizers library's own coder of a file, which neither cuts nor pads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ByteEncoder:
     """Ids under a byte-level vocabulary that numbers its tokens by merge rank."""
 
     # contractions, words, numbers and marks with the space before them, white space
+    # the pattern looks back over white space, for which the coder has a limited stack
+    LONG_SPACE = re.compile(r"\s{5000}")
     WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str):
@@ -43,11 +57,21 @@ class ByteEncoder:
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.size = len(ranks) + len(special)
+        self.path = path
         self.coder = tiktoken.Encoding(path, pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            yield self.coder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            if self.LONG_SPACE.search(text):
+                ids = self.library.encode(text, add_special_tokens=False).ids
+                yield pack(f"<{len(ids)}I", *ids)
+            else:
+                yield self.coder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    @cached_property
+    def library(self):
+        """The slower coder of the tokenizers library, for the texts that need it."""
+        return whole_text_tokenizer(self.path)
 
 
 class WordEncoder:
@@ -58,12 +82,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = whole_text_tokenizer(path)
         self.size = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}

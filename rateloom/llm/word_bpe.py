@@ -4,7 +4,9 @@ The vocabulary file is one of the tokenizers library: text is composed
 (NFC) and lower-cased, white space only separates, words end in a marker.
 Each short word is a contiguous array of part boundaries with the merge rank
 of every adjacent pair beside it. The smallest rank is found by scanning,
-its boundary is deleted and the two neighbouring ranks are refreshed.
+its boundary is deleted and the two neighbouring ranks are refreshed. Scanning
+takes time with the square of the length, so that words of over 200 bytes keep
+their ranks in a heap instead.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from tokenizers.pre_tokenizers import Split
 from rateloom.llm.tokens import REMEMBERED_PIECES, byte_characters
 
 NO_MERGE = 1 << 60
+SHORT_WORD = 200
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -57,6 +61,8 @@ class WordBpe:
         """Ids of one word by repeated merging of its lowest-ranked pair."""
         parts = [self.characters[b] for b in word.encode()]
         parts[-1] += self.end
+        if len(parts) > SHORT_WORD:
+            return self._merge_long(parts)
         rank = self.ranks.get
         ranks = [rank(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
         while ranks:
@@ -73,6 +79,29 @@ class WordBpe:
         vocab = self.vocab
         return [vocab[p] for p in parts if p in vocab]
 
+    def _merge_long(self, parts: list[str]) -> list[int]:
+        """The same ids for a long word; merged parts are emptied, and their neighbours linked."""
+        n = len(parts)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(self.ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:])) if pair in self.ranks]
+        heapify(heap)
+        while heap:
+            found, i = heappop(heap)
+            j = after[i]
+            if j == n or self.ranks.get((parts[i], parts[j])) != found:
+                continue  # one of the two has been merged since
+            parts[i] += parts[j]
+            parts[j] = ""
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < n:
+                    again = self.ranks.get((parts[left], parts[after[left]]))
+                    if again is not None:
+                        heappush(heap, (again, left))
+        return [self.vocab[p] for p in parts if p in self.vocab]
+
     def _plain(self, piece: str) -> list[int]:
         if piece.isascii() or max(piece) < "\u0370":
             words = self.words.findall(unicodedata.normalize("NFC", piece).lower())

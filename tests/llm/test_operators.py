@@ -310,3 +310,21 @@ def test_neighbours_among_copies(spark, monkeypatch):
         best = np.lexsort((np.arange(9000), -scores))[:10]
         hits.append(len(set(found[query].values()) & set(best.tolist())) / 10)
     assert np.mean(hits) >= 0.95
+
+
+def test_long_white_space_and_long_words():
+    from tokenizers import Tokenizer
+
+    from rateloom.llm.tokens import ByteEncoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, " \n" * 3000 + " end", "plain text"]
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(texts, ByteEncoder(path).encode_all(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, coder = Tokenizer.from_file(path), word_bpe.WordBpe(path)
+    r = random.Random(11)
+    for word in ["".join(r.choices("abcdeinorst", k=n)) for n in (199, 200, 201, 5000, 1_000_000)] + ["ab" * 700, "é" * 301]:
+        assert np.frombuffer(coder.encode_text(word)[0], "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
