@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -23,46 +24,64 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import materialise, slices
+from rateloom.llm.batches import materialise, slices, texts_of
 from rateloom.llm.bit_filter import bit_filter, may_hold
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 from rateloom.llm.suffix_sort import frequent_prefixes
-from rateloom.llm.words import Words, text_blocks
+from rateloom.llm.words import LOWER, Words, text_blocks
 from rateloom.operators.joins import lookup
 
 LONGEST = 5
 TASK_SUFFIXES = 1 << 21  # suffixes in a task, about
-SENT_SUFFIXES = 1 << 20  # suffixes that a task sorts before it sends them
+SENT_SUFFIXES = 3 << 18  # suffixes that a task sorts before it sends them
 SAMPLED_WORDS = 1 << 21
+COUNTED = 200_000  # distinct words that a task counts before it sends them on
 TEXTS = 2000  # texts that are taken apart by language at once
 PACKING = 3  # level of compression
 NO_LANGUAGE = "und"
 PART_OF_WORD = ~np.isin(np.arange(256), [0x20, *range(9, 14), *b".,;:!?"])
+SPACED = bytes(c if inside else 0x20 for c, inside in zip(LOWER, PART_OF_WORD))
 ENDS_PIECE = np.isin(np.arange(256), [*range(10, 14), *b".,;:!?"])
 
 
-def _language_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray]]:
-    """Words of the texts of each language, and their hashes, which differ between languages."""
+def _codes(words: Words, lang: str) -> np.ndarray:
+    """Hashes of words that differ between languages; 0 stands for no word."""
+    name = np.frombuffer(lang.encode(), np.uint8)
+    seed = range_hashes(prefix_sums(name), np.zeros(1, int), np.full(1, len(name)))
+    return mix(mix(seed) + words.hashes()) | np.uint64(1)
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in slices(batches, TEXTS):
         for lang in batch.column("lang").unique().to_pylist():
-            name = np.frombuffer(lang.encode(), np.uint8)
-            seed = range_hashes(prefix_sums(name), np.zeros(1, int), np.full(1, len(name)))
-            for _, texts in text_blocks(batch.filter(pc.equal(batch.column("lang"), lang))):
-                words = Words(texts, PART_OF_WORD)
-                yield lang, words, mix(mix(seed) + words.hashes()) | np.uint64(1)  # 0 stands for no word
+            yield lang, batch.filter(pc.equal(batch.column("lang"), lang))
+
+
+def _language_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of blocks of texts of one language, and their codes."""
+    for lang, batch in _by_language(batches):
+        for _, texts in text_blocks(batch):
+            words = Words(texts, PART_OF_WORD)
+            yield words, _codes(words, lang)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``lang, code, word, n`` of every word; ``code`` is its hash within the language."""
 
+    def counted(lang: str, found: Counter[bytes]) -> pa.RecordBatch:
+        codes = _codes(Words(list(found), PART_OF_WORD), lang)
+        return pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(found)), pa.array(codes.view(np.int64)), pa.array(found.keys(), pa.binary()).cast(pa.string()),
+            pa.array(found.values())], ["lang", "code", "word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, hashes in _language_blocks(batches):
-            codes, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            text = words.data.tobytes()
-            found = [text[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(n)), pa.array(codes.view(np.int64)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(n)],
-                ["lang", "code", "word", "n"])
+        held: dict[str, Counter[bytes]] = defaultdict(Counter)
+        for lang, batch in _by_language(batches):
+            for text in texts_of(batch.column("text")):
+                held[lang].update(text.translate(SPACED).split())
+            if sum(map(len, held.values())) > COUNTED:
+                yield from (counted(lang, held.pop(lang)) for lang in list(held) if held[lang])
+        yield from (counted(lang, found) for lang, found in held.items() if found)
 
     return docs.mapInArrow(count, "lang string, code long, word string, n long").groupBy("lang", "code", "word").agg(F.sum("n").alias("n"))
 
@@ -113,7 +132,7 @@ def _crowded(docs: DataFrame, bits: np.ndarray, words: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found, hashes in _language_blocks(batches):
+        for found, hashes in _language_blocks(batches):
             codes, n = np.unique(
                 np.concatenate([_prefix_code(_suffixes(found, hashes, bits), k) for k in range(2, LONGEST)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["code", "n"])
@@ -134,7 +153,7 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-words // TASK_SUFFIXES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _gathered(_suffixes(found, hashes, bits) for _, found, hashes in _language_blocks(batches)):
+        for suffixes in _gathered(_suffixes(found, hashes, bits) for found, hashes in _language_blocks(batches)):
             route, shared = _prefix_code(suffixes, 2), np.zeros(suffixes.shape[1], np.uint8)
             again = np.arange(len(route)) if len(crowded) else np.zeros(0, int)
             for length in range(3, LONGEST + 1):  # where the words so far are crowded, one more tells the tasks apart

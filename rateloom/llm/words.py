@@ -10,7 +10,7 @@ import pyarrow as pa
 from rateloom.llm.batches import texts_of
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 
-BLOCK_BYTES = 2 << 20  # text worked on at once, unless a single one is longer
+BLOCK_BYTES = 1 << 19  # text worked on at once, unless a single one is longer
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
