@@ -58,9 +58,14 @@ def fit_joint_effects(train: DataFrame, keys: list[str], lam: float, mu: float,
     while off and math.sqrt(off) > lam * tolerance:
         step = state.join(product(state), ["key", "place"]).withColumn("ap", F.col("ap") + lam * F.col("p"))
         step = ws.table(ws.unique("joint_state"), step)
-        length = scaled / step.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
-        rest = F.col("r") - length * F.col("ap")
-        off, left = step.agg(F.sum(rest * rest), F.sum(rest * rest / scale)).first()
+        r, ap = F.col("r"), F.col("ap")
+        total = step.agg(F.sum(F.col("p") * ap).alias("pap"), *[
+            F.sum(a * b / by).alias(name) for by, end in ((F.lit(1.0), ""), (scale, "_scaled"))
+            for a, b, name in ((r, r, "rr" + end), (r, ap, "rap" + end), (ap, ap, "apap" + end))]).first()
+        length = scaled / total["pap"]
+        # the squares of r - length * ap, before and after scaling
+        off, left = (max(0.0, total["rr" + end] - 2 * length * total["rap" + end] + length**2 * total["apap" + end]) for end in ("", "_scaled"))
+        rest = r - length * ap
         state = step.select("key", "place", "n", (F.col("x") + length * F.col("p")).alias("x"), rest.alias("r"),
                             (rest / scale + left / scaled * F.col("p")).alias("p"))
         scaled = left
