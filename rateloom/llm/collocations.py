@@ -35,6 +35,7 @@ LONGEST = 5
 TASK_SUFFIXES = 1 << 21  # suffixes in a task, about
 SENT_SUFFIXES = 3 << 18  # suffixes that a task sorts before it sends them
 SAMPLED_WORDS = 1 << 21
+NUMBERED = 1 << 17  # words that travel as short numbers
 COUNTED = 200_000  # distinct words that a task counts before it sends them on
 TEXTS = 2000  # texts that are taken apart by language at once
 PACKING = 3  # level of compression
@@ -45,10 +46,10 @@ ENDS_PIECE = np.isin(np.arange(256), [*range(10, 14), *b".,;:!?"])
 
 
 def _codes(words: Words, lang: str) -> np.ndarray:
-    """Hashes of words that differ between languages; 0 stands for no word."""
+    """Hashes of words that differ between languages, from 2**63 on."""
     name = np.frombuffer(lang.encode(), np.uint8)
     seed = range_hashes(prefix_sums(name), np.zeros(1, int), np.full(1, len(name)))
-    return mix(mix(seed) + words.hashes()) | np.uint64(1)
+    return mix(mix(seed) + words.hashes()) | np.uint64(1 << 63)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -86,20 +87,53 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, code long, word string, n long").groupBy("lang", "code", "word").agg(F.sum("n").alias("n"))
 
 
-def _suffixes(words: Words, hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+class Numbering:
+    """Short numbers for the most frequent words, which make up most of a corpus.
+
+    They keep suffixes small on their way between tasks. Other words that may
+    be frequent enough keep their codes, and 0 stands for no word.
+    """
+
+    def __init__(self, top: np.ndarray, bits: np.ndarray):
+        self.codes, self.bits = np.append(np.uint64(0), top), bits
+        self.order = np.argsort(self.codes)
+        self.sorted = self.codes[self.order]
+
+    def numbers(self, codes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.sorted, codes), len(self.sorted) - 1)
+        return np.where(self.sorted[at] == codes, self.order[at].astype(np.uint64), np.where(may_hold(self.bits, codes), codes, np.uint64(0)))
+
+    def words(self, numbers: np.ndarray) -> np.ndarray:
+        """The codes that numbers stand for."""
+        known = numbers < len(self.codes)
+        return np.where(known, self.codes[np.where(known, numbers, 0)], numbers)
+
+
+def _suffixes(words: Words, numbers: np.ndarray) -> np.ndarray:
     """The words from each place on, up to the end of a piece or a rare word; one-word suffixes are left out."""
     piece = np.concatenate([[0], np.cumsum(ENDS_PIECE[words.data])])[words.starts]
     piece = np.append(piece, np.full(LONGEST, -1))
-    hashes = np.append(np.where(may_hold(bits, hashes), hashes, np.uint64(0)), np.zeros(LONGEST, np.uint64))
+    numbers = np.append(numbers, np.zeros(LONGEST, np.uint64))
     n = len(words.starts)
     found = np.zeros((LONGEST, n), np.uint64)
     goes_on = np.ones(n, bool)
     for depth in range(LONGEST):
-        goes_on &= (piece[depth:depth + n] == piece[:n]) & (hashes[depth:depth + n] > 0)
-        found[depth] = np.where(goes_on, hashes[depth:depth + n], 0)
+        goes_on &= (piece[depth:depth + n] == piece[:n]) & (numbers[depth:depth + n] > 0)
+        found[depth] = np.where(goes_on, numbers[depth:depth + n], 0)
     return found[:, found[1] > 0]
 
 
+def _packed(suffixes: np.ndarray) -> bytes:
+    """Suffixes with bytes of one place together, most of which are 0."""
+    places = np.ascontiguousarray(suffixes).view(np.uint8).reshape(LONGEST, -1, 8).transpose(0, 2, 1)
+    return zstandard.compress(places.tobytes(), PACKING)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(LONGEST, 8, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(places).view(np.uint64)[..., 0]
+
+
 def _gathered(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """The suffixes of several blocks together, for equal ones to meet before they are sent."""
     held, n = [], 0
@@ -121,7 +155,7 @@ def _prefix_code(suffixes: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _crowded(docs: DataFrame, bits: np.ndarray, words: int) -> np.ndarray:
+def _crowded(docs: DataFrame, numbering: Numbering, words: int) -> np.ndarray:
     """Hashes of leading words that begin more suffixes than a task should hold.
 
     They are found in a sample of the documents of about ``SAMPLED_WORDS``
@@ -134,7 +168,7 @@ def _crowded(docs: DataFrame, bits: np.ndarray, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, hashes in _language_blocks(batches):
             codes, n = np.unique(
-                np.concatenate([_prefix_code(_suffixes(found, hashes, bits), k) for k in range(2, LONGEST)]), return_counts=True)
+                np.concatenate([_prefix_code(_suffixes(found, numbering.numbers(hashes)), k) for k in range(2, LONGEST)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["code", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
@@ -143,17 +177,17 @@ def _crowded(docs: DataFrame, bits: np.ndarray, words: int) -> np.ndarray:
     return np.sort(counted.where(F.col("n") > most).select("code").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) -> DataFrame:
+def count_phrases(docs: DataFrame, numbering: Numbering, words: int, least: int) -> DataFrame:
     """Every phrase of two to five words that occurs ``least`` times: ``words`` (their codes) and ``a``.
 
-    ``bits`` holds the words that may be frequent enough, ``words`` says how
-    many there are in all.
+    ``numbering`` knows the words that may be frequent enough, ``words`` says
+    how many there are in all.
     """
-    crowded = _crowded(docs, bits, words)
+    crowded = _crowded(docs, numbering, words)
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-words // TASK_SUFFIXES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _gathered(_suffixes(found, hashes, bits) for found, hashes in _language_blocks(batches)):
+        for suffixes in _gathered(_suffixes(found, numbering.numbers(hashes)) for found, hashes in _language_blocks(batches)):
             route, shared = _prefix_code(suffixes, 2), np.zeros(suffixes.shape[1], np.uint8)
             again = np.arange(len(route)) if len(crowded) else np.zeros(0, int)
             for length in range(3, LONGEST + 1):  # where the words so far are crowded, one more tells the tasks apart
@@ -168,7 +202,7 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
             task = ((route[order] >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
             edges = [0, *(np.flatnonzero(np.diff(task)) + 1), len(task)]
             # sorted by their first words, the suffixes of a task are alike and pack well
-            rows = [(task[a], zstandard.compress(suffixes[:, order[a:b]].tobytes(), PACKING), weights[a:b].tobytes(), shared[order[a:b]].tobytes())
+            rows = [(task[a], _packed(suffixes[:, order[a:b]]), weights[a:b].tobytes(), shared[order[a:b]].tobytes())
                     for a, b in zip(edges, edges[1:]) if a < b]
             if rows:
                 numbers, *packed = zip(*rows)
@@ -176,17 +210,17 @@ def count_phrases(docs: DataFrame, bits: np.ndarray, words: int, least: int) ->
                     [pa.array(numbers, pa.int32()), *(pa.array(c, pa.binary()) for c in packed)], ["task", "suffixes", "weights", "shared"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [(np.frombuffer(zstandard.decompress(packed), np.uint64), np.frombuffer(weights, np.uint32), np.frombuffer(shared, np.uint8))
+        blocks = [(_unpacked(packed), np.frombuffer(weights, np.uint32), np.frombuffer(shared, np.uint8))
                   for batch in batches for packed, weights, shared in zip(*(batch.column(c).to_pylist() for c in ("suffixes", "weights", "shared")))]
         if not blocks:
             return
-        suffixes = np.concatenate([b[0].reshape(LONGEST, -1) for b in blocks], axis=1)
+        suffixes = np.concatenate([b[0] for b in blocks], axis=1)
         weights, shared = (np.concatenate([b[i] for b in blocks]) for i in (1, 2))
         del blocks
         phrases = frequent_prefixes(suffixes, weights, least, shared)
         while some := list(islice(phrases, 10_000)):
             yield pa.RecordBatch.from_arrays([
-                pa.array([suffixes[:length, row].view(np.int64) for row, length, _ in some], pa.list_(pa.int64())),
+                pa.array([numbering.words(suffixes[:length, row]).view(np.int64) for row, length, _ in some], pa.list_(pa.int64())),
                 pa.array([n for _, _, n in some], pa.int64())], ["words", "a"])
 
     dealt = docs.mapInArrow(deal, "task int, suffixes binary, weights binary, shared binary")
@@ -216,7 +250,9 @@ def phrase_collocations(spark: SparkSession, docs: DataFrame, least: int = 100,
     totals = materialise(spark, counted.groupBy("lang").agg(F.sum("n").alias("total")), "language-sizes")
     frequent = materialise(spark, counted.where(F.col("n") >= least), "frequent-words")
     size = totals.agg(F.sum("total")).first()[0] or 0
-    phrases = materialise(spark, count_phrases(docs, bit_filter(frequent, "code"), size, least), "phrases")
+    numbered = frequent.orderBy(F.desc("n"), "code").limit(NUMBERED).select("code").toArrow().column(0).to_numpy()
+    numbering = Numbering(numbered.view(np.uint64), bit_filter(frequent, "code"))
+    phrases = materialise(spark, count_phrases(docs, numbering, size, least), "phrases")
 
     longer = phrases.where(F.size("words") > 2).select(
         F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"))).alias("words"), F.col("a").alias("within"))
