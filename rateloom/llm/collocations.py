@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import materialise, slices, texts_of
+from rateloom.llm.batches import materialise, slices, texts_of, tidy
 from rateloom.llm.bit_filter import bit_filter, may_hold
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 from rateloom.llm.suffix_sort import frequent_prefixes
@@ -84,7 +84,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 yield from (counted(lang, held.pop(lang)) for lang in list(held) if held[lang])
         yield from (counted(lang, found) for lang, found in held.items() if found)
 
-    return docs.mapInArrow(count, "lang string, code long, word string, n long").groupBy("lang", "code", "word").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(tidy(count), "lang string, code long, word string, n long").groupBy("lang", "code", "word").agg(F.sum("n").alias("n"))
 
 
 class Numbering:
@@ -172,7 +172,7 @@ def _crowded(docs: DataFrame, numbering: Numbering, words: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(codes[n > 1].view(np.int64)), pa.array(n[n > 1])], ["code", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    counted = sample.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = sample.mapInArrow(tidy(count), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     most = max(TASK_SUFFIXES // 8 // share, 32)
     return np.sort(counted.where(F.col("n") > most).select("code").toArrow().column(0).to_numpy().view(np.uint64))
 
@@ -223,8 +223,8 @@ def count_phrases(docs: DataFrame, numbering: Numbering, words: int, least: int)
                 pa.array([numbering.words(suffixes[:length, row]).view(np.int64) for row, length, _ in some], pa.list_(pa.int64())),
                 pa.array([n for _, _, n in some], pa.int64())], ["words", "a"])
 
-    dealt = docs.mapInArrow(deal, "task int, suffixes binary, weights binary, shared binary")
-    found = dealt.repartitionById(tasks, "task").mapInArrow(sort, "words array<long>, a long")
+    dealt = docs.mapInArrow(tidy(deal), "task int, suffixes binary, weights binary, shared binary")
+    found = dealt.repartitionById(tasks, "task").mapInArrow(tidy(sort), "words array<long>, a long")
     return found.groupBy("words").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 

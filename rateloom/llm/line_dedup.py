@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import long_array, materialise, slices, texts_of
+from rateloom.llm.batches import long_array, materialise, slices, texts_of, tidy
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 LINES = "place long, doc_id long, at int, line int, id_a long, id_b long, needed array<int>"
@@ -74,7 +74,7 @@ def _ranks(spark: SparkSession, runs: DataFrame) -> DataFrame:
 
     keys = runs.groupBy("first", "second").count().where("count > 1").select("first", "second")
     keys = keys.repartitionByRange("first", "second").sortWithinPartitions("first", "second")
-    keys = materialise(spark, keys.mapInArrow(number, "first long, second long, rank long"), "line-keys")
+    keys = materialise(spark, keys.mapInArrow(tidy(number), "first long, second long, rank long"), "line-keys")
     return materialise(spark, runs.join(keys, ["first", "second"]).select("place", "at", "rank"), "line-ranks")
 
 
@@ -85,7 +85,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int) -> Data
     document. Earlier means a smaller ``doc_id``, then ``place``, then line.
     Returns ``place`` and the ascending array ``lines``, numbered from 0.
     """
-    lines = docs.select("place", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_number_lines(min_words), LINES)
+    lines = docs.select("place", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(_number_lines(min_words)), LINES)
     # a repeated row is the same document
     lines = materialise(spark, lines.dropDuplicates(["place", "at"]), "lines")
     ranks = _ranks(spark, lines.select("place", "at", F.col("id_a").alias("first"), F.col("id_b").alias("second")))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import long_array, materialise, slices, sorted_groups, texts_of
+from rateloom.llm.batches import long_array, materialise, slices, sorted_groups, texts_of, tidy
 from rateloom.llm.components import connected_components
 from rateloom.llm.hashing import mix, prefix_sums, range_hashes
 
@@ -189,10 +189,10 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataF
             moved = np.flatnonzero(label != np.arange(len(label)))
             yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[label[moved]])], ["a", "b"])
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, packed)
+    dealt = docs.select("doc_id", "text").mapInArrow(tidy(deal), packed)
     # links within a batch have no partner elsewhere: spread them
     target = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.abs(F.xxhash64("keys")) % parts)
-    return dealt.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(link, "a long, b long").distinct()
+    return dealt.repartition(tasks, target).sortWithinPartitions("part").mapInArrow(tidy(link), "a long, b long").distinct()
 
 
 def _least_linked(links: np.ndarray) -> np.ndarray:
@@ -274,7 +274,7 @@ def _links_of(rows: DataFrame, group: list[str], labels) -> DataFrame:
 
     pairs = rows.withColumn("other", F.explode("others")).withColumns({
         "i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("block", "other", "others")
-    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
+    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(tidy(link), "a long, b long")
 
 
 def _measured(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -294,8 +294,7 @@ def _measured(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ["doc_id", "hash", "size", "n_shingles", "parities"])
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
-    return rows.mapInArrow(
-        measure, "doc_id long, hash long, size int, n_shingles long, parities array<struct<size_class:int,bits:binary>>")
+    return rows.mapInArrow(tidy(measure), "doc_id long, hash long, size int, n_shingles long, parities array<struct<size_class:int,bits:binary>>")
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, n: int = 5, percent: int = 80, large: int = ROWS) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from rateloom.llm.batches import materialise
+from rateloom.llm.batches import materialise, tidy
 from rateloom.llm.hashing import mix
 from rateloom.llm.tokens import ByteEncoder, encoder
 
@@ -182,8 +182,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
         packer.finish()
         yield results()
 
-    tokens = docs.select("doc_id", "text").mapInArrow(tokenise, "doc_id long, near long, id_bytes int, ids binary")
+    tokens = docs.select("doc_id", "text").mapInArrow(tidy(tokenise), "doc_id long, near long, id_bytes int, ids binary")
     stored = materialise(spark, tokens, "packing-tokens")
     # a range of (near, doc_id) can be cut anywhere, so a frequent value fills no task
     laid_out = stored.repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
-    return laid_out.mapInArrow(pack, PIECES)
+    return laid_out.mapInArrow(tidy(pack), PIECES)

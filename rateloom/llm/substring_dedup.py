@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateloom.llm.batches import long_array, materialise, slices, sorted_groups, texts_of
+from rateloom.llm.batches import long_array, materialise, slices, sorted_groups, texts_of, tidy
 from rateloom.llm.hashing import INVERSE, mix, powers, prefix_sums, range_hashes
 from rateloom.llm.run_length_index import RunLengthIndex
 
@@ -140,7 +140,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int, hot_segmen
     # rows equal in id and text are repeated in the same places
     placed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("place"))
     texts = placed.select("place", F.col("row.text").alias("text"))
-    segments = materialise(spark, texts.mapInArrow(_cut(length), SEGMENTS), "segments")
+    segments = materialise(spark, texts.mapInArrow(tidy(_cut(length)), SEGMENTS), "segments")
 
     distinct = segments.groupBy("key", "digest").agg(
         F.count("*").alias("n"), F.max("windows").alias("windows"), F.max("inner").alias("inner"), F.min(F.struct("place", "start")).alias("at"))
@@ -167,10 +167,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int, hot_segmen
     # a repeated row gives its segments again: the bucket's index must see them once
     gathered = (found.where(F.col("different") <= hot_segments).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
                 .repartition(buckets, "bucket").dropDuplicates(["bucket", "key", "digest"]).sortWithinPartitions("bucket"))
-    recurring = whole.unionByName(gathered.mapInArrow(_recurring_windows(length), "key long, digest long, first int, last int"))
+    recurring = whole.unionByName(gathered.mapInArrow(tidy(_recurring_windows(length)), "key long, digest long, first int, last int"))
     if totals[1] and totals[1] > hot_segments:
-        windows = found.where(F.col("different") > hot_segments).dropDuplicates(["key", "digest"]).mapInArrow(
-            _window_hashes(length), "key long, digest long, n long, first int, window long")
+        windows = found.where(F.col("different") > hot_segments).dropDuplicates(["key", "digest"]).mapInArrow(tidy(_window_hashes(length)), "key long, digest long, n long, first int, window long")
         windows = materialise(spark, windows, "windows")
         often = materialise(spark, windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"), "windows-often")
         recurring = recurring.unionByName(windows.join(often, "window").select(
