@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,8 @@ PIECE = 500  # bytes compressed at once: short, so that the dictionary matters
 DICTIONARY = 32_768
 LEVEL = 1
 SAMPLE_ROWS = 6000  # labelled documents taken for the fit, at most
-SAMPLE_CHARS = 16_384  # of each, at most
+SAMPLE_PARTS = 32  # parts of each, at most, drawn from all over the text
+PART_CHARS = 512
 SAMPLE_PIECES = 6000  # pieces given to the dictionary builder, at most
 
 
@@ -90,18 +92,27 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return float(w[0] - scaled @ mean), float(scaled[0]), float(scaled[1])
 
 
+def _drawn_parts(text: Column, seed: Column) -> Column:
+    """A text, or where it is long some of its parts in their order, chosen by a hash."""
+    parts = F.sequence(F.lit(0), F.floor(F.length(text) / PART_CHARS))
+    drawn = F.slice(F.array_sort(F.transform(parts, lambda i: F.struct(F.xxhash64(seed, i).alias("draw"), i.alias("i")))), 1, SAMPLE_PARTS)
+    chosen = F.array_sort(F.transform(drawn, lambda d: d["i"]))
+    return F.array_join(F.transform(chosen, lambda i: F.substring(text, (i * PART_CHARS + 1).cast("int"), F.lit(PART_CHARS))), "")
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """Fit on ``docs`` (``doc_id, text``) labelled by ``labels`` (``doc_id, quality``).
 
     At most ``SAMPLE_ROWS`` labelled documents are taken, in an order given
-    by a hash of their id, and at most ``SAMPLE_CHARS`` characters of each.
+    by a hash of their id, and at most ``SAMPLE_PARTS`` parts of each.
     Rows without a label of 0 or 1 are left out.
     """
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
-    rows = (docs.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "quality", _drawn_parts(F.col("text"), F.col("doc_id")).alias("text")).collect()
+    # by a checksum, for labels may follow the order of the ids
+    rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"] or ""))
     y = np.array([r["quality"] for r in rows], float)
     prior = float(y.mean()) if len(y) else 0.5
     building, checking = rows[::2], rows[1::2]

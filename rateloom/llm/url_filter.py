@@ -16,8 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateloom.llm.batches import materialise
+from rateloom.operators.joins import lookup
+
 TRAINING_URLS = 100_000  # labelled URLs the trees are fitted on, about, at most
 TREES, DEPTH = 10, 4
+FOLDS = 5  # groups of hosts whose labels are kept from each other
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -30,7 +34,7 @@ class Rule(NamedTuple):
 
 
 FEATURES = ("url_length", "host_depth", "path_depth", "digit_ratio", "entropy", "n_parameters",
-            "has_fragment", "n_hyphens", "longest_part", "suffix_share", "suffix_blocked")
+            "has_fragment", "n_hyphens", "longest_part", "suffix_blocked", "directory_blocked")
 
 
 def host_of(url: Column) -> Column:
@@ -70,7 +74,23 @@ def _lexical(urls: DataFrame) -> DataFrame:
         "entropy": _entropy(url), "n_parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")),
         "has_fragment": url.contains("#").cast("int"), "n_hyphens": F.regexp_count(host, F.lit("-")),
         "longest_part": F.array_max(F.transform(F.split(host, r"\."), F.length)),
-        "suffix": F.substring_index(host, ".", -1)})
+        "suffix": F.substring_index(host, ".", -1), "directory": F.coalesce(F.get(F.split("path", "/"), 1), F.lit("")),
+        "fold": F.pmod(F.xxhash64("host"), F.lit(FOLDS))})
+
+
+def _with_statistics(urls: DataFrame, key: str, share: float) -> DataFrame:
+    """``urls`` with how often their ``key`` is blocked; ``share`` is the rate of all.
+
+    A labelled URL sees the labels of other hosts only: with its own it would
+    carry the answer, and the trees would learn nothing for new hosts.
+    """
+    folds = urls.groupBy(key, "fold").agg(F.count("blocked").alias("labelled"), F.sum("blocked").alias("hits"))
+    folds = materialise(urls.sparkSession, folds.fillna(0.0, "hits"), f"url-{key}")
+    sums = folds.groupBy(key).agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "hits")])
+    table = materialise(urls.sparkSession, folds.join(sums, key), f"url-{key}-statistics")
+    own = F.col("blocked").isNotNull().cast("int")
+    rate = (F.col("all_hits") - own * F.col("hits") + 10 * share) / (F.col("all_labelled") - own * F.col("labelled") + 10)
+    return lookup(urls, table, [key, "fold"]).select(*urls.columns, rate.alias(f"{key}_blocked"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -87,20 +107,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     urls = urls.withColumn("matched", matching_rule(F.col("host"), F.col("path"), rules))
     found = _lexical(urls).withColumn("blocked", (F.col("matched.verdict") == "block").cast("double"))
 
-    # one row for each last label of a host; trees see how common it is and how often blocked
-    suffixes = found.groupBy("suffix").agg(
-        F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.sum(F.coalesce("blocked", F.lit(0.0))).alias("n_blocked"))
-    totals = suffixes.agg(F.sum("n"), F.sum("labelled"), F.sum("n_blocked")).first()
-    n_urls, n_labelled, n_blocked = (float(t or 0) for t in totals)
+    totals = found.agg(F.count("blocked"), F.sum("blocked")).first()
+    n_labelled, n_blocked = (float(t or 0) for t in totals)
     columns = ["page_id", "host", "path", "matched.rule"]
     if n_blocked in (0.0, n_labelled):
         rest = "block" if n_blocked else "allow"
         return found.select(*columns, F.coalesce("matched.verdict", F.lit(rest)).alias("verdict"),
                             F.lit(None).cast("double").alias("block_score"))
     share = n_blocked / n_labelled
-    suffixes = suffixes.select("suffix", (F.col("n") / n_urls).alias("suffix_share"),
-                               ((F.col("n_blocked") + 10 * share) / (F.col("labelled") + 10)).alias("suffix_blocked"))
-    found = found.join(suffixes, "suffix")
+    for key in ("suffix", "directory"):
+        found = _with_statistics(found, key, share)
 
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found)
     part = min(1.0, TRAINING_URLS / n_labelled)

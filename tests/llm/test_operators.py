@@ -328,3 +328,26 @@ def test_long_white_space_and_long_words():
     r = random.Random(11)
     for word in ["".join(r.choices("abcdeinorst", k=n)) for n in (199, 200, 201, 5000, 1_000_000)] + ["ab" * 700, "é" * 301]:
         assert np.frombuffer(coder.encode_text(word)[0], "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+def test_trees_judge_hosts_without_rules(spark):
+    rules = (Rule("block", "com", "/casino/"), Rule("allow", "com", "/"))
+    r = random.Random(3)
+    hosts = [f"{''.join(r.choices('abcdefgh', k=7))}.{end}" for end in ("com", "org") for _ in range(40)]
+    urls = [(i, f"http://{r.choice(hosts)}/{r.choice(['casino', 'news', 'help'])}/{r.randrange(9999)}") for i in range(1500)]
+    found = url_filter.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).where("rule IS NULL").collect()
+    assert len(found) > 500
+    right = [(x["verdict"] == "block") == x["path"].startswith("/casino/") for x in found]
+    assert np.mean(right) > 0.95
+
+
+def test_quality_is_learnt_from_the_ends_of_long_texts(spark):
+    r = random.Random(5)
+    plain = "the river runs under a stone bridge and the light walks on it by night".split()
+    noise = "BUY cheap$$$ WIN!! click NOW 100% free### offer".split()
+    # made up: all texts begin alike for 20,000 characters, and only bad ones end in advertising
+    rows = [(i, " ".join(r.choices(plain, k=4500)) + " " + " ".join(r.choices(noise if i % 2 else plain, k=4500)), 1 - i % 2) for i in range(60)]
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows[:40]], "doc_id long, quality int")
+    model = compression_classifier.fit(docs, labels)
+    assert [s >= 0.5 for s in model.score([t for _, t, _ in rows[40:]])] == [q == 1 for _, _, q in rows[40:]]
