@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +78,33 @@ def upsert_catalogue(movies: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(has_update, F.col("new_genres")).otherwise(F.col("genres")).alias("genres"),
         change.alias("change"),
     )
+
+
+TITLE_YEAR = re.compile(r"(.*) \([0-9 \-]*\)", re.DOTALL)
+LAST_WORD = re.compile(r"(.*), ([^\s,]+)", re.DOTALL)
+
+
+def plain_name(title: str) -> str:
+    """The letters and digits of a title without its year, in upper case and
+    without accents; 'Harbor, The' counts as 'The Harbor'."""
+    year = TITLE_YEAR.fullmatch(title)
+    name = year[1] if year else title
+    moved = LAST_WORD.fullmatch(name)
+    if moved:
+        name = f"{moved[2]} {moved[1]}"
+    return "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c)[0] in "LN").upper()
+
+
+def duplicate_items(movies: DataFrame) -> DataFrame:
+    """``item_id, group_id, title, release_year`` of the items that share their
+    release year and plain name with others; ``group_id`` is the least id."""
+
+    def name_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = pa.array([plain_name(t) for t in batch.column("title").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, names], [*batch.schema.names, "name"])
+
+    named = parse_titles(movies).where("release_year IS NOT NULL AND title IS NOT NULL").mapInArrow(
+        name_all, "item_id bigint, title string, release_year int, name string").where("name <> ''")
+    groups = named.groupBy("release_year", "name").agg(F.min("item_id").alias("group_id"), F.count("*").alias("n")).where("n > 1")
+    return named.join(groups, ["release_year", "name"]).select("item_id", "group_id", "title", "release_year")

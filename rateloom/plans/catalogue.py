@@ -137,3 +137,9 @@ SELECT coalesce(m.item_id, w.item_id) AS item_id,
             WHEN m.title IS DISTINCT FROM w.title OR m.genres IS DISTINCT FROM w.genres THEN 'updated'
             ELSE 'unchanged' END AS change
 FROM movies m FULL OUTER JOIN winners w ON m.item_id = w.item_id""")
+
+
+def duplicate_catalogue_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items of one release year whose names differ at most in case, accents,
+    punctuation and the place of a trailing article."""
+    return cat.duplicate_items(read_table(spark, base_dir, "movies"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rateloom.functions.time import epoch_seconds
 from rateloom.operators import activity, feed
 from rateloom.operators.catalogue import parse_titles
+from rateloom.operators.history import history_features
 from rateloom.operators.joins import lookup
 from rateloom.operators.profiling import merge_counts
 from rateloom.operators.staging import Workspace
@@ -255,3 +256,21 @@ def rolling_active_users(spark: SparkSession, base_dir: str, work_dir: str | Non
     path = Workspace(spark, "daily_summaries", work_dir).path("summaries")
     activity.add_to_summaries(feed.valid_ratings(read_table(spark, base_dir, "ratings")), path)
     return activity.rolling_activity(activity.read_summaries(spark, path))
+
+
+def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct rating with what was known about its user and item just
+    before it, written as a feature table."""
+    prep = prepared(spark, base_dir)
+    events = prep.ws.table(prep.ws.unique("events"), feed.dedupe_ratings(prep.valid))
+    return prep.ws.table(prep.ws.unique("history_features"), history_features(events, prep.ws))
+
+
+RATING_HISTORY_FEATURES_SQL = with_ctes(VALID_SQL + """,
+events AS (SELECT DISTINCT user_id, item_id, rating, ts FROM valid)""", """
+SELECT user_id, item_id, rating, ts, count(*) OVER u AS user_n, avg(rating) OVER u AS user_mean,
+       count(*) OVER i AS item_n, avg(rating) OVER i AS item_mean, avg(rating) OVER a AS all_mean
+FROM events
+WINDOW u AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       i AS (PARTITION BY item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       a AS (ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rateloom.operators.catalogue import upsert_catalogue
+from rateloom.operators.catalogue import duplicate_items, upsert_catalogue
 from rateloom.operators.profiling import log_histogram, merge_counts, missing_counts, value_ranges
 from rateloom.plans.ingest import RatingStore, file_audit, ingest_lines
+from rateloom.plans.snapshots import reconcile
 from rateloom.sources.text_lines import parse_catalogue_lines, parse_rating_lines
 
 LINES = "file string, line_no bigint, line string"
@@ -80,3 +81,21 @@ def test_merge_counts(spark):
     a = spark.range(5).agg(F.count(F.lit(1)).alias("x"))
     b = spark.range(3).agg(F.count(F.lit(1)).alias("y"))
     assert tuple(merge_counts([a, b], ["x", "y"]).first()) == (5, 3)
+
+
+def test_snapshots_are_compared_with_the_stored_ratings(spark):
+    rows = [("a", 1, 10, 3.0, 100), ("a", 1, 10, 3.0, 100), ("a", 1, 10, 2.0, 90), ("a", 1, 11, 4.0, 100), ("a", 2, 10, 5.0, 200),
+            ("a", 2, 11, 5.0, 100), ("a", 3, 10, 1.0, 100), ("b", 1, 10, 2.0, 90), ("b", 9, 9, 7.0, 100), ("b", 9, 9, 4.0, -1)]
+    snapshots = spark.createDataFrame(rows, "path string, user_id bigint, item_id bigint, rating double, ts bigint")
+    stored = spark.createDataFrame([(1, 10, 3.0, 100), (2, 10, 4.0, 100), (2, 11, 1.0, 100), (3, 10, 1.5, 300), (8, 8, 1.0, 1)], FEED)
+    found = {tuple(r)[:3]: (r["status"], r["stored_ts"]) for r in reconcile(snapshots, stored).collect()}
+    assert found == {("a", 1, 11): ("missing", None), ("a", 2, 10): ("behind", 100), ("a", 2, 11): ("conflict", 100),
+                     ("a", 3, 10): ("ahead", 300), ("b", 1, 10): ("ahead", 100)}
+
+
+def test_items_listed_twice(spark):
+    titles = ["Harbor, The (1999)", "THE HARBOR (1999)", "The  Har-bor! (1999)", "The Harbor (2000)", "Café (1999)", "Cafe\u0301 (1999)",
+              "... (1999)", "!!! (1999)", "No Year", "No Year", "Ⅷ (1999)", "viii (1999)", " Solo (1999) "]
+    movies = spark.createDataFrame([(i, t, None) for i, t in enumerate(titles)], "item_id bigint, title string, genres string")
+    found = {r["item_id"]: (r["group_id"], r["release_year"]) for r in duplicate_items(movies).collect()}
+    assert found == {0: (0, 1999), 1: (0, 1999), 2: (0, 1999), 4: (4, 1999), 5: (4, 1999), 10: (10, 1999), 11: (10, 1999)}
