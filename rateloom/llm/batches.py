@@ -5,6 +5,8 @@ from __future__ import annotations
 import ctypes
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from rateloom.session import new_run_folder
 
 
+# where the paths of tables written within noting_tables are put down
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting_tables() -> Iterator[list[str]]:
+    """Collects the paths of the tables that :func:`materialise` writes meanwhile."""
+    token = _noted.set([])
+    try:
+        yield _noted.get()
+    finally:
+        _noted.reset(token)
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables noted before, and take them off the list."""
+    while paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
@@ -22,6 +45,8 @@ def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{new_run_folder(spark, name)}-{uuid.uuid4().hex[:6]}"
     df.write.parquet(path)
+    if _noted.get() is not None:
+        _noted.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
