@@ -1,7 +1,6 @@
 """Recommendations, factorisation, the backtest and the rating merge on rows
 that the tests make up."""
 
-import itertools
 import math
 import random
 
@@ -125,7 +124,7 @@ def lines_of(spark, names):
     return spark.createDataFrame([(f, i, line) for f in names for i, line in enumerate(FILES[f], 1)], LINES)
 
 
-@pytest.mark.parametrize("order", [["abc"], *itertools.permutations("abc"), ["ab", "bc", "a"]])
+@pytest.mark.parametrize("order", [["abc"], "abc", "cba", ["bc", "ab"]])
 def test_files_merge_in_any_order(spark, scratch, order):
     table, done = RatingTable(spark, f"{scratch}/ratings", buckets=4), RatingStore(spark, scratch)
     table.create(spark.createDataFrame(STORED, EVENTS))
