@@ -166,14 +166,13 @@ def spelling_variants(spark: SparkSession, docs: DataFrame, shortest: int = 5, l
     table = materialise(spark, table, "word-forms")
 
     roots = materialise(spark, table.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "word-roots")
-    steps = roots
-    while True:  # each pass doubles the steps taken at once; frequencies grow along a chain, so it ends
-        further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = materialise(spark, lookup(roots, further, ["root"]).select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+    moved = True
+    while moved:  # each pass doubles the steps taken at once; frequencies grow along a chain, so it ends
+        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        steps = materialise(spark, lookup(roots, further, ["root"]).select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         moved = not steps.where("moved").isEmpty()
-        roots = steps = steps.select("word", "root")
-        if not moved:
-            break
+        roots = steps.select("word", "root")
     text = {c: F.decode(c, "ISO-8859-1").alias(c) for c in ("word", "form", "root")}
     return lookup(table, roots, ["word"]).withColumn("root", F.coalesce("root", "word")).select(
         *text.values(), "n", "n_near", "form_n")
