@@ -30,10 +30,11 @@ def test_joint_effects_equal_a_dense_solution(spark, ws):
         for k in range(3):
             z[i, columns[k, x[k]]] = 1
     exact = np.linalg.solve(z.T @ z + 1.5 * np.eye(len(columns)), z.T @ (np.array([x[3] for x in rows]) - 3.1))
-    grid = fit_joint_effects(spark.createDataFrame(rows, "item_id bigint, user_id bigint, genre string, rating double"), keys, 1.5, 3.1, ws)
-    found = {(k, x[key]): (x["b"][0], x["n"]) for k, key in enumerate(keys) for x in grid.tables[key].collect()}
-    assert found.keys() == columns.keys()
-    assert all(b == pytest.approx(exact[columns[at]], abs=0.0005) and n == z[:, columns[at]].sum() for at, (b, n) in found.items())
+    for max_rows in (100, 1):  # the other effects fit into a vector, or stay in tables
+        grid = fit_joint_effects(spark.createDataFrame(rows, "item_id bigint, user_id bigint, genre string, rating double"), keys, 1.5, 3.1, ws, max_rows=max_rows)
+        found = {(k, x[key]): (x["b"][0], x["n"]) for k, key in enumerate(keys) for x in grid.tables[key].collect()}
+        assert found.keys() == columns.keys()
+        assert all(b == pytest.approx(exact[columns[at]], abs=0.0005) and n == z[:, columns[at]].sum() for at, (b, n) in found.items())
     nothing = fit_joint_effects(spark.createDataFrame([], "item_id bigint, rating double"), ["item_id"], 1.5, 3.0, ws)
     assert nothing.tables["item_id"].count() == 0
 
