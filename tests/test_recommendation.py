@@ -163,3 +163,18 @@ def test_an_empty_table_takes_ratings(spark, scratch):
     assert table.exists() and table.read().count() == 0
     assert table.merge(spark.createDataFrame(STORED, EVENTS)) == 4
     assert with_change(table.read()).where("change = 'inserted'").count() == 4
+
+
+def test_solver_keeps_the_files_of_one_round_only(spark, monkeypatch):
+    settings = {}
+    solver = factorization.ALS
+
+    def recorded(**given):
+        settings.update(given)
+        return solver(**given)
+
+    monkeypatch.setattr(factorization, "ALS", recorded)
+    rows = spark.createDataFrame([(1, 1, 0.5), (2, 1, -0.5)], "user_no int, item_no int, error double")
+    keys = {key: spark.createDataFrame([(1, 1), (2, 2)], f"{key} bigint, position bigint") for key in ("user_id", "item_id")}
+    assert factorization._vectors(rows, keys, 1)["user_id"].count() == 2
+    assert settings["checkpointInterval"] == 1
