@@ -9,6 +9,7 @@ import pytest
 from rateloom.operators.feed import valid_ratings
 from rateloom.plans import exploration, feed, modelling, splits
 from rateloom.sources.tables import read_table
+from rateloom.streaming import feed_stream
 from tests.oracle import data_dir
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -40,3 +41,11 @@ def test_core_plans_stay_in_the_jvm(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.001")))
     for word in FORBIDDEN:
         assert word not in plan, word
+
+
+def test_usual_counts_do_not_multiply_the_days(spark):
+    arrivals = spark.createDataFrame([], "item_id bigint, received_at timestamp, n bigint, day date, minute bigint")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        feed_stream.bursts(arrivals, arrivals.select("item_id", "day")).explain(mode="extended")
+    assert "Aggregate" in out.getvalue() and "explode" not in out.getvalue()
