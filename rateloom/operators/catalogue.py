@@ -40,14 +40,14 @@ def parsed_catalogue(movies: DataFrame) -> DataFrame:
     ).withColumn("release_year", release_year(F.col("clean_title")))
 
 
-def enrich_ratings(current: DataFrame, movies: DataFrame) -> DataFrame:
+def enrich_ratings(current: DataFrame, movies: DataFrame, small: bool | None = None) -> DataFrame:
     """Attach title and genres to each rating, keeping ratings of unknown items.
 
     The result also carries the cleaned title, release year and genre list
     of the item, so later cleaning does not repeat per-item work per rating.
     The catalogue is broadcast only after its size is checked.
     """
-    return lookup(current, parsed_catalogue(movies), ["item_id"], "left")
+    return lookup(current, parsed_catalogue(movies), ["item_id"], "left", small=small)
 
 
 ENRICHED_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres"]

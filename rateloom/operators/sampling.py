@@ -185,12 +185,31 @@ def warm_holdout(df: DataFrame, ws: Workspace, keys=("user_id", "item_id"), flag
     hot key.
     """
     rest = df.where(~F.col(flag))
-    held = df.where(F.col(flag))
+    held = still_held(rest, df.where(F.col(flag)), ws, keys)
+    return rest.withColumn("held", F.lit(False)).unionByName(held)
+
+
+def still_held(rest: DataFrame, held: DataFrame, ws: Workspace, keys=("user_id", "item_id")) -> DataFrame:
+    """The sampled rows ``held`` plus the column ``held``: whether all their ``keys`` occur in ``rest``."""
+    columns = held.columns
     for k in keys:
         warm = ws.table(ws.unique(f"warm_{k}"), rest.select(k).distinct()).withColumn(f"_warm_{k}", F.lit(True))
         held = held.join(warm, k, "left")
     stays = F.lit(True)
     for k in keys:
         stays = stays & F.col(f"_warm_{k}").isNotNull()
-    held = held.withColumn("held", stays).drop(*[f"_warm_{k}" for k in keys])
-    return rest.withColumn("held", F.lit(False)).unionByName(held.select(*rest.columns, "held"))
+    return held.withColumn("held", stays).select(*columns, "held")
+
+
+def warm_split(sample: DataFrame, ws: Workspace, name: str, column: str, held: str, kept: str) -> DataFrame:
+    """Write ``sample`` as table ``name`` with a folder for each value of ``column``:
+    ``held`` for sampled rows that :func:`warm_holdout` holds out, ``kept`` for all others.
+
+    The many unsampled rows are written once, at once. Only the sampled ones,
+    first written apart, are read again and added where they belong.
+    """
+    first = ws.table(name, sample.withColumn(column, F.when(F.col("sampled"), "sampled").otherwise(kept)), [column])
+    drawn = F.col(column) == "sampled"
+    judged = still_held(first.where(~drawn), first.where(drawn), ws)
+    ws.write(name, judged.withColumn(column, F.when(F.col("held"), held).otherwise(kept)).drop("held"), [column], mode="append")
+    return ws.spark.read.schema(first.schema).parquet(ws.path(name)).select(first.columns).where(~drawn)

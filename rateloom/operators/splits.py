@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateloom.functions.time import utc_year
-from rateloom.operators.sampling import stratified_sample, warm_holdout
+from rateloom.operators.sampling import stratified_sample, warm_split
 from rateloom.operators.staging import Workspace
 
 # Salts of the two samples: they differ so that the splits are independent.
@@ -28,11 +28,10 @@ def holdout_split(enriched: DataFrame, ws: Workspace, rate=OUTER_RATE, salt: str
     """Enriched ratings plus ``stratum``, ``sampled`` and ``split``.
 
     A 10% stratified sample is held out as 'validation', except sampled rows
-    whose user or item occurs in no unsampled row: those return to 'dev'.
+    whose user or item occurs in no unsampled row: those return to 'dev'. The
+    result is the table ``holdout`` of ``ws``.
     """
-    sample = ws.table("outer_sample", stratified_sample(enriched, pair_key(), salt, rate))
-    repaired = warm_holdout(sample, ws)
-    return repaired.withColumn("split", F.when(F.col("held"), "validation").otherwise("dev")).drop("held")
+    return warm_split(stratified_sample(enriched, pair_key(), salt, rate), ws, "holdout", "split", "validation", "dev")
 
 
 def clean_ratings(split_rows: DataFrame, keep: tuple[str, ...] = ("split",)) -> DataFrame:
@@ -54,18 +53,17 @@ CLEANED_COLUMNS = ["user_id", "item_id", "rating", "rating_year", "title", "rele
 
 def role_split(rows: DataFrame, key: Column, ws: Workspace, name: str,
                rate=INNER_RATE, salt: str = INNER_SALT) -> DataFrame:
-    """``rows`` plus ``role``: a 25% stratified, warm-repaired sample is 'test'."""
-    sample = ws.table(name, stratified_sample(rows, key, salt, rate))
-    repaired = warm_holdout(sample, ws)
-    return (repaired.withColumn("role", F.when(F.col("held"), "test").otherwise("train"))
-            .drop("held", "sampled", "stratum"))
+    """``rows`` plus ``role``: a 25% stratified, warm-repaired sample is 'test'.
+    The result is the table ``name`` of ``ws``."""
+    sample = stratified_sample(rows, key, salt, rate)
+    return warm_split(sample, ws, name, "role", "test", "train").drop("sampled", "stratum")
 
 
 def inner_split(cleaned_dev: DataFrame, ws: Workspace) -> DataFrame:
     """Split genre-grain dev rows into train and test. A rating exploded into
     several genres may land in both sets; :func:`leak_free_inner_split`
     draws the split on whole ratings instead."""
-    return role_split(cleaned_dev.select(*CLEANED_COLUMNS), genre_row_key(), ws, "inner_sample")
+    return role_split(cleaned_dev.select(*CLEANED_COLUMNS), genre_row_key(), ws, "inner_split")
 
 
 def leak_free_inner_split(dev: DataFrame, ws: Workspace) -> DataFrame:

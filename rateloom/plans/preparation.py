@@ -1,6 +1,7 @@
 """The load, split and cleaning job that every report and model starts from.
 
-Steps, each written once to the run's folder and read back:
+Steps, each written once to the run's folder and read back (the second only if
+the catalogue is too large to broadcast):
 
 1. current ratings: valid feed rows, latest rating per user and item;
 2. enriched ratings: current ratings with the item's catalogue fields;
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.functions.text import UNICODE_WHITE_SPACE
-from rateloom.operators.catalogue import enrich_ratings
+from rateloom.operators.catalogue import enrich_ratings, parsed_catalogue
 from rateloom.operators.feed import latest_rating_per_pair, valid_ratings
+from rateloom.operators.joins import is_small
 from rateloom.operators.splits import (
     clean_ratings, holdout_split, inner_split, leak_free_inner_split, pair_key, role_split)
 from rateloom.operators.staging import Workspace
@@ -91,11 +93,14 @@ class Preparation:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self.ws.table("enriched_ratings", enrich_ratings(self.current, self.movies))
+        # a broadcast join costs less than writing every title once more
+        small = is_small(parsed_catalogue(self.movies))
+        found = enrich_ratings(self.current, self.movies, small)
+        return found if small else self.ws.table("enriched_ratings", found)
 
     @cached_property
     def split(self) -> DataFrame:
-        return self.ws.table("holdout", holdout_split(self.enriched, self.ws), partition_by=["split"])
+        return holdout_split(self.enriched, self.ws)
 
     @property
     def dev(self) -> DataFrame:
@@ -119,7 +124,7 @@ class Preparation:
 
     @cached_property
     def inner(self) -> DataFrame:
-        return self.ws.table("inner_split", inner_split(self.cleaned_dev, self.ws), partition_by=["role"])
+        return inner_split(self.cleaned_dev, self.ws)
 
     @property
     def train(self) -> DataFrame:
@@ -133,7 +138,7 @@ class Preparation:
     def rating_roles(self) -> DataFrame:
         """Train and test roles of whole dev ratings, before any genre is split off."""
         dev = self.dev.select("user_id", "item_id", "rating")
-        return self.ws.table("rating_roles", role_split(dev, pair_key(), self.ws, "rating_roles_sample"))
+        return role_split(dev, pair_key(), self.ws, "rating_roles")
 
     @cached_property
     def leak_free_inner(self) -> DataFrame:

@@ -43,9 +43,7 @@ FROM enriched""")
 
 def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10% rating-stratified sample of enriched ratings, before repair."""
-    p = prepared(spark, base_dir)
-    p.split  # runs the sample
-    return p.ws.read("outer_sample").select("user_id", "item_id", "rating", "stratum", "sampled")
+    return prepared(spark, base_dir).split.select("user_id", "item_id", "rating", "stratum", "sampled")
 
 
 STRATIFIED_SAMPLE_SQL = with_ctes(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateloom.operators.staging import Workspace
-from rateloom.operators.sampling import rating_quartiles, stratified_sample, warm_holdout
+from rateloom.operators.sampling import rating_quartiles, stratified_sample, warm_holdout, warm_split
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
 
@@ -100,3 +100,15 @@ def test_all_rows_of_an_item_sampled_return(spark):
     rows = [(1, 10, True), (2, 10, True), (1, 11, False), (2, 11, False)]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, sampled boolean")
     assert warm_holdout(df, Workspace(spark, "warm")).where("held").count() == 0
+
+
+def test_warm_split_writes_each_unsampled_row_once(spark, scratch):
+    rows = [(u, i, 3.0, (u + i) % 4 == 0) for u in range(6) for i in range(5)] + [(9, 0, 3.0, True)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, sampled boolean")
+    ws = Workspace(spark, "warm", scratch)
+    expected = {(r["user_id"], r["item_id"]): r["held"] for r in warm_holdout(df, ws).collect()}
+    found = [(r["user_id"], r["item_id"], r["split"] == "out") for r in warm_split(df, ws, "parts", "split", "out", "in").collect()]
+    assert sorted(found) == sorted((*key, held) for key, held in expected.items())
+    assert not expected[9, 0]  # a user with no other row returns
+    # the table holds every row once, and the sampled ones once more from before the repair
+    assert ws.read("parts").count() == len(rows) + sum(r[3] for r in rows)
