@@ -23,6 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateloom.operators.joins import lookup
 from rateloom.operators.staging import Workspace
 
 QUARTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -179,10 +180,7 @@ def warm_holdout(df: DataFrame, ws: Workspace, keys=("user_id", "item_id"), flag
     its ``keys`` also occurs in some unsampled row.
 
     Coverage is tested once against the unsampled rows, before any row
-    moves back, so no row is lost and no held-out key is unseen. The keys of
-    the unsampled rows are written to ``ws`` first: read back, they are
-    shuffled for the join like the rows, and adaptive execution can split a
-    hot key.
+    moves back, so no row is lost and no held-out key is unseen.
     """
     rest = df.where(~F.col(flag))
     held = still_held(rest, df.where(F.col(flag)), ws, keys)
@@ -190,14 +188,19 @@ def warm_holdout(df: DataFrame, ws: Workspace, keys=("user_id", "item_id"), flag
 
 
 def still_held(rest: DataFrame, held: DataFrame, ws: Workspace, keys=("user_id", "item_id")) -> DataFrame:
-    """The sampled rows ``held`` plus the column ``held``: whether all their ``keys`` occur in ``rest``."""
+    """The sampled rows ``held`` plus the column ``held``: whether all their ``keys`` occur in ``rest``.
+
+    Few keys occur in sampled rows only. They are found from the keys alone
+    and written to ``ws``, so that the rows with all their columns need no
+    shuffle as long as those keys can be broadcast.
+    """
     columns = held.columns
-    for k in keys:
-        warm = ws.table(ws.unique(f"warm_{k}"), rest.select(k).distinct()).withColumn(f"_warm_{k}", F.lit(True))
-        held = held.join(warm, k, "left")
     stays = F.lit(True)
     for k in keys:
-        stays = stays & F.col(f"_warm_{k}").isNotNull()
+        seen = rest.select(k, F.lit(False).alias("_cold")).unionByName(held.select(k, F.lit(True).alias("_cold")))
+        cold = seen.where(F.col(k).isNotNull()).groupBy(k).agg(F.bool_and("_cold").alias(f"_cold_{k}")).where(f"_cold_{k}")
+        held = lookup(held, ws.table(ws.unique(f"cold_{k}"), cold), [k])
+        stays = stays & F.col(k).isNotNull() & F.col(f"_cold_{k}").isNull()
     return held.withColumn("held", stays).select(*columns, "held")
 
 

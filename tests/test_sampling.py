@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateloom.operators.staging import Workspace
-from rateloom.operators.sampling import rating_quartiles, stratified_sample, warm_holdout, warm_split
+from rateloom.operators.sampling import rating_quartiles, still_held, stratified_sample, warm_holdout, warm_split
 
 SCHEMA = "user_id bigint, item_id bigint, rating double"
 
@@ -112,3 +112,16 @@ def test_warm_split_writes_each_unsampled_row_once(spark, scratch):
     assert not expected[9, 0]  # a user with no other row returns
     # the table holds every row once, and the sampled ones once more from before the repair
     assert ws.read("parts").count() == len(rows) + sum(r[3] for r in rows)
+
+
+def test_held_rows_are_not_shuffled_to_judge_them(spark, scratch):
+    df = spark.createDataFrame([(1, 10, "A", True), (1, None, "B", True), (1, 11, "C", False), (2, 10, "D", False)],
+                               "user_id bigint, item_id bigint, title string, sampled boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more keys than Spark broadcasts unasked
+    try:
+        judged = still_held(df.where("NOT sampled"), df.where("sampled"), Workspace(spark, "warm", scratch))
+        assert {r["title"]: r["held"] for r in judged.collect()} == {"A": True, "B": False}
+        assert "SortMergeJoin" not in judged._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
