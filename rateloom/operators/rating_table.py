@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateloom.operators.joins import is_small
+from rateloom.operators.staging import FILE_OPTIONS
 
 PAIR = ["user_id", "item_id"]
 ROWS = "user_id bigint, item_id bigint, rating double, ts bigint, first_rating double, first_ts bigint"
@@ -73,10 +74,8 @@ class RatingTable:
         folder = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/data/{folder}"
         # rebalancing splits the bucket of a hot user over several files
-        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-        written = []
-        if not rows.isEmpty():
-            written = [r["bucket"] for r in self.spark.read.schema(ROWS + ", bucket int").parquet(path).select("bucket").distinct().collect()]
+        rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.options(**FILE_OPTIONS).partitionBy("bucket").parquet(path)
+        written = [r["bucket"] for r in self.spark.read.schema(ROWS + ", bucket int").parquet(path).select("bucket").distinct().collect()]
         # bucket -1 marks the version itself, also that of an empty table
         entry = self.spark.createDataFrame([(version, bucket, folder) for bucket in [-1, *written]], LOG)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
