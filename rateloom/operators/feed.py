@@ -37,14 +37,14 @@ def dedupe_ratings(valid: DataFrame) -> DataFrame:
     return valid.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
 
 
-def latest_rating_per_pair(valid: DataFrame) -> DataFrame:
+def latest_rating_per_pair(valid: DataFrame, parts: int | None = None) -> DataFrame:
     """The current ratings: per (user, item) the row with the greatest
     (ts, received_at, rating), independent of arrival order.
 
     The rows are dealt out by user alone, so that tables written from the
     result keep each user's ratings together: they take less space, and sums
-    per user shrink before they are shuffled.
+    per user shrink before they are shuffled. ``parts`` is the number of parts.
     """
     best = F.max(F.struct("ts", "received_at", "rating")).alias("w")
-    return (valid.select(*PAIR_KEY, "ts", "received_at", "rating").repartition("user_id").groupBy(*PAIR_KEY).agg(best)
+    return (valid.select(*PAIR_KEY, "ts", "received_at", "rating").repartition(*([parts] if parts else []), "user_id").groupBy(*PAIR_KEY).agg(best)
             .select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts")))

@@ -211,8 +211,8 @@ def warm_split(sample: DataFrame, ws: Workspace, name: str, column: str, held: s
     The many unsampled rows are written once, at once. Only the sampled ones,
     first written apart, are read again and added where they belong.
     """
-    first = ws.table(name, sample.withColumn(column, F.when(F.col("sampled"), "sampled").otherwise(kept)), [column])
+    first = ws.table(name, sample.withColumn(column, F.when(F.col("sampled"), "sampled").otherwise(kept)), [column], by="user_id")
     drawn = F.col(column) == "sampled"
     judged = still_held(first.where(~drawn), first.where(drawn), ws)
-    ws.write(name, judged.withColumn(column, F.when(F.col("held"), held).otherwise(kept)).drop("held"), [column], mode="append")
-    return ws.spark.read.schema(first.schema).parquet(ws.path(name)).select(first.columns).where(~drawn)
+    ws.write(name, judged.withColumn(column, F.when(F.col("held"), held).otherwise(kept)).drop("held"), [column], mode="append", by="user_id")
+    return ws.written(name, first, by="user_id").where(~drawn)

@@ -24,28 +24,30 @@ def genre_row_key() -> Column:
     return F.concat(pair_key(), F.lit(":"), F.coalesce(F.col("genre"), F.lit("")))
 
 
-def holdout_split(enriched: DataFrame, ws: Workspace, rate=OUTER_RATE, salt: str = OUTER_SALT) -> DataFrame:
-    """Enriched ratings plus ``stratum``, ``sampled`` and ``split``.
+def holdout_split(ratings: DataFrame, ws: Workspace, rate=OUTER_RATE, salt: str = OUTER_SALT) -> DataFrame:
+    """Current ratings plus ``stratum``, ``sampled`` and ``split``.
 
     A 10% stratified sample is held out as 'validation', except sampled rows
     whose user or item occurs in no unsampled row: those return to 'dev'. The
     result is the table ``holdout`` of ``ws``.
     """
-    return warm_split(stratified_sample(enriched, pair_key(), salt, rate), ws, "holdout", "split", "validation", "dev")
+    return warm_split(stratified_sample(ratings, pair_key(), salt, rate), ws, "holdout", "split", "validation", "dev")
+
+
+def genre_rows(split_rows: DataFrame, keep: tuple[str, ...] = ("split",)) -> DataFrame:
+    """Ratings with their rating year (UTC), one row per genre token of the
+    column ``genre_list`` (a NULL list gives one NULL genre)."""
+    return split_rows.select(*keep, "user_id", "item_id", "rating", utc_year(F.col("ts")).alias("rating_year"),
+                             F.explode_outer("genre_list").alias("genre"))
 
 
 def clean_ratings(split_rows: DataFrame, keep: tuple[str, ...] = ("split",)) -> DataFrame:
-    """Genre-grain rows: rating year (UTC), trimmed title, release year and one
-    row per genre token (a NULL genre list gives one NULL genre).
+    """Genre-grain rows as in :func:`genre_rows` with trimmed title and release year.
 
     Expects the parsed catalogue columns that enrichment attaches
     (``clean_title``, ``release_year``, ``genre_list``).
     """
-    return split_rows.select(
-        *keep, "user_id", "item_id", "rating",
-        utc_year(F.col("ts")).alias("rating_year"),
-        F.col("clean_title").alias("title"), "release_year",
-        F.explode_outer("genre_list").alias("genre"))
+    return genre_rows(split_rows, (*keep, F.col("clean_title").alias("title"), "release_year")).select(*keep, *CLEANED_COLUMNS)
 
 
 CLEANED_COLUMNS = ["user_id", "item_id", "rating", "rating_year", "title", "release_year", "genre"]
@@ -63,7 +65,7 @@ def inner_split(cleaned_dev: DataFrame, ws: Workspace) -> DataFrame:
     """Split genre-grain dev rows into train and test. A rating exploded into
     several genres may land in both sets; :func:`leak_free_inner_split`
     draws the split on whole ratings instead."""
-    return role_split(cleaned_dev.select(*CLEANED_COLUMNS), genre_row_key(), ws, "inner_split")
+    return role_split(cleaned_dev, genre_row_key(), ws, "inner_split")
 
 
 def leak_free_inner_split(dev: DataFrame, ws: Workspace) -> DataFrame:

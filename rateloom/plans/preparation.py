@@ -1,13 +1,15 @@
 """The load, split and cleaning job that every report and model starts from.
 
-Steps, each written once to the run's folder and read back (the second only if
-the catalogue is too large to broadcast):
+Steps, each written once to the run's folder and read back:
 
 1. current ratings: valid feed rows, latest rating per user and item;
-2. enriched ratings: current ratings with the item's catalogue fields;
-3. hold-out split: 10% stratified validation sample, kept warm;
-4. cleaned rows: rating year, trimmed title, release year, one row per genre;
-5. train/test roles of the cleaned dev rows (25% stratified, kept warm).
+2. hold-out split: 10% stratified validation sample, kept warm;
+3. cleaned rows: rating year, one row per genre;
+4. train/test roles of the cleaned dev rows (25% stratified, kept warm).
+
+The written tables hold no titles: those are looked up in the catalogue, which has
+each item once, by the jobs that show them. All are in buckets of the user, so that
+the many joins and sums by user need no shuffle.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from rateloom.functions.text import UNICODE_WHITE_SPACE
 from rateloom.operators.catalogue import enrich_ratings, parsed_catalogue
 from rateloom.operators.feed import latest_rating_per_pair, valid_ratings
-from rateloom.operators.joins import is_small
+from rateloom.operators.joins import is_small, lookup
 from rateloom.operators.splits import (
-    clean_ratings, holdout_split, inner_split, leak_free_inner_split, pair_key, role_split)
+    CLEANED_COLUMNS, genre_rows, holdout_split, inner_split, leak_free_inner_split, pair_key, role_split)
 from rateloom.operators.staging import Workspace
 from rateloom.session import session_key
 from rateloom.sources.tables import read_table
@@ -32,6 +34,8 @@ from rateloom.sources.tables import read_table
 # Whether jobs of one session share the staged preparation tables of an
 # input folder whose files have not changed since they were staged.
 REUSE_PREPARED = True
+# Feed rows for each bucket of users: few enough to be sorted in a task's memory.
+BUCKET_ROWS = 2_000_000
 _PREPARED: dict[tuple, "Preparation"] = {}
 
 
@@ -89,18 +93,31 @@ class Preparation:
 
     @cached_property
     def current(self) -> DataFrame:
-        return self.ws.table("current_ratings", latest_rating_per_pair(self.valid))
+        return self.ws.table("current_ratings", latest_rating_per_pair(self.valid, self.user_buckets), by="user_id")
+
+    @cached_property
+    def user_buckets(self) -> int:
+        """Into how many buckets of users the tables are written."""
+        number = max(self.spark.sparkContext.defaultParallelism, -(-self.ratings.count() // BUCKET_ROWS))
+        self.ws.buckets["user_id"] = number
+        return number
 
     @cached_property
+    def small_catalogue(self) -> bool:
+        return is_small(parsed_catalogue(self.movies))
+
+    @property
     def enriched(self) -> DataFrame:
-        # a broadcast join costs less than writing every title once more
-        small = is_small(parsed_catalogue(self.movies))
-        found = enrich_ratings(self.current, self.movies, small)
-        return found if small else self.ws.table("enriched_ratings", found)
+        return enrich_ratings(self.current, self.movies, self.small_catalogue)
 
     @cached_property
+    def split_ratings(self) -> DataFrame:
+        """Current ratings with their split, without the catalogue's fields."""
+        return holdout_split(self.current, self.ws)
+
+    @property
     def split(self) -> DataFrame:
-        return holdout_split(self.enriched, self.ws)
+        return enrich_ratings(self.split_ratings, self.movies, self.small_catalogue)
 
     @property
     def dev(self) -> DataFrame:
@@ -111,8 +128,29 @@ class Preparation:
         return self.split.where(F.col("split") == "validation")
 
     @cached_property
+    def genre_ratings(self) -> DataFrame:
+        """The cleaned rows without titles and release years."""
+        genres = parsed_catalogue(self.movies).select("item_id", "genre_list")
+        rows = genre_rows(lookup(self.split_ratings, genres, ["item_id"]))
+        return self.ws.table("cleaned", rows, partition_by=["split"], by="user_id")
+
+    def titled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the cleaned title and release year of their items."""
+        titles = parsed_catalogue(self.movies).select("item_id", F.col("clean_title").alias("title"), "release_year")
+        others = [c for c in rows.columns if c not in CLEANED_COLUMNS]
+        return lookup(rows, titles, ["item_id"], small=self.small_catalogue).select(*others, *CLEANED_COLUMNS)
+
+    @property
     def cleaned(self) -> DataFrame:
-        return self.ws.table("cleaned", clean_ratings(self.split), partition_by=["split"])
+        return self.titled(self.genre_ratings)
+
+    @property
+    def dev_rows(self) -> DataFrame:
+        return self.genre_ratings.where(F.col("split") == "dev").drop("split")
+
+    @property
+    def validation_rows(self) -> DataFrame:
+        return self.genre_ratings.where(F.col("split") == "validation").drop("split")
 
     @property
     def cleaned_dev(self) -> DataFrame:
@@ -123,21 +161,26 @@ class Preparation:
         return self.cleaned.where(F.col("split") == "validation").drop("split")
 
     @cached_property
+    def roles(self) -> DataFrame:
+        """Cleaned dev rows with their role, without titles and release years."""
+        return inner_split(self.dev_rows, self.ws)
+
+    @property
     def inner(self) -> DataFrame:
-        return inner_split(self.cleaned_dev, self.ws)
+        return self.titled(self.roles)
 
     @property
     def train(self) -> DataFrame:
-        return self.inner.where(F.col("role") == "train")
+        return self.roles.where(F.col("role") == "train")
 
     @property
     def test(self) -> DataFrame:
-        return self.inner.where(F.col("role") == "test")
+        return self.roles.where(F.col("role") == "test")
 
     @cached_property
     def rating_roles(self) -> DataFrame:
         """Train and test roles of whole dev ratings, before any genre is split off."""
-        dev = self.dev.select("user_id", "item_id", "rating")
+        dev = self.split_ratings.where("split = 'dev'").select("user_id", "item_id", "rating")
         return role_split(dev, pair_key(), self.ws, "rating_roles")
 
     @cached_property

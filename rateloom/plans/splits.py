@@ -32,7 +32,7 @@ ENRICH_RATINGS_SQL = with_ctes(ENRICHED_SQL, "SELECT user_id, item_id, rating, t
 
 def rating_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minimum, quartiles and maximum of the enriched ratings: the strata cuts."""
-    return quartiles_of(prepared(spark, base_dir).enriched)
+    return quartiles_of(prepared(spark, base_dir).current)
 
 
 RATING_QUARTILES_SQL = with_ctes(ENRICHED_SQL, """
@@ -43,7 +43,7 @@ FROM enriched""")
 
 def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10% rating-stratified sample of enriched ratings, before repair."""
-    return prepared(spark, base_dir).split.select("user_id", "item_id", "rating", "stratum", "sampled")
+    return prepared(spark, base_dir).split_ratings.select("user_id", "item_id", "rating", "stratum", "sampled")
 
 
 STRATIFIED_SAMPLE_SQL = with_ctes(
@@ -61,11 +61,11 @@ HOLDOUT_SPLIT_SQL = with_ctes(SPLIT_SQL, "SELECT user_id, item_id, rating, ts, t
 
 def holdout_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation rows whose user or item never occurs in dev (0 when sound)."""
-    split = prepared(spark, base_dir).split
+    split = prepared(spark, base_dir).split_ratings
     dev = split.where(F.col("split") == "dev")
     val = split.where(F.col("split") == "validation")
     ws = prepared(spark, base_dir).ws
-    users = ws.table(ws.unique("dev_users"), dev.select("user_id").distinct()).withColumn("_u", F.lit(True))
+    users = ws.table(ws.unique("dev_users"), dev.select("user_id").distinct(), by="user_id").withColumn("_u", F.lit(True))
     items = ws.table(ws.unique("dev_items"), dev.select("item_id").distinct()).withColumn("_i", F.lit(True))
     cold = (val.join(users, "user_id", "left").join(items, "item_id", "left")
             .agg(F.count(F.lit(1)).alias("validation_rows"),
@@ -122,7 +122,7 @@ FROM leak_free""")
 
 def split_leakage_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test rows of the genre-grain split whose rating also has a train row."""
-    inner = prepared(spark, base_dir).inner
+    inner = prepared(spark, base_dir).roles
     train_pairs = (inner.where(F.col("role") == "train").select("user_id", "item_id").distinct()
                    .withColumn("_shared", F.lit(True)))
     test = inner.where(F.col("role") == "test").join(train_pairs, ["user_id", "item_id"], "left")
