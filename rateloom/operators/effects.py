@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.operators.joins import BROADCAST_MAX_ROWS, is_small, lookup
+from rateloom.operators.joins import BROADCAST_MAX_ROWS, holds_null, is_small, lookup
 from rateloom.operators.staging import Workspace
 
 # Short names of model keys, as reported in effect tables.
@@ -49,22 +49,44 @@ class EffectGrid:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     # Per key: whether its table is small enough to broadcast, checked once.
     small: dict[str, bool] = field(default_factory=dict)
+    # Per key: whether a large table has an effect of the value NULL, checked once.
+    null_effect: dict[str, bool] = field(default_factory=dict)
+    # Sums and counts from which the first key's effects follow: with many
+    # penalties a much smaller table than that of the effects.
+    sums: dict[str, DataFrame] = field(default_factory=dict)
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
 
     def index(self, lam: float) -> int:
         """Where the effects at penalty ``lam`` stand in every array."""
         return self.lams.index(float(lam))
 
-    def add(self, key: str, table: DataFrame) -> None:
+    def add(self, key: str, table: DataFrame, sums: DataFrame | None = None) -> None:
         self.tables[key] = table
-        self.small[key] = is_small(table, self.broadcast_max_rows)
+        if sums is not None:
+            self.sums[key] = sums
+        self.check(key)
+
+    def check(self, key: str) -> None:
+        """Find out how the effects of ``key`` are to be joined."""
+        if key not in self.small:
+            table = self.sums.get(key, self.tables[key])
+            self.small[key] = is_small(table, self.broadcast_max_rows)
+            self.null_effect[key] = self.small[key] or holds_null(table, key)
 
     def join_effect(self, df: DataFrame, key: str, name: str) -> DataFrame:
         """``df`` plus the array of effects of its ``key`` value as ``name``."""
-        if key not in self.small:
-            self.small[key] = is_small(self.tables[key], self.broadcast_max_rows)
-        table = self.tables[key].select(key, F.col("b").alias(name))
-        return lookup(df, table, [key], "left", null_safe=True, small=self.small[key])
+        self.check(key)
+        if key in self.sums:
+            table = self.sums[key].select(key, F.col("s").alias("_s1"), F.col("n").alias("_n1"))
+            effects = _effects(F.col("_s1"), F.col("_n1"), _zeros(self.lams), self.mu, self.lams)
+        else:
+            table = self.tables[key].select(key, F.col("b").alias("_b1"))
+            effects = F.col("_b1")
+        # without an effect of NULL a plain comparison finds the same and lets Spark use the buckets
+        found = lookup(df, table, [key], "left", null_safe=self.null_effect[key], small=self.small[key])
+        if key in self.sums:
+            effects = F.when(F.col("_n1").isNotNull(), effects)
+        return found.select(*df.columns, effects.alias(name))
 
     def effect_table(self, key: str, index: int = 0) -> DataFrame:
         """One key's effects at one penalty: key value, ``b`` and ``n``."""
@@ -76,6 +98,10 @@ def _lam_array(lams) -> Column:
     return F.array(*[F.lit(float(x)) for x in lams])
 
 
+def _zeros(lams) -> Column:
+    return F.array(*[F.lit(0.0) for _ in lams])
+
+
 def _sum_array(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x + y)
 
@@ -101,15 +127,15 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
     """
     lams = [float(x) for x in lams]
     size = len(lams)
-    zeros = F.array(*[F.lit(0.0) for _ in lams])
+    zeros = _zeros(lams)
     first = keys[0]
     sums = ws.table(f"{name}_{first}_sums", train.groupBy(first).agg(
-        F.sum(rating).alias("s"), F.count("*").alias("n")))
+        F.sum(rating).alias("s"), F.count("*").alias("n")), by=first)
     tot = sums.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     mu = float(tot["s"]) / float(tot["n"]) if tot["n"] else math.nan  # no rows, no mean
     grid = EffectGrid(mu=mu, lams=lams, keys=list(keys), broadcast_max_rows=broadcast_max_rows)
     grid.add(first, ws.table(f"{name}_{first}", sums.select(
-        first, "n", _effects(F.col("s"), F.col("n"), zeros, mu, lams).alias("b"))))
+        first, "n", _effects(F.col("s"), F.col("n"), zeros, mu, lams).alias("b")), by=first), sums)
 
     tail_start = len(keys)
     while tail_start > 1 and keys[tail_start - 1] in low_cardinality:
@@ -135,7 +161,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
         agg = rows.groupBy(key).agg(F.sum(rating).alias("s"), F.count("*").alias("n"),
                                     *_array_sums("_prior", size))
         grid.add(key, ws.table(f"{name}_{key}", agg.select(
-            key, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b"))))
+            key, "n", _effects(F.col("s"), F.col("n"), prior_of(), mu, lams).alias("b")), by=key))
 
     if tail:
         rows = with_prior(train.select(*keys, rating), tail_start)
@@ -161,8 +187,7 @@ def fit_effect_grid(train: DataFrame, keys: list[str], lams, ws: Workspace,
 def ordered_for_join(grid: EffectGrid, keys: list[str]) -> list[str]:
     """``keys`` with the tables that cannot be broadcast first."""
     for k in keys:
-        if k not in grid.small:
-            grid.small[k] = is_small(grid.tables[k], grid.broadcast_max_rows)
+        grid.check(k)
     return [k for k in keys if not grid.small[k]] + [k for k in keys if grid.small[k]]
 
 

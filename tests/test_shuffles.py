@@ -45,3 +45,13 @@ def test_training_rows_are_summed_by_user_in_place(spark, folder):
     assert not shuffled_by(prepared(spark, folder).train.groupBy("user_id").count(), "user_id")
 
 
+def test_many_penalties_do_not_make_the_item_table_large(spark, folder, monkeypatch):
+    prep = prepared(spark, folder)
+    prep.train.count()
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 1000)
+    grid = fx.fit_effect_grid(prep.train, KEYS, modelling.GRID, prep.ws, name="penalties")
+    assert grid.small["item_id"]
+    found = grid.join_effect(grid.tables["item_id"], "item_id", "again").collect()
+    assert len(found) > 20 and all(r["b"] == r["again"] for r in found)
+
+
