@@ -66,18 +66,16 @@ class Modelling:
     @cached_property
     def summary(self) -> DataFrame:
         """Per role ('test', 'validation'): every error of the report."""
-        cols = [*MODEL_KEYS, "rating"]
-        rows = (self.prep.test.select(*cols, F.lit("test").alias("role"))
-                .unionByName(self.prep.cleaned_validation.select(*cols, F.lit("validation").alias("role"))))
         g = self.grid
-        scored, i0 = fx.with_effects(g, rows), g.index(0.0)
+        i0 = g.index(0.0)
         aggs = [fx.rmse(F.col("rating"), fx.prediction(g, MODEL_KEYS[:j], i0, "null")).alias(f"ladder{j}")
                 for j in range(len(MODEL_KEYS) + 1)]
         aggs += [fx.rmse(F.col("rating"), fx.prediction(g, REGULARIZED_KEYS, g.index(lam), "zero"))
                  .alias(f"reg{k}") for k, lam in enumerate(LAMBDA_GRID)]
         # a role without rows still has its errors, all NULL
-        roles = self.prep.spark.createDataFrame([("test",), ("validation",)], "role string")
-        return self.ws.table("errors", roles.join(scored.groupBy("role").agg(*aggs), "role", "left"))
+        found = [fx.with_effects(g, rows.select(*MODEL_KEYS, "rating")).agg(*aggs).select(F.lit(role).alias("role"), "*")
+                 for role, rows in (("test", self.prep.test), ("validation", self.prep.validation_rows))]
+        return self.ws.table("errors", found[0].unionByName(found[1]))
 
     def error(self, rows: DataFrame, keys: list[str], lam: float, unseen: str) -> DataFrame:
         """The error on ``rows`` of the model with ``keys`` at one penalty."""
@@ -179,7 +177,7 @@ def best_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
 def validation_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error of the final model, fitted on train rows only, on validation."""
     m = fitted_model(spark, base_dir)
-    return m.error(m.prep.cleaned_validation, REGULARIZED_KEYS, FINAL_LAMBDA, "zero").select(F.lit("validation").alias("method"), "rmse")
+    return m.error(m.prep.validation_rows, REGULARIZED_KEYS, FINAL_LAMBDA, "zero").select(F.lit("validation").alias("method"), "rmse")
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,6 +45,13 @@ def test_training_rows_are_summed_by_user_in_place(spark, folder):
     assert not shuffled_by(prepared(spark, folder).train.groupBy("user_id").count(), "user_id")
 
 
+def test_effects_of_many_users_are_joined_in_place(spark, folder, no_broadcast):
+    prep = prepared(spark, folder)
+    grid = fx.fit_effect_grid(prep.train, KEYS, [0.0, 4.5], prep.ws, name="large", broadcast_max_rows=30)
+    assert not grid.small["user_id"]
+    assert not shuffled_by(fx.with_effects(grid, prep.test), "user_id")
+
+
 def test_many_penalties_do_not_make_the_item_table_large(spark, folder, monkeypatch):
     prep = prepared(spark, folder)
     prep.train.count()
