@@ -368,7 +368,7 @@ def model_error_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     ladder = [fx.prediction(g, MODEL_KEYS[:j], g.index(0.0), "null") for j in range(len(LADDER_METHODS))]
     steps = spark.createDataFrame(list(enumerate([*LADDER_METHODS, "regularization", "validation"], 1)), "step int, method string")
     found = None
-    for rows, predictions, first in ((m.prep.test, [*ladder, final], 1), (m.prep.cleaned_validation, [final], len(ladder) + 2)):
+    for rows, predictions, first in ((m.prep.test, [*ladder, final], 1), (m.prep.validation_rows, [final], len(ladder) + 2)):
         scored = fx.with_effects(g, rows.select(*MODEL_KEYS, "rating"))
         users = m.ws.table(m.ws.unique("user_errors"), user_errors(scored, F.col("rating"), predictions))
         part = intervals(drawn_errors(users, len(predictions)), len(predictions)).withColumn("step", F.col("model") + first).drop("model")

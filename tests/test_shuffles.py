@@ -52,6 +52,13 @@ def test_effects_of_many_users_are_joined_in_place(spark, folder, no_broadcast):
     assert not shuffled_by(fx.with_effects(grid, prep.test), "user_id")
 
 
+def test_errors_are_added_up_by_user_in_place(spark, folder, no_broadcast):
+    prep = prepared(spark, folder)
+    grid = fx.fit_effect_grid(prep.train, KEYS, [4.5], prep.ws, name="errors_of", broadcast_max_rows=30)
+    scored = fx.with_effects(grid, prep.validation_rows)
+    assert not shuffled_by(user_errors(scored, scored["rating"], [fx.prediction(grid, KEYS)]), "user_id")
+
+
 def test_many_penalties_do_not_make_the_item_table_large(spark, folder, monkeypatch):
     prep = prepared(spark, folder)
     prep.train.count()
