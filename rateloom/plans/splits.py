@@ -122,14 +122,11 @@ FROM leak_free""")
 
 def split_leakage_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test rows of the genre-grain split whose rating also has a train row."""
-    inner = prepared(spark, base_dir).roles
-    train_pairs = (inner.where(F.col("role") == "train").select("user_id", "item_id").distinct()
-                   .withColumn("_shared", F.lit(True)))
-    test = inner.where(F.col("role") == "test").join(train_pairs, ["user_id", "item_id"], "left")
-    counts = test.agg(F.count(F.lit(1)).alias("test_rows"),
-                      F.count_if(F.col("_shared").isNotNull()).alias("shared_test_rows"))
-    train = inner.where(F.col("role") == "train").agg(F.count(F.lit(1)).alias("train_rows"))
-    return merge_counts([train, counts], ["train_rows", "test_rows", "shared_test_rows"])
+    pairs = prepared(spark, base_dir).roles.groupBy("user_id", "item_id").agg(
+        F.count_if(F.col("role") == "train").alias("train"), F.count_if(F.col("role") == "test").alias("test"))
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    return pairs.agg(total(F.col("train")).alias("train_rows"), total(F.col("test")).alias("test_rows"),
+                     total(F.when(F.col("train") > 0, F.col("test"))).alias("shared_test_rows"))
 
 
 SPLIT_LEAKAGE_COUNT_SQL = with_ctes(INNER_SQL, """

@@ -69,3 +69,8 @@ def test_many_penalties_do_not_make_the_item_table_large(spark, folder, monkeypa
     assert len(found) > 20 and all(r["b"] == r["again"] for r in found)
 
 
+def test_leakage_is_counted_without_a_join(spark, folder):
+    plan = plan_of(splits.split_leakage_count(spark, folder))
+    assert "Join" not in plan and "hashpartitioning" not in plan
+
+
