@@ -74,3 +74,9 @@ def test_leakage_is_counted_without_a_join(spark, folder):
     assert "Join" not in plan and "hashpartitioning" not in plan
 
 
+def test_held_out_ratings_keep_their_buckets(spark, folder):
+    recommendation.recommendation_quality(spark, folder)
+    names = [f.name for f in Path(prepared(spark, folder).ws.root).glob("held_out-*/*.parquet")]
+    assert names and all(re.search(r"_\d{5}\.c\d+", name) for name in names)
+
+
