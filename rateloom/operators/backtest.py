@@ -2,7 +2,9 @@
 
 The model for a year learns from all earlier years. Instead of a fit for each
 year, every effect table holds one value per cut-off: a single aggregation sums
-each key's errors up to all of them, and the next key joins the result once.
+each key's errors up to all of them, and the next key joins the result once. With very
+many values of the first key the cut-offs are taken some at a time, so that its
+table can be broadcast and the rows stay where they are.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateloom.operators.joins import is_small, lookup
+from rateloom.operators import joins
+from rateloom.operators.joins import holds_null, is_small, lookup
 from rateloom.operators.staging import Workspace
 
 RESULT = "rating_year int, train_rows bigint, test_rows bigint, rmse double"
@@ -34,12 +37,27 @@ def backtest_by_year(rows: DataFrame, keys: list[str], lam: float, ws: Workspace
     before = list(accumulate(r["n"] for r in years[:-1]))
     means = [s / n for s, n in zip(accumulate(r["s"] for r in years[:-1]), before)]
 
-    tables: dict[str, tuple[DataFrame, bool]] = {}
+    values = max(1, rows.select(keys[0]).distinct().count())
+    at_once = joins.BROADCAST_MAX_BYTES // (8 * values) - 2  # a row has the key and an array of effects
+    if at_once < 1:  # no table would be small
+        at_once = len(cuts)
+    found = None
+    for i in range(0, len(cuts), at_once):
+        part = slice(i, i + at_once)
+        tested = _tested(rows, keys, lam, ws, cuts[part], before[part], means[part])
+        found = tested if found is None else found.unionByName(tested)
+    return found
+
+
+def _tested(rows: DataFrame, keys: list[str], lam: float, ws: Workspace,
+            cuts: list[int], before: list[int], means: list[float]) -> DataFrame:
+    """The errors on the years ``cuts``, before which there are ``before`` rows of mean ``means``."""
+    tables: dict[str, tuple[DataFrame, bool, bool]] = {}
 
     def with_effects(some: DataFrame) -> DataFrame:
         # tables that need a shuffle first, while the rows are narrow
-        for key, (table, small) in sorted(tables.items(), key=lambda t: t[1][1]):
-            some = lookup(some, table.select(key, F.col("b").alias(f"b_{key}")), [key], null_safe=True, small=small)
+        for key, (table, small, null_safe) in sorted(tables.items(), key=lambda t: t[1][1]):
+            some = lookup(some, table.select(key, F.col("b").alias(f"b_{key}")), [key], null_safe=null_safe, small=small)
         return some
 
     def predicted(at: Column | int) -> Column:
@@ -54,11 +72,13 @@ def backtest_by_year(rows: DataFrame, keys: list[str], lam: float, ws: Workspace
             *[F.sum(F.when(seen, F.col("rating") - predicted(i))).alias(f"s{i}") for i, seen in enumerate(earlier)],
             *[F.count_if(seen).alias(f"n{i}") for i, seen in enumerate(earlier)])
         effects = F.array(*[F.col(f"s{i}") / (F.col(f"n{i}") + lam) for i in range(len(cuts))])
-        table = ws.table(ws.unique(f"backtest_{key}"), sums.select(key, effects.alias("b")))
-        tables[key] = (table, is_small(table))
+        table = ws.table(ws.unique(f"backtest_{key}"), sums.select(key, effects.alias("b")), by=key)
+        small = is_small(table)
+        # without an effect of NULL a plain comparison finds the same and lets Spark use the buckets
+        tables[key] = (table, small, small or holds_null(table, key))
 
     place = (F.array_position(F.array(*map(F.lit, cuts)), F.col("rating_year")) - 1).cast("int")
-    tested = with_effects(rows.where(F.col("rating_year") > years[0]["rating_year"])).withColumn("_at", place)
+    tested = with_effects(rows.where(F.col("rating_year").isin(cuts))).withColumn("_at", place)
     error = F.col("rating") - predicted(F.col("_at"))
     return tested.groupBy("rating_year", "_at").agg(F.count("*").alias("test_rows"), F.sqrt(F.avg(error * error)).alias("rmse")).select(
         "rating_year", F.get(F.array(*[F.lit(n).cast("long") for n in before]), F.col("_at")).alias("train_rows"), "test_rows", "rmse")

@@ -80,3 +80,15 @@ def test_held_out_ratings_keep_their_buckets(spark, folder):
     assert names and all(re.search(r"_\d{5}\.c\d+", name) for name in names)
 
 
+def test_backtest_takes_some_years_at_a_time(spark, folder, no_broadcast, monkeypatch):
+    prep = prepared(spark, folder)
+    whole = backtest.backtest_by_year(prep.dev_rows, KEYS, 4.5, prep.ws).orderBy("rating_year").collect()
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 1000)
+    parts = backtest.backtest_by_year(prep.dev_rows, KEYS, 4.5, prep.ws)
+    assert not shuffled_by(parts, "item_id") and not shuffled_by(parts, "user_id")
+    found = parts.orderBy("rating_year").collect()
+    assert len(found) == len(whole) > 5
+    for a, b in zip(found, whole):
+        assert a[:3] == b[:3] and a["rmse"] == pytest.approx(b["rmse"])
+
+
