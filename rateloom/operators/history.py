@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateloom.functions.time import SECONDS_PER_DAY
 from rateloom.operators.feed import EVENT_KEY
-from rateloom.operators.staging import Workspace
 
 
-def sums_before(events: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """For each value of ``keys`` and time ``ts`` the number and sum of its
-    ratings with a smaller ``ts``, as ``<name>_n`` and ``<name>_sum``.
+def _before(total: Column, order: str, *within: str) -> Column:
+    """``total`` over the rows with the same ``within`` and a smaller ``order``."""
+    earlier = Window.partitionBy(*within).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(total.over(earlier), F.lit(0))
 
-    Ratings are added up per instant, then per day. One window runs over the
-    days and one over the instants of a day, so that a hot item is spread over
-    its days.
-    """
-    instants = events.groupBy(*keys, "ts").agg(F.count("*").alias("n"), F.sum("rating").alias("s")).withColumn(
-        "day", F.floor(F.col("ts") / SECONDS_PER_DAY))
 
-    def before(column: str, order: str, *within: str):
-        return F.coalesce(F.sum(column).over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+def with_sums_before(rows: DataFrame, events: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``rows`` plus the number and sum of the ratings in ``events`` that have the
+    same ``keys`` and a smaller ``ts``, as ``<name>_n`` and ``<name>_sum``.
+    ``rows`` are those of ``events``, perhaps with further columns.
 
-    days = instants.groupBy(*keys, "day").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).select(
-        *keys, "day", before("n", "day", *keys).alias("n0"), before("s", "day", *keys).alias("s0"))
-    today = instants.withColumns({"n1": before("n", "ts", *keys, "day"), "s1": before("s", "ts", *keys, "day")})
+    One window runs over the sums of the days and one over the ratings of a
+    day, so that a hot item is spread over its days.
+    """
+    day = F.floor(F.col("ts") / SECONDS_PER_DAY)
+    days = events.groupBy(*keys, day.alias("day")).agg(F.count("*").alias("n"), F.sum("rating").alias("s")).select(
+        *keys, "day", _before(F.sum("n"), "day", *keys).alias("n0"), _before(F.sum("s"), "day", *keys).alias("s0"))
+    today = rows.withColumn("day", day).withColumns({
+        "n1": _before(F.count("*"), "ts", *keys, "day"), "s1": _before(F.sum("rating"), "ts", *keys, "day")})
     return today.join(days, [*keys, "day"]).select(
-        *keys, "ts", (F.col("n0") + F.col("n1")).alias(f"{name}_n"), (F.col("s0") + F.col("s1")).alias(f"{name}_sum"))
+        *rows.columns, (F.col("n0") + F.col("n1")).alias(f"{name}_n"), (F.col("s0") + F.col("s1")).alias(f"{name}_sum"))
 
 
-def history_features(events: DataFrame, ws: Workspace) -> DataFrame:
+def history_features(events: DataFrame) -> DataFrame:
     """Every rating with the number and mean of earlier ratings by its user and
     of its item, and the mean of all earlier ones. Ratings of the same second
     do not see each other."""
     events = events.select(*EVENT_KEY)
-    found = events
-    for keys, name in ((["user_id"], "user"), (["item_id"], "item"), ([], "all")):
-        # written, so that the join shuffles both sides and can split a hot key
-        found = found.join(ws.table(ws.unique(f"{name}_history"), sums_before(events, keys, name)), [*keys, "ts"])
+    # a user's ratings lie together already
+    found = events.withColumns({"user_n": _before(F.count("*"), "ts", "user_id"), "user_sum": _before(F.sum("rating"), "ts", "user_id")})
+    for keys, name in ((["item_id"], "item"), ([], "all")):
+        found = with_sums_before(found, events, keys, name)
     means = {name: F.try_divide(f"{name}_sum", f"{name}_n").alias(f"{name}_mean") for name in ("user", "item", "all")}
     return found.select(*EVENT_KEY, "user_n", means["user"], "item_n", means["item"], means["all"])

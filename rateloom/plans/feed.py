@@ -262,8 +262,9 @@ def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct rating with what was known about its user and item just
     before it, written as a feature table."""
     prep = prepared(spark, base_dir)
-    events = prep.ws.table(prep.ws.unique("events"), feed.dedupe_ratings(prep.valid))
-    return prep.ws.table(prep.ws.unique("history_features"), history_features(events, prep.ws))
+    rows = prep.valid.select(*feed.EVENT_KEY).repartition(prep.user_buckets, "user_id")
+    events = prep.ws.table(prep.ws.unique("events"), rows.distinct(), by="user_id")
+    return prep.ws.table(prep.ws.unique("history_features"), history_features(events))
 
 
 RATING_HISTORY_FEATURES_SQL = with_ctes(VALID_SQL + """,

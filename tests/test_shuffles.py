@@ -92,3 +92,9 @@ def test_backtest_takes_some_years_at_a_time(spark, folder, no_broadcast, monkey
         assert a[:3] == b[:3] and a["rmse"] == pytest.approx(b["rmse"])
 
 
+def test_user_history_is_found_in_place(spark, folder):
+    prep = prepared(spark, folder)
+    current = prep.current
+    assert not shuffled_by(history_features(current).select("user_n"), "user_id")
+
+
