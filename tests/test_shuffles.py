@@ -98,3 +98,10 @@ def test_user_history_is_found_in_place(spark, folder):
     assert not shuffled_by(history_features(current).select("user_n"), "user_id")
 
 
+def test_late_rows_are_judged_once(spark, folder, scratch):
+    rows = spark.read.parquet(f"{folder}/ratings.parquet")
+    rows.write.parquet(f"{scratch}/stream/valid_rows/batch=0")
+    found = feed_stream.daily_counts(spark, f"{scratch}/stream", late=rows.where("ts = 250000"))
+    assert "Window" not in plan_of(found)
+    assert {(r["on_time"], r["late"]) for r in found.where("day = DATE '1970-01-03'").collect()} == {(0, 1)}
+    assert found.where("late = 0").count() > 1000
