@@ -22,7 +22,7 @@ KEYS = ["item_id", "user_id", "genre"]
 def folder(spark):
     scratch = tempfile.mkdtemp(prefix="rateloom-test-")
     spark.range(1500).selectExpr(
-        "id % 60 AS user_id", "id * 7 % 25 AS item_id", "CAST(1 + id * 13 % 9 AS DOUBLE) / 2 AS rating", "id * 977 % 1500 * 250000 AS ts",
+        "id % 60 AS user_id", "id div 60 AS item_id", "CAST(1 + id * 13 % 9 AS DOUBLE) / 2 AS rating", "id * 977 % 1500 * 250000 AS ts",
         "timestamp_seconds(id * 250000) AS received_at").write.parquet(f"{scratch}/ratings.parquet")
     spark.range(25).selectExpr("id AS item_id", "concat('Film ', id, ' (1990)') AS title", "if(id % 2 = 0, 'A|B', 'B') AS genres").write.parquet(f"{scratch}/movies.parquet")
     return scratch
