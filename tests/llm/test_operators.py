@@ -351,3 +351,28 @@ def test_quality_is_learnt_from_the_ends_of_long_texts(spark):
     labels = spark.createDataFrame([(i, q) for i, _, q in rows[:40]], "doc_id long, quality int")
     model = compression_classifier.fit(docs, labels)
     assert [s >= 0.5 for s in model.score([t for _, t, _ in rows[40:]])] == [q == 1 for _, _, q in rows[40:]]
+
+
+def test_new_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    from rateloom.llm.tokens import WordEncoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, coder = Tokenizer.from_file(path), WordEncoder(path)
+    r = random.Random(5)
+    characters = [chr(i) for i in range(1, 0x400)]
+    pieces = [a + c + b for c in characters for a, b in (("", ""), ("a", "'s"), ("É", "2"), (".", "o"))]
+    pieces += ["".join(r.choices("'sStTreVEm12.-_éÉßİ́Σж<", k=r.randint(1, 12))) for _ in range(3000)]
+    pieces += ["", "a<|endoftext|>b", "<|endoftext|", "é e ́", "Two words\nand\tmore space"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode_all(pieces)]
+    assert found == [library.encode(p, add_special_tokens=False).ids for p in pieces]
+
+    def whole_way(texts, **_):
+        assert not texts  # Latin words are composed already, and need not be normalised one by one
+        return []
+
+    coder = WordEncoder(path)
+    coder.tokenizer = type("Slow", (), {"encode_batch_fast": staticmethod(whole_way)})
+    text = "Häuser, naïve 'quotes' and it's 42 $$$"
+    assert np.frombuffer(*coder.encode_all([text.replace(" ", "\n")]), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
